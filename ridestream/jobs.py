@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import routes
+from ridestream.plans import idle, profit, routes, tips
 from ridestream.session import use_utc
 from ridestream.sources.tables import read_trips
 
@@ -72,3 +72,67 @@ def route_tips_running(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_heavy_hitters_approx(_trips(spark, data_dir))
+
+
+def tips_per_taxi_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.tips_per_taxi_window(_trips(spark, data_dir))
+
+
+def daily_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.daily_tips(_trips(spark, data_dir))
+
+
+def top_driver_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.top_driver_per_window(_trips(spark, data_dir))
+
+
+def top_driver_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.top_driver_per_day(_trips(spark, data_dir))
+
+
+def best_driver_day_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tips.best_driver_day_overall(_trips(spark, data_dir))
+
+
+def idle_gaps_next_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.idle_gaps_next_trip(_trips(spark, data_dir))
+
+
+def idle_gaps_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.idle_gaps_all_pairs(_trips(spark, data_dir))
+
+
+def idle_ms_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.idle_ms_hopping(_trips(spark, data_dir))
+
+
+def idle_sum_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.idle_sum_alerts(_trips(spark, data_dir))
+
+
+def idle_mean_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.idle_mean_alerts(_trips(spark, data_dir))
+
+
+def area_profit_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.area_profit_running(_trips(spark, data_dir))
+
+
+def empty_taxi_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.empty_taxi_events(_trips(spark, data_dir))
+
+
+def empty_taxis_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.empty_taxis_per_cell(_trips(spark, data_dir))
+
+
+def area_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.area_profitability(_trips(spark, data_dir))
+
+
+def profitable_cells_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.profitable_cells_top_ten(_trips(spark, data_dir))
+
+
+def taxis_without_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.taxis_without_pickup(_trips(spark, data_dir))
