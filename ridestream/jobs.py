@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import idle, profit, routes, tips
+from ridestream.plans import congestion, idle, profit, routes, tips
 from ridestream.session import use_utc
 from ridestream.sources.tables import read_trips
 
@@ -136,3 +136,11 @@ def profitable_cells_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxis_without_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.taxis_without_pickup(_trips(spark, data_dir))
+
+
+def rising_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion.rising_chains(_trips(spark, data_dir))
+
+
+def congested_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion.congested_areas(_trips(spark, data_dir))
