@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import congestion, idle, profit, routes, tips
+from ridestream.plans import congestion, forecast, idle, profit, routes, tips
 from ridestream.session import use_utc
 from ridestream.sources.tables import read_trips
 
@@ -144,3 +144,15 @@ def rising_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congested_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.congested_areas(_trips(spark, data_dir))
+
+
+def tip_regression_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.tip_regression_rolling(_trips(spark, data_dir))
+
+
+def tip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.tip_forecast(_trips(spark, data_dir))
+
+
+def tip_regression_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.tip_regression_full(_trips(spark, data_dir))
