@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import congestion, forecast, idle, profit, routes, tips
+from ridestream.plans import congestion, forecast, idle, ingest, profit, routes, tips
 from ridestream.session import use_utc
-from ridestream.sources.tables import read_trips
+from ridestream.sources.tables import TRIP_FILES, TRIP_LINES, read_table, read_trips
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +156,22 @@ def tip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_regression_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.tip_regression_full(_trips(spark, data_dir))
+
+
+def trips_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ingest.trips_decode(read_table(spark, data_dir, TRIP_LINES))
+
+
+def trips_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ingest.trips_rejects(read_table(spark, data_dir, TRIP_LINES))
+
+
+def trips_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return ingest.trips_csv_scan(read_table(spark, data_dir, TRIP_FILES))
+
+
+def trips_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.trips_encode(_trips(spark, data_dir))

@@ -20,14 +20,15 @@ MAX_ROWS = 25_000
 BETAS = ["beta0", "beta1", "beta2", "beta3", "stderr"]
 INPUTS = ["tip_amount", "trip_time_in_secs", "trip_distance", "fare_amount"]
 
-# Tip in cents on seconds, hundredths of a mile and fare in cents.
-TIP_MODEL = Model(
-    y=cents(F.col("tip_amount")),
-    xs=(F.col("trip_time_in_secs").cast("long"),
-        F.round(F.col("trip_distance") * 100.0).cast("long"),
-        cents(F.col("fare_amount"))),
-    scales=(100.0, 1.0, 100.0, 100.0),
-)
+def tip_model() -> Model:
+    """Tip in cents on seconds, hundredths of a mile and fare in cents."""
+    return Model(
+        y=cents(F.col("tip_amount")),
+        xs=(F.col("trip_time_in_secs").cast("long"),
+            F.round(F.col("trip_distance") * 100.0).cast("long"),
+            cents(F.col("fare_amount"))),
+        scales=(100.0, 1.0, 100.0, 100.0),
+    )
 
 
 def eligible(trips: DataFrame) -> DataFrame:
@@ -41,14 +42,14 @@ def eligible(trips: DataFrame) -> DataFrame:
 def tip_regression_rolling(trips: DataFrame, every: int = EVERY, max_rows: int = MAX_ROWS,
                            confidence: bool = True) -> DataFrame:
     """The rolling fits: ``seq, n, beta0..beta3, stderr`` at every refit row."""
-    fits = rolling_fit(eligible(trips), TIP_MODEL, every=every, max_rows=max_rows,
+    fits = rolling_fit(eligible(trips), tip_model(), every=every, max_rows=max_rows,
                        confidence=confidence)
     return fits.select("seq", "n", *BETAS)
 
 
 def tip_forecast(trips: DataFrame, every: int = EVERY, max_rows: int = MAX_ROWS) -> DataFrame:
     """Fitted tip plus one standard error for every refit trip, from its own inputs."""
-    fits = rolling_fit(eligible(trips), TIP_MODEL, every=every, max_rows=max_rows,
+    fits = rolling_fit(eligible(trips), tip_model(), every=every, max_rows=max_rows,
                        confidence=True, carry=("medallion", "trip_time_in_secs",
                                                "trip_distance", "fare_amount"))
     forecast = (F.col("beta0") + F.col("beta1") * F.col("trip_time_in_secs")
@@ -59,5 +60,5 @@ def tip_forecast(trips: DataFrame, every: int = EVERY, max_rows: int = MAX_ROWS)
 
 def tip_regression_full(trips: DataFrame) -> DataFrame:
     """One fit over all eligible trips, with no coefficient test."""
-    fit = full_fit(eligible(trips), TIP_MODEL)
+    fit = full_fit(eligible(trips), tip_model())
     return fit.select(F.col("n").cast("long").alias("n"), *BETAS)
