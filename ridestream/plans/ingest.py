@@ -10,18 +10,17 @@ input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridestream.schema import TRIP_COLUMNS
 from ridestream.sources import codec
 
-MESSAGE_POSITION = [F.col("msg_id").alias("seq"), "kafka_partition", "kafka_offset", "kafka_ts"]
+MESSAGE_POSITION = ["msg_id", "kafka_partition", "kafka_offset", "kafka_ts"]
 FILE_POSITION = ["file_name", "line_no"]
 
 
 def trips_decode(lines: DataFrame) -> DataFrame:
     """Typed trips of the decodable topic messages, keyed by ``seq = msg_id``."""
-    return codec.decoded(lines, "msg_value", MESSAGE_POSITION)
+    return codec.decoded(lines, "msg_value", MESSAGE_POSITION).withColumnRenamed("msg_id", "seq")
 
 
 def trips_rejects(lines: DataFrame) -> DataFrame:
