@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import congestion, forecast, idle, ingest, profit, routes, tips
-from ridestream.session import use_utc
+from ridestream.plans import congestion, forecast, idle, ingest, lateness, loads, profit, routes, tips
+from ridestream.session import checkpoint_root, use_utc
 from ridestream.sources.tables import TRIP_FILES, TRIP_LINES, read_table, read_trips
 
 
@@ -175,3 +175,26 @@ def trips_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.trips_encode(_trips(spark, data_dir))
+
+
+def late_trips_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.late_trips_dropped(_trips(spark, data_dir))
+
+
+def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-driver lines written to the shared results folder and read back."""
+    folder = f"{checkpoint_root(spark)}/results/best_driver_pairs"
+    return loads.best_driver_lines(spark, _trips(spark, data_dir), folder)
+
+
+def seven_questions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven questions over the typed and file feeds, one result folder each."""
+    folder = f"{checkpoint_root(spark)}/results/seven_questions"
+    files = read_table(spark, data_dir, TRIP_FILES)
+    return loads.seven_questions(spark, _trips(spark, data_dir), files, folder)
+
+
+def trip_folder_ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load a folder of dropped CSV trip files into a new run of ``target``."""
+    use_utc(spark)
+    return loads.load_trip_folder(spark, source, target)
