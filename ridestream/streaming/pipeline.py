@@ -95,36 +95,57 @@ SINGLE_STAGE = {
 }
 
 
+MEAN_ALERTS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                                   T.StructField("mean_idle_time", T.DoubleType())])
+FORECAST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("medallion", T.StringType()),
+                                T.StructField("forecast", T.DoubleType())])
+
+
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> DataFrame:
+    """A sink folder read with its known schema; empty when nothing was ever written."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).drop("batch_id")
+
+
 def run_question(spark: SparkSession, name: str, source: DataFrame, work: str) -> DataFrame:
     """Run streaming question ``name`` over ``source`` to the end of its input; return its sink."""
+    from ridestream.streaming.fleet import MeanAlerts, RollingForecast
+
     on_time, _ = split_late(spark, source, work)
     sink = f"{work}/results/{name}"
     if name in SINGLE_STAGE:
-        run_to_end(SINGLE_STAGE[name](on_time_stream(spark, on_time)), f"{work}/_checkpoints/{name}", sink=sink)
+        result = SINGLE_STAGE[name](on_time_stream(spark, on_time))
+        run_to_end(result, f"{work}/_checkpoints/{name}", sink=sink)
+        schema = result.schema
     elif name == "area_profitability":
-        _area_profitability(spark, on_time, work, sink)
+        schema = _area_profitability(spark, on_time, work, sink)
     elif name == "idle_mean_alerts":
-        from ridestream.streaming.fleet import MeanAlerts
         pairs = Q.next_trip_pairs(on_time_stream(spark, on_time))
         run_to_end(pairs, f"{work}/_checkpoints/{name}",
                    batch_function=MeanAlerts(sink, f"{work}/mean_state"))
+        schema = MEAN_ALERTS_SCHEMA
     elif name == "tip_forecast":
-        from ridestream.streaming.fleet import RollingForecast
         run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
                    batch_function=RollingForecast(sink, f"{work}/forecast_state"))
+        schema = FORECAST_SCHEMA
     else:
         raise KeyError(name)
-    return spark.read.parquet(sink).drop("batch_id")
+    return read_sink(spark, sink, schema)
 
 
-def _area_profitability(spark: SparkSession, on_time: str, work: str, sink: str) -> None:
+def _area_profitability(spark: SparkSession, on_time: str, work: str, sink: str) -> T.StructType:
     """Four staged queries: profit rows, empty events, empty counts, then the timed join."""
     stage = f"{work}/stages"
-    run_to_end(Q.profit_rows(on_time_stream(spark, on_time)), f"{work}/_checkpoints/profit", sink=f"{stage}/profit")
-    run_to_end(Q.empty_events(on_time_stream(spark, on_time)), f"{work}/_checkpoints/empty", sink=f"{stage}/empty")
-    events = spark.readStream.schema(spark.read.parquet(f"{stage}/empty").schema).parquet(f"{stage}/empty")
-    run_to_end(Q.empty_counts(events), f"{work}/_checkpoints/empty_counts", sink=f"{stage}/empty_counts")
-    profit = spark.readStream.schema(spark.read.parquet(f"{stage}/profit").schema).parquet(f"{stage}/profit")
-    counts = spark.readStream.schema(spark.read.parquet(f"{stage}/empty_counts").schema).parquet(
-        f"{stage}/empty_counts")
-    run_to_end(Q.profitability(profit, counts), f"{work}/_checkpoints/profitability", sink=sink)
+    profit = Q.profit_rows(on_time_stream(spark, on_time))
+    run_to_end(profit, f"{work}/_checkpoints/profit", sink=f"{stage}/profit")
+    events = Q.empty_events(on_time_stream(spark, on_time))
+    run_to_end(events, f"{work}/_checkpoints/empty", sink=f"{stage}/empty")
+    counts = Q.empty_counts(spark.readStream.schema(events.schema).parquet(f"{stage}/empty"))
+    run_to_end(counts, f"{work}/_checkpoints/empty_counts", sink=f"{stage}/empty_counts")
+    joined = Q.profitability(spark.readStream.schema(profit.schema).parquet(f"{stage}/profit"),
+                             spark.readStream.schema(counts.schema).parquet(f"{stage}/empty_counts"))
+    run_to_end(joined, f"{work}/_checkpoints/profitability", sink=sink)
+    return joined.schema
