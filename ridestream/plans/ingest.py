@@ -18,9 +18,14 @@ MESSAGE_POSITION = ["msg_id", "kafka_partition", "kafka_offset", "kafka_ts"]
 FILE_POSITION = ["file_name", "line_no"]
 
 
-def trips_decode(lines: DataFrame) -> DataFrame:
-    """Typed trips of the decodable topic messages, keyed by ``seq = msg_id``."""
-    return codec.decoded(lines, "msg_value", MESSAGE_POSITION).withColumnRenamed("msg_id", "seq")
+def trips_decode(lines: DataFrame, fail: bool = False) -> DataFrame:
+    """Typed trips of the decodable topic messages, keyed by ``seq = msg_id``.
+
+    With ``fail`` the job stops at the first undecodable message instead of
+    leaving it to :func:`trips_rejects`.
+    """
+    decode = codec.decoded_or_fail if fail else codec.decoded
+    return decode(lines, "msg_value", MESSAGE_POSITION).withColumnRenamed("msg_id", "seq")
 
 
 def trips_rejects(lines: DataFrame) -> DataFrame:

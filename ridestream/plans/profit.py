@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions import grid as G
-from ridestream.functions.eventtime import MINUTE, micros, slice_of, window_bounds
+from ridestream.functions.eventtime import MINUTE, window_bounds
 from ridestream.functions.money import cents
 from ridestream.operators import ranking, sequence
+from ridestream.operators.bandjoin import followed_within, interval_join
 from ridestream.plans.idle import next_trip_gaps
 from ridestream.plans.sqlparts import TRIPS_600_IN_GRID, window_end_sql, window_start_sql
 from ridestream.sources.tables import timed
@@ -68,21 +69,14 @@ def empty_count_rows(trips: DataFrame) -> DataFrame:
 def profitability_rows(trips: DataFrame) -> DataFrame:
     """Every profit row and empty-taxi row of one cell less than 15 minutes apart.
 
-    A band join on ``(cell, 15-minute slice)``: each empty-taxi row is offered
-    to its own slice and both neighbours, and the exact distance is a
-    residual test.  The output grows with the square of a cell's traffic,
+    A band join on ``(cell, 15-minute bucket)`` (see
+    :mod:`ridestream.operators.bandjoin`).  The output grows with the square of a cell's traffic,
     as the question asks; the slices keep the work proportional to it and
     spread a busy cell over many tasks.  Returns the pair's later time ``t``.
     """
-    profit = profit_rows(trips)
-    empty = empty_count_rows(trips)
-    s_p = slice_of(F.col("t"), PAIR_WINDOW)
-    s_e = slice_of(F.col("t"), PAIR_WINDOW)
-    p = profit.select("seq", *CELL, "profit", F.col("t").alias("t_p"), s_p.alias("_s"))
-    e = empty.select("empty_seq", *CELL, "empty_taxis", F.col("t").alias("t_e"),
-                     F.explode(F.array(s_e - 1, s_e, s_e + 1)).alias("_s"))
-    near = F.abs(micros(F.col("t_p")) - micros(F.col("t_e"))) < PAIR_WINDOW
-    pairs = p.join(e, on=[*CELL, "_s"]).where(near)
+    profit = profit_rows(trips).select("seq", *CELL, "profit", F.col("t").alias("t_p"))
+    empty = empty_count_rows(trips).select("empty_seq", *CELL, "empty_taxis", F.col("t").alias("t_e"))
+    pairs = interval_join(profit, empty, CELL, PAIR_WINDOW, "t_p", "t_e")
     return pairs.select(*CELL, F.col("seq").alias("profit_seq"), "empty_seq",
                         (F.col("profit") / F.col("empty_taxis")).alias("profitability"),
                         F.greatest("t_p", "t_e").alias("t"))
@@ -125,24 +119,16 @@ def area_profitability(trips: DataFrame) -> DataFrame:
 def taxis_without_pickup(trips: DataFrame) -> DataFrame:
     """Trips after which the taxi starts no trip from the drop-off cell within 15 minutes.
 
-    An anti join on ``(medallion, cell, 15-minute slice)``: each later trip
-    is offered to its own slice and the one before, and order and distance
-    are tested as a residual.  Trips near the end of the input qualify too.
+    An anti join on ``(medallion, cell, 15-minute bucket)``; order and
+    distance are a residual test.  Trips near the end of the input qualify too.
     """
     rows = trips_600(trips)
     a = rows.select("seq", "medallion", "t", F.col("ending_cell_x").alias("cell_x"),
-                    F.col("ending_cell_y").alias("cell_y"),
-                    slice_of(F.col("t"), NO_PICKUP_WINDOW).alias("_s"))
-    s_b = slice_of(F.col("t"), NO_PICKUP_WINDOW)
-    b = rows.select(F.col("seq").alias("b_seq"), F.col("medallion").alias("b_medallion"),
-                    F.col("t").alias("b_t"), F.col("start_cell_x").alias("b_cell_x"),
-                    F.col("start_cell_y").alias("b_cell_y"),
-                    F.explode(F.array(s_b - 1, s_b)).alias("b_s"))
-    later = (F.col("b_t") > F.col("t")) | ((F.col("b_t") == F.col("t")) & (F.col("b_seq") > F.col("seq")))
-    soon = micros(F.col("b_t")) - micros(F.col("t")) <= NO_PICKUP_WINDOW
-    cond = ((F.col("medallion") == F.col("b_medallion")) & (F.col("cell_x") == F.col("b_cell_x"))
-            & (F.col("cell_y") == F.col("b_cell_y")) & (F.col("_s") == F.col("b_s")) & later & soon)
-    return a.join(b, cond, "left_anti").select("seq", "medallion", *CELL)
+                    F.col("ending_cell_y").alias("cell_y"))
+    b = rows.select("medallion", F.col("start_cell_x").alias("cell_x"), F.col("start_cell_y").alias("cell_y"),
+                    F.col("t").alias("b_t"), F.col("seq").alias("b_seq"))
+    return followed_within(a, b, ["medallion", *CELL], NO_PICKUP_WINDOW).select("seq", "medallion", *CELL)
+
 
 _P = f"""
 SELECT seq, start_cell_x AS cell_x, start_cell_y AS cell_y, t,

@@ -86,6 +86,16 @@ def decoded(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
     return out.where(F.col("status") == OK).select(*keep, *[n for n, _ in TRIP_FIELDS])
 
 
+def decoded_or_fail(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
+    """Like :func:`decoded`, but the job fails on the first line that does not decode."""
+    out = decode(df, line)
+    failure = F.when(F.col("status") == REJECT, F.raise_error(F.concat(
+        F.lit("undecodable trip line ("), F.col("reason"), F.lit(" "),
+        F.coalesce(F.col("field"), F.lit("")), F.lit("): "), F.col(line))))
+    checked = out.where(F.col("status") != SKIP).withColumn("_check", failure)
+    return checked.where(F.col("_check").isNull()).select(*keep, *[n for n, _ in TRIP_FIELDS])
+
+
 def rejected(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
     """The lines that fail: ``keep`` columns, ``reason`` and ``field``."""
     out = decode(df, line)

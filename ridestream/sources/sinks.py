@@ -48,3 +48,17 @@ def write_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the newest run of ``folder``."""
     return spark.read.text(latest_run(spark, folder)).withColumnRenamed("value", "line")
+
+
+def to_console(stream: DataFrame, prefix: str, rows: int = 20, checkpoint: str | None = None):
+    """Log each micro-batch of a streaming result to the console, every row tagged with ``prefix``."""
+    writer = (stream.select(F.lit(prefix).alias("log"), "*").writeStream.format("console")
+              .option("numRows", rows).option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
+def preview(df: DataFrame, n: int = 10) -> None:
+    """Print the first ``n`` rows of a batch result."""
+    df.show(n, truncate=False)

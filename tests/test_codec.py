@@ -70,3 +70,12 @@ def test_encode_round_trip(spark):
     for seq, row in decoded.items():
         for name, _ in codec.TRIP_FIELDS:
             assert row[name] == original[seq][name], (seq, name)
+
+
+def test_fail_option_stops_on_bad_line(spark):
+    import pytest
+
+    ok = ingest.trips_decode(lines(spark, [GOOD, "", None]), fail=True).count()
+    assert ok == 1
+    with pytest.raises(Exception, match="undecodable trip line"):
+        ingest.trips_decode(lines(spark, [GOOD, replace(4, "1.5")]), fail=True).count()
