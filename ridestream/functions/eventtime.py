@@ -18,6 +18,8 @@ DAY = 24 * HOUR
 
 # Default slice for per-key sequence work: one hour of event time.
 DEFAULT_SLICE = HOUR
+# Slice for work over the whole fleet with no key: one minute of event time.
+FLEET_SLICE = MINUTE
 
 
 def micros(ts: Column) -> Column:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridestream.functions.eventtime import DEFAULT_SLICE, micros, slice_of
+from ridestream.functions.eventtime import DEFAULT_SLICE, FLEET_SLICE, micros, slice_of
 
 _UNBOUNDED = Window.unboundedPreceding
 _SLICE = "_slice"
@@ -61,10 +61,11 @@ def running(df: DataFrame, keys: list[str], aggs: list[Running], *,
     Row ``r`` gets the aggregate over the rows of its key ordered at or before
     it (strictly before when ``exclusive``).  With ``keys=[]`` the aggregate
     runs over the whole input, still in parallel per slice.  ``slice_by``
-    defaults to one-hour slices of ``t``; it must be monotone in ``order``.
+    defaults to slices of ``t``, an hour per key or a minute for the whole
+    fleet; it must be monotone in ``order``.
     """
     if slice_by is None:
-        slice_by = slice_of(F.col(order[0]), DEFAULT_SLICE)
+        slice_by = slice_of(F.col(order[0]), DEFAULT_SLICE if keys else FLEET_SLICE)
     rows = df.withColumn(_SLICE, slice_by)
     upper = -1 if exclusive else Window.currentRow
     inside = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(_UNBOUNDED, upper)
