@@ -50,40 +50,52 @@ def decode(df: DataFrame, line: str) -> DataFrame:
     """Add ``status``, ``reason``, ``field`` and the seventeen typed trip fields.
 
     ``status`` is ``ok`` for a decoded line, ``skip`` for a null or blank one
-    and ``reject`` otherwise; typed fields are set only when ``ok``.
+    and ``reject`` otherwise; typed fields are set only when ``ok``.  Each
+    field is parsed once, in its own projection, and the checks read the
+    parsed columns.
     """
     raw = F.col(line)
     text = F.when(raw.endswith("\r"), F.expr(f"substring(`{line}`, 1, length(`{line}`) - 1)")).otherwise(raw)
-    staged = df.withColumn("_text", text).withColumn("_parts", F.split(F.col("_text"), ",", -1))
-    blank = F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")
-    count_ok = F.size("_parts") == len(TRIP_FIELDS)
-
-    typed, checks = [], []
-    for i, (name, dtype) in enumerate(TRIP_FIELDS):
-        value, valid = _parse(F.col("_parts").getItem(i), dtype)
-        typed.append((name, value))
-        checks.append(F.when(~valid, F.lit(name)))
-    first_bad = F.coalesce(*checks)
-
-    status = (F.when(blank, F.lit(SKIP))
-              .when(~count_ok, F.lit(REJECT))
-              .when(first_bad.isNotNull(), F.lit(REJECT))
-              .otherwise(F.lit(OK)))
-    staged = staged.withColumn("status", status)
+    staged = df.select("*", text.alias("_text")).select(
+        "*", F.split(F.col("_text"), ",", -1).alias("_parts"),
+        (F.col("_text").isNull() | F.col("_text").rlike(r"^\s*$")).alias("_blank"))
+    parsed = staged.select(
+        "*", (F.size("_parts") == len(TRIP_FIELDS)).alias("_count_ok"),
+        *[_parse(F.get(F.col("_parts"), i), dtype)[0].alias(f"_v{i}")
+          for i, (_, dtype) in enumerate(TRIP_FIELDS)])
+    first_bad = F.coalesce(*[F.when(F.col(f"_v{i}").isNull(), F.lit(name))
+                             for i, (name, dtype) in enumerate(TRIP_FIELDS)
+                             if not isinstance(dtype, T.StringType)])
+    checked = parsed.select("*", first_bad.alias("_bad")).select(
+        "*", F.when(F.col("_blank"), F.lit(SKIP))
+        .when(~F.col("_count_ok") | F.col("_bad").isNotNull(), F.lit(REJECT))
+        .otherwise(F.lit(OK)).alias("status"))
     is_ok = F.col("status") == OK
-    return staged.select(
-        *[c for c in df.columns], "status",
+    return checked.select(
+        *df.columns, "status",
         F.when(F.col("status") == REJECT,
-               F.when(~count_ok, F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_VALUE))).alias("reason"),
-        F.when((F.col("status") == REJECT) & count_ok, first_bad).alias("field"),
-        *[F.when(is_ok, value).cast(dtype).alias(name)
-          for (name, value), (_, dtype) in zip(typed, TRIP_FIELDS)])
+               F.when(~F.col("_count_ok"), F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_VALUE))).alias("reason"),
+        F.when((F.col("status") == REJECT) & F.col("_count_ok"), F.col("_bad")).alias("field"),
+        *[F.when(is_ok, F.col(f"_v{i}")).cast(dtype).alias(name)
+          for i, (name, dtype) in enumerate(TRIP_FIELDS)])
+
+
+def _pick(df: DataFrame, line: str, status: str, columns: list) -> DataFrame:
+    """Rows of one status with the given columns.
+
+    The rows are picked with a generator rather than a filter: a filter on
+    the status would be pushed below the parsing projection and parse every
+    field a second time.
+    """
+    out = decode(df, line)
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    chosen = F.when(F.col("status") == status, F.array(F.struct(*cols))).otherwise(F.array())
+    return out.select(F.inline(chosen))
 
 
 def decoded(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
     """The decodable lines: ``keep`` columns and the seventeen typed fields."""
-    out = decode(df, line)
-    return out.where(F.col("status") == OK).select(*keep, *[n for n, _ in TRIP_FIELDS])
+    return _pick(df, line, OK, [*keep, *[n for n, _ in TRIP_FIELDS]])
 
 
 def decoded_or_fail(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
@@ -92,14 +104,15 @@ def decoded_or_fail(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
     failure = F.when(F.col("status") == REJECT, F.raise_error(F.concat(
         F.lit("undecodable trip line ("), F.col("reason"), F.lit(" "),
         F.coalesce(F.col("field"), F.lit("")), F.lit("): "), F.col(line))))
-    checked = out.where(F.col("status") != SKIP).withColumn("_check", failure)
-    return checked.where(F.col("_check").isNull()).select(*keep, *[n for n, _ in TRIP_FIELDS])
+    checked = out.select("*", failure.alias("_check"))
+    chosen = F.when(F.col("_check").isNull() & (F.col("status") == OK),
+                    F.array(F.struct(*keep, *[n for n, _ in TRIP_FIELDS])))
+    return checked.select(F.inline(F.coalesce(chosen, F.array())))
 
 
 def rejected(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
     """The lines that fail: ``keep`` columns, ``reason`` and ``field``."""
-    out = decode(df, line)
-    return out.where(F.col("status") == REJECT).select(*keep, "reason", "field")
+    return _pick(df, line, REJECT, [*keep, "reason", "field"])
 
 
 def _number_text(value: Column) -> Column:
