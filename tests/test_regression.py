@@ -77,3 +77,21 @@ def test_forecast_uses_own_inputs(spark):
         want = (fit.beta0 + fit.beta1 * r["trip_time_in_secs"] + fit.beta2 * r["trip_distance"]
                 + fit.beta3 * r["fare_amount"] + fit.stderr)
         assert abs(f.forecast - want) < 1e-9 and f.medallion == "M1"
+
+
+def test_full_fit_agrees_with_spark_ml(spark):
+    import os
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from ridestream.sources.tables import read_trips
+
+    trips = read_trips(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    ours = forecast.tip_regression_full(trips).first()
+    rows = VectorAssembler(inputCols=["trip_time_in_secs", "trip_distance", "fare_amount"],
+                           outputCol="features").transform(forecast.eligible(trips))
+    model = LinearRegression(featuresCol="features", labelCol="tip_amount", solver="normal",
+                             regParam=0.0, standardization=False).fit(rows)
+    np.testing.assert_allclose([ours.beta0, ours.beta1, ours.beta2, ours.beta3],
+                               [model.intercept, *model.coefficients], rtol=1e-6, atol=1e-9)
