@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from ridestream.operators.heavy_hitters import frequent_items
 
