@@ -1,9 +1,9 @@
-"""Fleet-wide running state on a stream: the running mean idle time and the rolling tip fit.
+"""Fleet-wide running state on a stream: the rolling tip fit.
 
-Both depend on one order over the whole fleet, so they run in
+It depends on one order over the whole fleet, so it runs in
 ``foreachBatch``: each micro-batch is processed with the distributed batch
-operators, and the small fleet-wide carry (a sum and a count, or the last
-rows of the regression window) is kept in tables keyed by batch id.  A
+operators, and the carry (the last rows of the regression window and the rows
+not yet final) is kept in tables keyed by batch id.  A
 retried batch reads the carry of the batches before it and rewrites only its
 own partitions, so nothing counts twice.
 """
@@ -17,7 +17,6 @@ from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.regression import EXACT, _terms, solve
 from ridestream.operators.sequence import Running, running
 from ridestream.plans.forecast import INPUTS, tip_model
-from ridestream.plans.idle import GAP_RANGE_MS, MEAN_LIMIT_MS
 from ridestream.streaming.late import BATCH, _write_partition
 
 
@@ -33,33 +32,6 @@ def _latest_before(spark, folder: str, batch_id: int) -> DataFrame | None:
     return past.where(F.col(BATCH) == newest).drop(BATCH)
 
 
-class MeanAlerts:
-    """Alerts when the fleet-wide running mean of next-trip gaps exceeds 15 minutes.
-
-    Input rows are next-trip pairs (``next_seq``, ``gap_ms``, ``t``) emitted in
-    event-time order across batches; ``carry`` keeps the sum and count so far.
-    """
-
-    def __init__(self, out: str, carry: str):
-        self.out, self.carry = out, carry
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _latest_before(spark, self.carry, batch_id)
-        s0, n0 = (0, 0) if prev is None else tuple(prev.first())
-        lo, hi = GAP_RANGE_MS
-        gaps = batch.where(F.col("gap_ms").between(lo, hi)).select(
-            F.col("next_seq").alias("seq"), "t", "gap_ms")
-        means = running(gaps, [], [Running("_s", "sum", F.col("gap_ms")), Running("_n", "count", F.col("gap_ms"))])
-        means = means.select("seq", (F.col("_s") + s0).alias("_s"), (F.col("_n") + n0).alias("_n"))
-        alerts = means.where(F.col("_s") > F.lit(MEAN_LIMIT_MS) * F.col("_n")).select(
-            "seq", (F.col("_s").cast("double") / F.col("_n")).alias("mean_idle_time"))
-        _write_partition(alerts, self.out, batch_id)
-        total = gaps.agg(F.coalesce(F.sum("gap_ms"), F.lit(0)), F.count(F.lit(1))).first()
-        carried = spark.createDataFrame([(int(s0 + total[0]), int(n0 + total[1]))], "s long, n long")
-        _write_partition(carried, self.carry, batch_id)
-
-
 class RollingForecast:
     """Rolling tip regression and forecast over the on-time stream.
 

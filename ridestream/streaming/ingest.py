@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridestream.schema import TRIP_COLUMNS
 from ridestream.sources import codec
 from ridestream.streaming import pipeline
 from ridestream.streaming import questions as Q
+from ridestream.streaming.incremental import FinalRows
 
 POSITION = ["msg_id", "kafka_partition", "kafka_offset", "kafka_ts"]
 
@@ -53,13 +55,20 @@ def four_sinks(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame
 
     The decoded trips pass the late split once; top routes per window, idle
     alerts, best driver per window and running route tips each read the
-    on-time table and append text lines to their folder.  Returns
+    on-time table and append text lines to their folder (route tips through
+    a staged micro-batch step).  Returns
     ``question, line`` for everything written.
     """
     trips = decoded_trips(messages).select("seq", *TRIP_COLUMNS)
     on_time, _ = pipeline.split_late(spark, trips, work)
     stream = pipeline.on_time_stream(spark, on_time)
     route = [F.col(c).cast("string") for c in ("start_cell_x", "start_cell_y", "ending_cell_x", "ending_cell_y")]
+    tips_stage, tips_state = f"{work}/stages/route_tips", f"{work}/state/route_tips"
+    prepare, make, schema = pipeline.MICRO_BATCH["route_tips_running"]
+    pipeline.run_to_end(stream, f"{work}/_checkpoints/route_tips_stage",
+                        batch_function=FinalRows(tips_state, prepare, make(tips_stage, f"{tips_state}/carry")))
+    staged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    tips = spark.readStream.schema(staged).parquet(tips_stage)
     outputs = {
         "top_routes": _text(Q.top_routes_tumbling(stream),
                             [F.col("window_start").cast("string"), F.col("rank").cast("string"), *route],
@@ -68,8 +77,7 @@ def four_sinks(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame
             F.concat_ws(" ", F.col("window_start").cast("string"), F.col("message")).alias("value")),
         "best_driver": _text(Q.top_driver_per_window(stream),
                              [F.col("window_start").cast("string"), F.col("medallion")], F.col("tips")),
-        "route_tips": _text(Q.route_tips_running(stream), [F.col("seq").cast("string"), *route],
-                            F.col("total_tips")),
+        "route_tips": _text(tips, [F.col("seq").cast("string"), *route], F.col("total_tips")),
     }
     frames = []
     for name, lines in outputs.items():

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestream.schema import TAXI_TRIPS_SCHEMA, TRIP_LINES_SCHEMA
+from ridestream.streaming import microbatch as M
 from ridestream.streaming import questions as Q
+from ridestream.streaming.incremental import FinalRows
 from ridestream.streaming.late import LateSplit
 
 ON_TIME_SCHEMA = T.StructType(list(TAXI_TRIPS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -78,7 +80,7 @@ def on_time_stream(spark: SparkSession, on_time: str) -> DataFrame:
     return spark.readStream.schema(ON_TIME_SCHEMA).parquet(on_time).drop("batch_id")
 
 
-# Questions that are one streaming query over the on-time trips.
+# Questions that are one streaming query with Spark's stateful operators.
 SINGLE_STAGE = {
     "daily_tips": Q.daily_tips,
     "top_driver_per_window": Q.top_driver_per_window,
@@ -86,17 +88,16 @@ SINGLE_STAGE = {
     "top_routes_tumbling": Q.top_routes_tumbling,
     "top_routes_hopping": Q.top_routes_hopping,
     "idle_sum_alerts": Q.idle_sum_alerts,
-    "cell_tip_record": Q.cell_tip_record,
-    "route_tips_running": Q.route_tips_running,
-    "route_counts_trailing": Q.route_counts_trailing,
-    "idle_gaps_next_trip": Q.idle_gaps_next_trip,
     "congested_areas": Q.congested_areas,
     "taxis_without_pickup": Q.taxis_without_pickup,
 }
 
 
-MEAN_ALERTS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                   T.StructField("mean_idle_time", T.DoubleType())])
+# Ordered per-key questions run per micro-batch with the batch operators:
+# name -> (prepare rows, make the step from (sink, carry folder), output schema).
+MICRO_BATCH = M.QUESTIONS
+PROFIT_STAGES = M.PROFIT_STAGES
+
 FORECAST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("medallion", T.StringType()),
                                 T.StructField("forecast", T.DoubleType())])
 
@@ -112,7 +113,7 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> Dat
 
 def run_question(spark: SparkSession, name: str, source: DataFrame, work: str) -> DataFrame:
     """Run streaming question ``name`` over ``source`` to the end of its input; return its sink."""
-    from ridestream.streaming.fleet import MeanAlerts, RollingForecast
+    from ridestream.streaming.fleet import RollingForecast
 
     on_time, _ = split_late(spark, source, work)
     sink = f"{work}/results/{name}"
@@ -120,13 +121,13 @@ def run_question(spark: SparkSession, name: str, source: DataFrame, work: str) -
         result = SINGLE_STAGE[name](on_time_stream(spark, on_time))
         run_to_end(result, f"{work}/_checkpoints/{name}", sink=sink)
         schema = result.schema
+    elif name in MICRO_BATCH:
+        prepare, make, schema = MICRO_BATCH[name]
+        state = f"{work}/state/{name}"
+        run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
+                   batch_function=FinalRows(state, prepare, make(sink, f"{state}/carry")))
     elif name == "area_profitability":
         schema = _area_profitability(spark, on_time, work, sink)
-    elif name == "idle_mean_alerts":
-        pairs = Q.next_trip_pairs(on_time_stream(spark, on_time))
-        run_to_end(pairs, f"{work}/_checkpoints/{name}",
-                   batch_function=MeanAlerts(sink, f"{work}/mean_state"))
-        schema = MEAN_ALERTS_SCHEMA
     elif name == "tip_forecast":
         run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
                    batch_function=RollingForecast(sink, f"{work}/forecast_state"))
@@ -138,14 +139,17 @@ def run_question(spark: SparkSession, name: str, source: DataFrame, work: str) -
 
 def _area_profitability(spark: SparkSession, on_time: str, work: str, sink: str) -> T.StructType:
     """Four staged queries: profit rows, empty events, empty counts, then the timed join."""
-    stage = f"{work}/stages"
-    profit = Q.profit_rows(on_time_stream(spark, on_time))
-    run_to_end(profit, f"{work}/_checkpoints/profit", sink=f"{stage}/profit")
-    events = Q.empty_events(on_time_stream(spark, on_time))
-    run_to_end(events, f"{work}/_checkpoints/empty", sink=f"{stage}/empty")
-    counts = Q.empty_counts(spark.readStream.schema(events.schema).parquet(f"{stage}/empty"))
-    run_to_end(counts, f"{work}/_checkpoints/empty_counts", sink=f"{stage}/empty_counts")
-    joined = Q.profitability(spark.readStream.schema(profit.schema).parquet(f"{stage}/profit"),
-                             spark.readStream.schema(counts.schema).parquet(f"{stage}/empty_counts"))
+    stage, state = f"{work}/stages", f"{work}/state/area_profitability"
+    for name, (prepare, make) in PROFIT_STAGES.items():
+        run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
+                   batch_function=FinalRows(f"{state}/{name}", prepare, make(f"{stage}/{name}", f"{state}/{name}/carry")))
+    events = spark.readStream.schema(M.EVENTS_SCHEMA).parquet(f"{stage}/empty")
+    run_to_end(events, f"{work}/_checkpoints/empty_counts",
+               batch_function=FinalRows(f"{state}/empty_counts", M.event_rows,
+                                        M.empty_counts(f"{stage}/empty_counts", f"{state}/empty_counts/carry"),
+                                        delay_micros=0, time_col="t"))
+    profit = spark.readStream.schema(M.PROFIT_SCHEMA).parquet(f"{stage}/profit").drop("batch_id")
+    counts = spark.readStream.schema(M.COUNTS_SCHEMA).parquet(f"{stage}/empty_counts").drop("batch_id")
+    joined = Q.profitability(profit, counts)
     run_to_end(joined, f"{work}/_checkpoints/profitability", sink=sink)
     return joined.schema

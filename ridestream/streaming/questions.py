@@ -3,8 +3,10 @@
 Every builder takes the on-time trip stream (the output of
 :class:`ridestream.streaming.late.LateSplit`, read back as a file stream)
 and returns an append-mode streaming DataFrame with the batch question's
-columns.  Windowed questions use Spark's event-time windows and chained
-aggregations; per-row running questions use the ordered per-key processor.
+columns.  Windowed questions use Spark's event-time windows, chained
+aggregations and a stream-stream join; the rising chains and the no-pickup
+rule use the ordered per-key processor.  Running per-row questions run per
+micro-batch instead (:mod:`ridestream.streaming.microbatch`).
 """
 
 from __future__ import annotations
@@ -124,32 +126,6 @@ def idle_sum_alerts(trips: DataFrame) -> DataFrame:
                     .alias("message")))
 
 
-def cell_tip_record(trips: DataFrame) -> DataFrame:
-    """Largest tip so far per pickup cell, one row per in-grid trip."""
-    out = _schema(("seq", _LONG), ("start_cell_x", _INT), ("start_cell_y", _INT), ("max_tip", _DOUBLE))
-    return ordered_by_key(_in_grid(trips), ["start_cell_x", "start_cell_y"], ["tip_amount"],
-                          steps.running_max("tip_amount"), out)
-
-
-def route_tips_running(trips: DataFrame) -> DataFrame:
-    """Running tip sum per route, one row per in-grid trip."""
-    out = _schema(("seq", _LONG), *[(c, _INT) for c in ROUTE], ("total_tips", _DOUBLE))
-    return ordered_by_key(_in_grid(trips), ROUTE, ["tip_amount"], steps.running_cents("tip_amount"), out)
-
-
-def route_counts_trailing(trips: DataFrame) -> DataFrame:
-    """Trailing 30-minute route counts, one row per in-grid trip."""
-    out = _schema(("seq", _LONG), *[(c, _INT) for c in ROUTE], ("n_trips", _LONG))
-    return ordered_by_key(_in_grid(trips), ROUTE, [], steps.trailing_count(30 * 60_000), out)
-
-
-def idle_gaps_next_trip(trips: DataFrame) -> DataFrame:
-    """Each trip paired with its taxi's next trip and the idle gap."""
-    rows = timed(trips).withColumn("pickup_ms", F.unix_millis("pickup_datetime"))
-    out = _schema(("seq", _LONG), ("next_seq", _LONG), ("medallion", T.StringType()), ("gap_ms", _LONG))
-    return ordered_by_key(rows, ["medallion"], ["pickup_ms"], steps.next_trip(), out)
-
-
 def congested_areas(trips: DataFrame) -> DataFrame:
     """Chains of four ever longer trips per taxi, reported at the first trip's pickup cell."""
     rows = _in_grid(trips).where(F.col("trip_time_in_secs").isNotNull())
@@ -165,43 +141,6 @@ def taxis_without_pickup(trips: DataFrame) -> DataFrame:
     return ordered_by_key(rows, ["medallion"], [*ROUTE], steps.no_pickup_within(15 * 60_000), out)
 
 
-def next_trip_pairs(trips: DataFrame) -> DataFrame:
-    """Next-trip pairs with the later trip's time ``t`` (input of the fleet-wide mean)."""
-    rows = timed(trips).withColumn("pickup_ms", F.unix_millis("pickup_datetime"))
-    out = _schema(("seq", _LONG), ("next_seq", _LONG), ("medallion", T.StringType()), ("gap_ms", _LONG),
-                  ("t", T.TimestampType()))
-    return ordered_by_key(rows, ["medallion"], ["pickup_ms"], steps.next_trip(with_time=True), out)
-
-
-def profit_rows(trips: DataFrame) -> DataFrame:
-    """Running mean profit per 600-grid pickup cell over short trips, with the trip time ``t``."""
-    rows = (_in_grid(trips, G.GRID_600)
-            .where((F.col("trip_time_in_secs") <= 900) & F.col("fare_amount").isNotNull()
-                   & F.col("tip_amount").isNotNull())
-            .select("t", "seq", F.col("start_cell_x").alias("cell_x"), F.col("start_cell_y").alias("cell_y"),
-                    (cents(F.col("fare_amount")) + cents(F.col("tip_amount"))).alias("c")))
-    out = _schema(("seq", _LONG), ("cell_x", _INT), ("cell_y", _INT), ("profit", _DOUBLE),
-                  ("t", T.TimestampType()))
-    return ordered_by_key(rows, ["cell_x", "cell_y"], ["c", "t"], steps.running_mean_cents("c"), out)
-
-
-def empty_events(trips: DataFrame) -> DataFrame:
-    """Empty-taxi events (next pickup more than 15 minutes later), timed by the next trip."""
-    rows = (_in_grid(trips, G.GRID_600).withColumn("pickup_ms", F.unix_millis("pickup_datetime")))
-    out = _schema(("empty_seq", _LONG), ("prev_seq", _LONG), ("medallion", T.StringType()),
-                  ("cell_x", _INT), ("cell_y", _INT), ("gap_ms", _LONG), ("t", T.TimestampType()))
-    return ordered_by_key(rows, ["medallion"], ["pickup_ms", "ending_cell_x", "ending_cell_y", "t"],
-                          steps.next_trip(min_gap_ms=15 * 60_000), out)
-
-
-def empty_counts(events: DataFrame) -> DataFrame:
-    """Trailing 30-minute empty-taxi counts per cell over a stream of events."""
-    rows = events.withWatermark("t", WATERMARK).withColumnRenamed("empty_seq", "seq")
-    out = _schema(("empty_seq", _LONG), ("cell_x", _INT), ("cell_y", _INT), ("empty_taxis", _LONG),
-                  ("t", T.TimestampType()))
-    return ordered_by_key(rows, ["cell_x", "cell_y"], ["t"], steps.trailing_count(30 * 60_000, True), out)
-
-
 def profitability(profit: DataFrame, empty: DataFrame) -> DataFrame:
     """Join profit rows and empty counts of one cell less than 15 minutes apart."""
     p = profit.select(F.col("cell_x").alias("p_x"), F.col("cell_y").alias("p_y"), F.col("seq").alias("profit_seq"),

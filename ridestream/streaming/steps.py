@@ -1,4 +1,4 @@
-"""Per-key steps for the ordered stream processor: one per stateful question.
+"""Per-key steps for the ordered stream processor: rising chains and the no-pickup rule.
 
 Each step sees a key's final rows in ``(t, seq)`` order and carries a small
 accumulator between calls.  Output tuples follow the question's columns.
@@ -6,8 +6,6 @@ accumulator between calls.  Output tuples follow the question's columns.
 
 from __future__ import annotations
 
-from collections import deque
-
 import pandas as pd
 
 from ridestream.functions.shipping import ship_with_tasks
@@ -22,80 +20,6 @@ def _none(v):
     return None if pd.isna(v) else v
 
 
-def running_max(value: str) -> Step:
-    """Largest non-null ``value`` so far: emits ``seq, *key, max``."""
-    def run(key, rows, acc, wm):
-        out = []
-        for seq, v in zip(rows["seq"], rows[value]):
-            v = _none(v)
-            if v is not None and (acc is None or v > acc):
-                acc = v
-            out.append((int(seq), *key, acc))
-        return out, acc, None
-    return Step(lambda: None, run)
-
-
-def running_cents(value: str) -> Step:
-    """Exact running sum of a dollar column: emits ``seq, *key, dollars``."""
-    def run(key, rows, acc, wm):
-        out = []
-        for seq, v in zip(rows["seq"], rows[value]):
-            v = _none(v)
-            if v is not None:
-                acc += int(round(v * 100))
-            out.append((int(seq), *key, acc / 100.0))
-        return out, acc, None
-    return Step(lambda: 0, run)
-
-
-def running_mean_cents(value: str, with_time: bool = True) -> Step:
-    """Running mean of a whole-cent column: emits ``seq, *key, mean in dollars, t``."""
-    def run(key, rows, acc, wm):
-        total, n = acc
-        out = []
-        for seq, v, t in zip(rows["seq"], rows[value], rows["t"]):
-            total, n = total + int(v), n + 1
-            out.append((int(seq), *key, total / n / 100.0, t) if with_time else (int(seq), *key, total / n / 100.0))
-        return out, (total, n), None
-    return Step(lambda: (0, 0), run)
-
-
-def trailing_count(width_ms: int, with_time: bool = False) -> Step:
-    """Rows of the key with t in ``(t0 - width, t0]`` up to the row: emits ``seq, *key, n``."""
-    def run(key, rows, acc, wm):
-        out = []
-        for seq, t_ms, t in zip(rows["seq"], rows["t_ms"], rows["t"]):
-            while acc and acc[0] <= t_ms - width_ms:
-                acc.popleft()
-            acc.append(int(t_ms))
-            out.append((int(seq), *key, len(acc), t) if with_time else (int(seq), *key, len(acc)))
-        return out, acc, None
-    return Step(deque, run)
-
-
-def next_trip(min_gap_ms: int | None = None, with_time: bool = False) -> Step:
-    """Pair each row with the key's next row; emits ``seq, next_seq, key, gap_ms`` (or events).
-
-    With ``min_gap_ms`` only pairs with a larger gap are emitted, as empty-taxi
-    events ``empty_seq, prev_seq, key, cell_x, cell_y, gap_ms, t``.
-    """
-    def run(key, rows, acc, wm):
-        out = []
-        for r in rows.itertuples(index=False):
-            if acc is not None:
-                pick = _none(r.pickup_ms)
-                gap = None if pick is None else int(pick) - acc["dropoff_ms"]
-                if min_gap_ms is None:
-                    out.append((acc["seq"], int(r.seq), *key, gap, r.t) if with_time
-                               else (acc["seq"], int(r.seq), *key, gap))
-                elif gap is not None and gap > min_gap_ms:
-                    out.append((int(r.seq), acc["seq"], *key, acc["cell_x"], acc["cell_y"], gap, r.t))
-            acc = {"seq": int(r.seq), "dropoff_ms": int(r.t_ms),
-                   "cell_x": getattr(r, "ending_cell_x", None), "cell_y": getattr(r, "ending_cell_y", None)}
-        return out, acc, None
-    return Step(lambda: None, run)
-
-
 def rising_chains(length: int = 4) -> Step:
     """Chains of ``length`` ever longer trips; emits ``first_seq, last_seq, start x, start y``.
 

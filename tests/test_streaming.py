@@ -13,14 +13,6 @@ def frame(rows):
     return pd.DataFrame(rows)
 
 
-def test_trailing_count_step():
-    step = steps.trailing_count(30 * 60_000)
-    rows = frame({"seq": [1, 2, 3, 4], "t_ms": [0, 600_000, 1_800_000, 1_800_000],
-                  "t": [None] * 4})
-    out, acc, _ = step.run(("r",), rows, step.init(), 0)
-    assert [o[-1] for o in out] == [1, 2, 2, 3]
-
-
 def test_rising_chain_step_cases():
     cases = {(300, 600, 120, 900, 1200): 1, (300, 1200, 400, 500, 600): 0,
              (300, 200, 600, 900, 1200): 2, (300, 300, 600, 900): 0}
