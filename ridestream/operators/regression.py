@@ -56,74 +56,67 @@ def moment_names() -> list[str]:
     return out
 
 
-def t_quantile_975(dof: Column) -> Column:
-    """Two-sided 95 % quantile of Student's t with ``dof`` degrees of freedom.
+def t_quantile_975_sql(dof: str) -> str:
+    """Two-sided 95 % quantile of Student's t with ``dof`` degrees of freedom, as SQL.
 
     Cornish-Fisher expansion around the normal quantile (Abramowitz and
     Stegun 26.7.5); the error is below 1e-4 from 11 degrees of freedom on.
     """
     z = Z_975
-    g1 = (z ** 3 + z) / 4
-    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
-    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
-    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160
-    v = dof.cast("double")
-    return F.lit(z) + g1 / v + g2 / (v * v) + g3 / (v * v * v) + g4 / (v * v * v * v)
+    g = [(z ** 3 + z) / 4, (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96,
+         (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384,
+         (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160]
+    terms = " + ".join(f"{c!r}D / pow({dof}, {k})" for k, c in enumerate(g, start=1))
+    return f"({z!r}D + {terms})"
 
 
 def solve(moments: DataFrame, n: Column, confidence_test: bool, scales) -> DataFrame:
-    """Add ``beta0..beta3`` and ``stderr`` from exact window moments ``s_*`` and count ``n``."""
-    N = n.cast(EXACT)
+    """Add ``beta0..beta3`` and ``stderr`` from exact window moments ``s_*`` and count ``n``.
 
-    def m(a: str, b: str) -> Column:
+    The solve is written as SQL expressions, so that the whole formula is one
+    parsed plan fragment rather than hundreds of separately built columns.
+    """
+    cols = [c for c in moments.columns if not c.startswith("s_")]
+    base = moments.withColumn("_n", n.cast("double")).withColumn("_N", n.cast(EXACT))
+
+    def m(a: str, b: str) -> str:
         ab = f"s_{a}{b}" if f"s_{a}{b}" in moments.columns else f"s_{b}{a}"
-        return ((N * F.col(ab)).cast(EXACT) - (F.col(f"s_{a}") * F.col(f"s_{b}")).cast(EXACT)).cast("double")
-
-    a, b, c = m("x1", "x1"), m("x1", "x2"), m("x1", "x3")
-    d, e, f = m("x2", "x2"), m("x2", "x3"), m("x3", "x3")
-    py1, py2, py3, pyy = m("x1", "y"), m("x2", "y"), m("x3", "y"), m("y", "y")
-    i11, i12, i13 = d * f - e * e, c * e - b * f, b * e - c * d
-    i22, i23, i33 = a * f - c * c, b * c - a * e, a * d - b * b
-    det = a * i11 + b * i12 + c * i13
-    out = moments.select(
-        "*", det.alias("_det"), n.cast("double").alias("_n"),
-        i11.alias("_i11"), i12.alias("_i12"), i13.alias("_i13"),
-        i22.alias("_i22"), i23.alias("_i23"), i33.alias("_i33"),
-        py1.alias("_p1"), py2.alias("_p2"), py3.alias("_p3"), pyy.alias("_pyy"))
-    ok = (F.col("_det") != 0) & (F.col("_n") > 4)
-    inv = {(1, 1): "_i11", (1, 2): "_i12", (1, 3): "_i13", (2, 2): "_i22", (2, 3): "_i23", (3, 3): "_i33"}
-
-    def iv(i: int, j: int) -> Column:
-        return F.col(inv[(min(i, j), max(i, j))]) / F.col("_det")
-
-    p = [F.col("_p1"), F.col("_p2"), F.col("_p3")]
-    for i in (1, 2, 3):
-        out = out.withColumn(f"_b{i}", F.when(ok, iv(i, 1) * p[0] + iv(i, 2) * p[1] + iv(i, 3) * p[2]))
-    mean = [F.col(f"s_x{i}").cast("double") / F.col("_n") for i in (1, 2, 3)]
-    out = out.withColumn(
-        "_b0", F.when(ok, F.col("s_y").cast("double") / F.col("_n")
-                      - F.col("_b1") * mean[0] - F.col("_b2") * mean[1] - F.col("_b3") * mean[2]))
-    sse = (F.col("_pyy") - F.col("_b1") * p[0] - F.col("_b2") * p[1] - F.col("_b3") * p[2]) / F.col("_n")
-    out = out.withColumn("_var", F.when(ok, F.greatest(sse, F.lit(0.0)) / (F.col("_n") - 4)))
-    sy, s1, s2, s3 = scales
-    if confidence_test:
-        crit = t_quantile_975(F.col("_n") - 4)
-        for i in (1, 2, 3):
-            se = F.sqrt(F.col("_var") * F.col("_n") * iv(i, i))
-            out = out.withColumn(f"_b{i}", F.when(F.abs(F.col(f"_b{i}")) < crit * se, F.lit(0.0))
-                                 .otherwise(F.col(f"_b{i}")))
-        quad = sum((mean[i - 1] * mean[j - 1] * iv(i, j) for i in (1, 2, 3) for j in (1, 2, 3)),
-                   F.lit(0.0))
-        se0 = F.sqrt(F.col("_var") * (1.0 / F.col("_n") + F.col("_n") * quad))
-        out = out.withColumn("_b0", F.when(F.abs(F.col("_b0")) < crit * se0, F.lit(0.0))
-                             .otherwise(F.col("_b0")))
-    result = out.select(
+        return (f"CAST(CAST(_N * {ab} AS {EXACT}) - CAST(s_{a} * s_{b} AS {EXACT}) AS DOUBLE)")
+
+    cross = base.selectExpr(
+        *cols, "_n", "CAST(s_x1 AS DOUBLE) / _n AS _m1", "CAST(s_x2 AS DOUBLE) / _n AS _m2",
+        "CAST(s_x3 AS DOUBLE) / _n AS _m3", "CAST(s_y AS DOUBLE) / _n AS _my",
+        f"{m('x1', 'x1')} AS a", f"{m('x1', 'x2')} AS b", f"{m('x1', 'x3')} AS c",
+        f"{m('x2', 'x2')} AS d", f"{m('x2', 'x3')} AS e", f"{m('x3', 'x3')} AS f",
+        f"{m('x1', 'y')} AS p1", f"{m('x2', 'y')} AS p2", f"{m('x3', 'y')} AS p3", f"{m('y', 'y')} AS pyy")
+    adj = cross.selectExpr(
+        *cols, "_n", "_m1", "_m2", "_m3", "_my", "p1", "p2", "p3", "pyy",
+        "d * f - e * e AS i11", "c * e - b * f AS i12", "b * e - c * d AS i13",
+        "a * f - c * c AS i22", "b * c - a * e AS i23", "a * d - b * b AS i33",
+        "a * (d * f - e * e) + b * (c * e - b * f) + c * (b * e - c * d) AS det")
+    ok = "(det != 0 AND _n > 4)"
+    slopes = adj.selectExpr(
         "*",
-        (F.col("_b0") / sy).alias("beta0"), (F.col("_b1") * s1 / sy).alias("beta1"),
-        (F.col("_b2") * s2 / sy).alias("beta2"), (F.col("_b3") * s3 / sy).alias("beta3"),
-        (F.sqrt(F.col("_var")) / sy).alias("stderr"))
-    drop = [c for c in result.columns if c.startswith("_")] + moment_names()
-    return result.drop(*drop)
+        f"CASE WHEN {ok} THEN (i11 * p1 + i12 * p2 + i13 * p3) / det END AS _b1",
+        f"CASE WHEN {ok} THEN (i12 * p1 + i22 * p2 + i23 * p3) / det END AS _b2",
+        f"CASE WHEN {ok} THEN (i13 * p1 + i23 * p2 + i33 * p3) / det END AS _b3")
+    fitted = slopes.selectExpr(
+        "*", "_my - _b1 * _m1 - _b2 * _m2 - _b3 * _m3 AS _b0",
+        f"CASE WHEN {ok} THEN greatest((pyy - _b1 * p1 - _b2 * p2 - _b3 * p3) / _n, 0D) / (_n - 4) END AS _var")
+    if confidence_test:
+        crit = t_quantile_975_sql("(_n - 4)")
+        quad = ("_m1 * _m1 * i11 + _m2 * _m2 * i22 + _m3 * _m3 * i33 "
+                "+ 2 * (_m1 * _m2 * i12 + _m1 * _m3 * i13 + _m2 * _m3 * i23)")
+        se = {1: "sqrt(_var * _n * i11 / det)", 2: "sqrt(_var * _n * i22 / det)",
+              3: "sqrt(_var * _n * i33 / det)", 0: f"sqrt(_var * (1 / _n + _n * ({quad}) / det))"}
+        fitted = fitted.selectExpr(
+            *[c for c in fitted.columns if c not in ("_b0", "_b1", "_b2", "_b3")],
+            *[f"CASE WHEN abs(_b{i}) < {crit} * {se[i]} THEN 0D ELSE _b{i} END AS _b{i}" for i in range(4)])
+    sy, s1, s2, s3 = scales
+    return fitted.selectExpr(
+        *cols, f"_b0 / {sy!r}D AS beta0", f"_b1 * {s1!r}D / {sy!r}D AS beta1",
+        f"_b2 * {s2!r}D / {sy!r}D AS beta2", f"_b3 * {s3!r}D / {sy!r}D AS beta3",
+        f"sqrt(_var) / {sy!r}D AS stderr")
 
 
 def full_fit(rows: DataFrame, model: Model) -> DataFrame:

@@ -66,13 +66,12 @@ def running(df: DataFrame, keys: list[str], aggs: list[Running], *,
     """
     if slice_by is None:
         slice_by = slice_of(F.col(order[0]), DEFAULT_SLICE if keys else FLEET_SLICE)
-    rows = df.withColumn(_SLICE, slice_by)
     upper = -1 if exclusive else Window.currentRow
     inside = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(_UNBOUNDED, upper)
-    for a in aggs:
-        rows = rows.withColumn(f"_in_{a.out}", a.over(inside))
+    sliced = df.select("*", slice_by.alias(_SLICE))
+    rows = sliced.select("*", *[a.over(inside).alias(f"_in_{a.out}") for a in aggs])
 
-    totals = rows.groupBy(*keys, _SLICE).agg(
+    totals = sliced.groupBy(*keys, _SLICE).agg(
         *[a.total(a.value).alias(f"_tot_{a.out}") for a in aggs])
     by_key = Window.partitionBy(*keys) if keys else Window
     earlier = by_key.orderBy(_SLICE).rowsBetween(_UNBOUNDED, -1)
@@ -80,10 +79,8 @@ def running(df: DataFrame, keys: list[str], aggs: list[Running], *,
         *keys, _SLICE, *[a.carry(f"_tot_{a.out}", earlier).alias(f"_pre_{a.out}") for a in aggs])
 
     joined = rows.join(carried, on=[*keys, _SLICE], how="left")
-    for a in aggs:
-        joined = joined.withColumn(a.out, a.merge(F.col(f"_in_{a.out}"), F.col(f"_pre_{a.out}")))
-    drop = [_SLICE] + [f"_in_{a.out}" for a in aggs] + [f"_pre_{a.out}" for a in aggs]
-    return joined.drop(*drop)
+    merged = [a.merge(F.col(f"_in_{a.out}"), F.col(f"_pre_{a.out}")).alias(a.out) for a in aggs]
+    return joined.select(*df.columns, *merged)
 
 
 def trailing_count(df: DataFrame, keys: list[str], width_micros: int, out: str = "n",
@@ -105,13 +102,11 @@ def trailing_count(df: DataFrame, keys: list[str], width_micros: int, out: str =
     upto = Window.partitionBy(*keys, _SLICE).orderBy("_at", "_own", seq).rowsBetween(
         _UNBOUNDED, Window.currentRow)
     whole = Window.partitionBy(*keys, _SLICE)
-    counted = (both
-               .withColumn("_rank", F.sum("_own").over(upto))
-               .withColumn("_expired", F.sum(1 - F.col("_own")).over(upto))
-               .withColumn("_carried", F.sum(1 - F.col("_own")).over(whole)))
+    counted = both.select("*", F.sum("_own").over(upto).alias("_rank"),
+                          F.sum(1 - F.col("_own")).over(upto).alias("_expired"),
+                          F.sum(1 - F.col("_own")).over(whole).alias("_carried"))
     return (counted.where(F.col("_own") == 1)
-            .withColumn(out, (F.col("_rank") + F.col("_carried") - F.col("_expired")).cast("long"))
-            .drop(_SLICE, "_at", "_own", "_rank", "_expired", "_carried"))
+            .select(*df.columns, (F.col("_rank") + F.col("_carried") - F.col("_expired")).cast("long").alias(out)))
 
 
 def next_in_sequence(df: DataFrame, key: str, carry: list[str], *, t: str = "t",
@@ -124,12 +119,10 @@ def next_in_sequence(df: DataFrame, key: str, carry: list[str], *, t: str = "t",
     of a slice takes the first row of the key's next non-empty slice, found
     on the small table of slice heads.
     """
-    s = slice_of(F.col(t), slice_width)
-    rows = df.withColumn(_SLICE, s)
+    rows = df.select("*", slice_of(F.col(t), slice_width).alias(_SLICE))
     inside = Window.partitionBy(key, _SLICE).orderBy(t, seq)
     fields = [seq, *carry]
-    for c in fields:
-        rows = rows.withColumn(f"_lead_{c}", F.lead(c).over(inside))
+    rows = rows.select("*", *[F.lead(c).over(inside).alias(f"_lead_{c}") for c in fields])
 
     heads = rows.groupBy(key, _SLICE).agg(
         F.min(F.struct(F.col(t).alias("_t"), *[F.col(c) for c in fields])).alias("_head"))
@@ -138,11 +131,9 @@ def next_in_sequence(df: DataFrame, key: str, carry: list[str], *, t: str = "t",
 
     joined = rows.join(heads, on=[key, _SLICE], how="left")
     has_inside = F.col(f"_lead_{seq}").isNotNull()
-    for c in fields:
-        joined = joined.withColumn(
-            f"{prefix}{c}",
-            F.when(has_inside, F.col(f"_lead_{c}")).otherwise(F.col("_next_head")[c]))
-    return joined.drop(_SLICE, "_next_head", *[f"_lead_{c}" for c in fields])
+    nexts = [F.when(has_inside, F.col(f"_lead_{c}")).otherwise(F.col("_next_head")[c]).alias(f"{prefix}{c}")
+             for c in fields]
+    return joined.select(*df.columns, *nexts)
 
 
 def pairs_within(df: DataFrame, key: str, width_micros: int, left: list[str],
