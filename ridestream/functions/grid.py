@@ -68,7 +68,7 @@ def in_grid(df: DataFrame, grid: Grid = GRID_300) -> DataFrame:
 
 
 def half_bounds(size: int = 300) -> Column:
-    """The lenient test of the notebook queries: start >= 1 and end <= size only.
+    """The lenient half-bounds test: start >= 1 and end <= size only.
 
     A pickup at (0, 0) maps far east and south and passes; a drop-off there
     fails.  The other four bounds are not tested.

@@ -115,8 +115,8 @@ def top_routes_tumbling(trips: DataFrame, n: int = 10) -> DataFrame:
 def top_routes_hopping(trips: DataFrame, n: int = 10) -> DataFrame:
     """Every 5 minutes, the ten most frequent routes of the last 30 minutes.
 
-    Trips failing the half bounds test keep their route but count 0, as in the
-    notebook queries; a route may therefore rank with 0 trips.
+    Trips failing the lenient half-bounds test keep their route but count 0,
+    so a route may rank with 0 trips.
     """
     values = _lenient(timed(trips)).select("t", *ROUTE, "lenient_count")
     sums = windows.hopping(values, "t", ROUTE_WINDOW, BATCH_WINDOW, ROUTE,
