@@ -90,3 +90,14 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     got = sorted((r.seq, r.total_tips) for r in got.collect() if r.seq < 100)
     want = sorted((r.seq, r.total_tips) for r in routes.route_tips_running(trips_df(spark, DAY)).collect())
     assert got == want
+
+
+def test_fleet_mean_alert_carries_across_batches(spark, tmp_path):
+    # Gaps of 10, 30 and 85 minutes: means 10 and 20 minutes, one alert at trip 3.
+    day = [trip(1, pickup=0, dropoff=10), trip(2, pickup=20, dropoff=30), trip(3, pickup=60, dropoff=65),
+           trip(4, pickup=150, dropoff=160)]
+    source = str(tmp_path / "source")
+    drop_files(spark, source, [as_tuples(day[:2]), as_tuples(day[2:]), as_tuples(CLOSING)])
+    got = pipeline.run_question(spark, "idle_mean_alerts", pipeline.trip_file_stream(spark, source),
+                                str(tmp_path / "work"))
+    assert [(r.seq, r.mean_idle_time) for r in got.collect() if r.seq < 100] == [(3, 1_200_000.0)]
