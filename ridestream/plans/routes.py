@@ -51,7 +51,7 @@ def in_grid_timed(trips: DataFrame) -> DataFrame:
 _COORDS = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
 
 
-def _lenient(rows: DataFrame) -> DataFrame:
+def with_lenient_values(rows: DataFrame) -> DataFrame:
     """Rows with all four coordinates, their route and the half bounds test result."""
     full = rows.where(F.greatest(*[F.col(c).isNull() for c in _COORDS]) == F.lit(False))
     cells = G.with_cells(full, G.GRID_300)
@@ -67,7 +67,7 @@ def route_values_lenient(trips: DataFrame) -> DataFrame:
 
     Only trips with all four coordinates are considered.
     """
-    return _lenient(trips).select("seq", *ROUTE, "passes", "lenient_count", "lenient_tip")
+    return with_lenient_values(trips).select("seq", *ROUTE, "passes", "lenient_count", "lenient_tip")
 
 
 def route_keys(trips: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def top_routes_hopping(trips: DataFrame, n: int = 10) -> DataFrame:
     Trips failing the lenient half-bounds test keep their route but count 0,
     so a route may rank with 0 trips.
     """
-    values = _lenient(timed(trips)).select("t", *ROUTE, "lenient_count")
+    values = with_lenient_values(timed(trips)).select("t", *ROUTE, "lenient_count")
     sums = windows.hopping(values, "t", ROUTE_WINDOW, BATCH_WINDOW, ROUTE,
                            [F.sum("lenient_count").alias("_c")],
                            [F.sum("_c").cast("long").alias("n_trips")])
@@ -129,7 +129,7 @@ def top_routes_hopping(trips: DataFrame, n: int = 10) -> DataFrame:
 
 def route_max_tip_per_batch(trips: DataFrame) -> DataFrame:
     """The largest lenient tip per route and 5-minute tumbling window."""
-    valued = _lenient(timed(trips)).select("t", *ROUTE, F.col("lenient_tip").alias("v"))
+    valued = with_lenient_values(timed(trips)).select("t", *ROUTE, F.col("lenient_tip").alias("v"))
     return windows.tumbling(valued, "t", BATCH_WINDOW, ROUTE, [F.max("v").alias("max_tip")])
 
 

@@ -17,7 +17,7 @@ from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.regression import EXACT, _terms, solve
 from ridestream.operators.sequence import Running, running
 from ridestream.plans.forecast import INPUTS, tip_model
-from ridestream.streaming.late import BATCH, _write_partition
+from ridestream.streaming.late import BATCH, write_batch_partition
 
 
 def _latest_before(spark, folder: str, batch_id: int) -> DataFrame | None:
@@ -77,9 +77,9 @@ class RollingForecast:
             keep_from = count0 + added - self.max_rows
             kept = window.where(F.col("k") > keep_from).unionByName(
                 pool.where(F.col("k").isNull() & ~final))
-            _write_partition(kept, f"{self.carry}/rows", batch_id)
+            write_batch_partition(kept, f"{self.carry}/rows", batch_id)
             info_row = spark.createDataFrame([(count0 + added, newest)], "k long, newest timestamp")
-            _write_partition(info_row, f"{self.carry}/info", batch_id)
+            write_batch_partition(info_row, f"{self.carry}/info", batch_id)
         finally:
             window.unpersist()
 
@@ -105,4 +105,4 @@ class RollingForecast:
         forecast = (F.col("beta0") + F.col("beta1") * F.col("trip_time_in_secs")
                     + F.col("beta2") * F.col("trip_distance") + F.col("beta3") * F.col("fare_amount")
                     + F.col("stderr"))
-        _write_partition(fitted.select("seq", "medallion", forecast.alias("forecast")), self.out, batch_id)
+        write_batch_partition(fitted.select("seq", "medallion", forecast.alias("forecast")), self.out, batch_id)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.sequence import Running, next_in_sequence, running, trailing_count
-from ridestream.streaming.late import BATCH, _write_partition
+from ridestream.streaming.late import BATCH, write_batch_partition
 
 
 def committed_before(spark, folder: str, batch_id: int) -> int | None:
@@ -74,12 +74,12 @@ class FinalRows:
             pool = pool.withColumn("_final", micros(F.col("t")) <= watermark).cache()
             try:
                 self.process(pool.where(F.col("_final")).drop("_final"), batch_id, previous, watermark)
-                _write_partition(pool.where(~F.col("_final")).drop("_final"), f"{self.state}/pending", batch_id)
+                write_batch_partition(pool.where(~F.col("_final")).drop("_final"), f"{self.state}/pending", batch_id)
             finally:
                 pool.unpersist()
         else:
-            _write_partition(pool, f"{self.state}/pending", batch_id)
-        _write_partition(spark.createDataFrame([(newest,)], "newest timestamp"), f"{self.state}/info", batch_id)
+            write_batch_partition(pool, f"{self.state}/pending", batch_id)
+        write_batch_partition(spark.createDataFrame([(newest,)], "newest timestamp"), f"{self.state}/info", batch_id)
 
 
 class RunningByKey:
@@ -101,8 +101,8 @@ class RunningByKey:
             totals = (totals.unionByName(before.select(*self.keys, *[a.out for a in self.aggs]))
                       .groupBy(*self.keys).agg(*[(F.max(a.out) if a.kind == "max" else F.sum(a.out)).alias(a.out)
                                                  for a in self.aggs]))
-        _write_partition(rows.select(*self.select), self.out, batch_id)
-        _write_partition(totals, self.carry, batch_id)
+        write_batch_partition(rows.select(*self.select), self.out, batch_id)
+        write_batch_partition(totals, self.carry, batch_id)
 
 
 class TrailingByKey:
@@ -120,10 +120,10 @@ class TrailingByKey:
         if before is not None:
             rows = before.withColumn("_new", F.lit(False)).unionByName(rows)
         counted = trailing_count(rows, self.keys, self.width, out=self.count, seq=self.seq)
-        _write_partition(counted.where(F.col("_new")).select(*self.select), self.out, batch_id)
+        write_batch_partition(counted.where(F.col("_new")).select(*self.select), self.out, batch_id)
         # Rows still final later lie at or after the watermark; keep what their windows can reach.
         keep = rows.where(micros(F.col("t")) > watermark - self.width).drop("_new")
-        _write_partition(keep, self.carry, batch_id)
+        write_batch_partition(keep, self.carry, batch_id)
 
 
 class NextByKey:
@@ -137,10 +137,10 @@ class NextByKey:
         before = partition_at(spark, self.carry, previous)
         rows = final if before is None else before.select(*final.columns).unionByName(final)
         paired = next_in_sequence(rows, self.key, self.cols).where(F.col("next_seq").isNotNull())
-        _write_partition(self.finish(paired), self.out, batch_id)
+        write_batch_partition(self.finish(paired), self.out, batch_id)
         others = [c for c in rows.columns if c not in (self.key, "t", "seq")]
         last = rows.groupBy(self.key).agg(F.max(F.struct("t", "seq", *others)).alias("_last"))
-        _write_partition(last.select(self.key, "_last.*"), self.carry, batch_id)
+        write_batch_partition(last.select(self.key, "_last.*"), self.carry, batch_id)
 
 
 class MeanGapAlerts:
@@ -170,12 +170,12 @@ class MeanGapAlerts:
             means = means.select("seq", (F.col("_s") + s0).alias("_s"), (F.col("_n") + n0).alias("_n"))
             alerts = means.where(F.col("_s") > F.lit(self.limit) * F.col("_n")).select(
                 "seq", (F.col("_s").cast("double") / F.col("_n")).alias("mean_idle_time"))
-            _write_partition(alerts, self.out, batch_id)
+            write_batch_partition(alerts, self.out, batch_id)
             total = gaps.agg(F.coalesce(F.sum("gap_ms"), F.lit(0)), F.count(F.lit(1))).first()
-            _write_partition(spark.createDataFrame([(int(s0 + total[0]), int(n0 + total[1]))], "s long, n long"),
+            write_batch_partition(spark.createDataFrame([(int(s0 + total[0]), int(n0 + total[1]))], "s long, n long"),
                              f"{self.carry}/sums", batch_id)
         finally:
             gaps.unpersist()
         others = [c for c in rows.columns if c not in ("medallion", "t", "seq")]
         last = rows.groupBy("medallion").agg(F.max(F.struct("t", "seq", *others)).alias("_last"))
-        _write_partition(last.select("medallion", "_last.*"), self.pairs.carry, batch_id)
+        write_batch_partition(last.select("medallion", "_last.*"), self.pairs.carry, batch_id)

@@ -27,7 +27,7 @@ from ridestream.operators.sequence import Running, running
 BATCH = "batch_id"
 
 
-def _write_partition(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows as partition ``batch_id`` of ``folder``, replacing a retried attempt."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -65,15 +65,15 @@ class LateSplit:
                                                                F.lit(before).cast(T.TimestampType())))
         rows = rows.withColumn("_late", F.coalesce(late_flag(self.delay), F.lit(False))).cache()
         try:
-            _write_partition(rows.where(~F.col("_late")).drop("_late", "latest_before"),
+            write_batch_partition(rows.where(~F.col("_late")).drop("_late", "latest_before"),
                              self.on_time, batch_id)
-            _write_partition(rows.where(F.col("_late")).select(
+            write_batch_partition(rows.where(F.col("_late")).select(
                 "seq", "medallion", "dropoff_datetime",
                 (F.unix_seconds("latest_before") - F.unix_seconds("dropoff_datetime")).alias("behind_secs")),
                 self.late, batch_id)
             newest = timed.agg(F.max("dropoff_datetime")).collect()[0][0]
             latest = max([v for v in (before, newest) if v is not None], default=None)
             carried = spark.createDataFrame([(latest,)], "latest timestamp")
-            _write_partition(carried, self.carried, batch_id)
+            write_batch_partition(carried, self.carried, batch_id)
         finally:
             rows.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ridestream.functions import grid as G
 from ridestream.functions.money import cents, dollars
 from ridestream.plans.idle import IDLE_LIMIT_MS, IDLE_MESSAGE
-from ridestream.plans.routes import _lenient
+from ridestream.plans.routes import with_lenient_values
 from ridestream.streaming import steps
 from ridestream.streaming.keyed import ordered_by_key
 
@@ -69,7 +69,7 @@ def top_driver_per_window(trips: DataFrame, size: str = "30 minutes") -> DataFra
 
 def route_max_tip_per_batch(trips: DataFrame) -> DataFrame:
     """Largest lenient tip per route and 5-minute window."""
-    rows = _lenient(timed(trips))
+    rows = with_lenient_values(timed(trips))
     out = rows.groupBy(F.window("t", "5 minutes"), *ROUTE).agg(F.max("lenient_tip").alias("max_tip"))
     return out.select(*_window_cols(), *ROUTE, "max_tip")
 
@@ -93,7 +93,7 @@ def top_routes_tumbling(trips: DataFrame, n: int = 10) -> DataFrame:
 
 def top_routes_hopping(trips: DataFrame, n: int = 10) -> DataFrame:
     """Top routes of the last 30 minutes every 5 minutes, with the half bounds test."""
-    steps_ = _lenient(timed(trips)).groupBy(F.window("t", "5 minutes"), *ROUTE).agg(
+    steps_ = with_lenient_values(timed(trips)).groupBy(F.window("t", "5 minutes"), *ROUTE).agg(
         F.sum("lenient_count").alias("c"))
     hops = steps_.groupBy(F.window("window", "30 minutes", "5 minutes"), *ROUTE).agg(
         F.sum("c").alias("n_trips"))
