@@ -179,3 +179,87 @@ class MeanGapAlerts:
         others = [c for c in rows.columns if c not in ("medallion", "t", "seq")]
         last = rows.groupBy("medallion").agg(F.max(F.struct("t", "seq", *others)).alias("_last"))
         write_batch_partition(last.select("medallion", "_last.*"), self.pairs.carry, batch_id)
+
+
+class NoFollowerByKey:
+    """Rows after which the key has no matching row within a time width.
+
+    A row is decided once the watermark is a full width past it.  Until then
+    it stays in the carry, and so does every final row that may still follow
+    an undecided one: the carry is the final rows less than a width behind
+    the watermark.  Each batch answers with the batch anti join of
+    :func:`ridestream.operators.bandjoin.followed_within`.  ``match`` pairs a
+    column of the earlier row with the column of the later row it must equal.
+    """
+
+    def __init__(self, out: str, carry: str, keys: list[str], match: list[tuple[str, str]],
+                 width_micros: int, select: list):
+        self.out, self.carry, self.keys, self.match = out, carry, keys, match
+        self.width, self.select = width_micros, select
+
+    def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
+        from ridestream.operators.bandjoin import followed_within
+
+        spark = final.sparkSession
+        before = partition_at(spark, self.carry, previous)
+        rows = final if before is None else before.select(*final.columns).unionByName(final)
+        rows = rows.cache()
+        try:
+            t_micros = micros(F.col("t"))
+            due = rows.where(t_micros + self.width <= watermark)
+            later = rows.select(*self.keys, F.col("t").alias("b_t"), F.col("seq").alias("b_seq"),
+                                *[F.col(b).alias(a) for a, b in self.match])
+            lonely = followed_within(due, later, [*self.keys, *[a for a, _ in self.match]], self.width)
+            write_batch_partition(lonely.select(*self.select), self.out, batch_id)
+            write_batch_partition(rows.where(t_micros + self.width > watermark), self.carry, batch_id)
+        finally:
+            rows.unpersist()
+
+
+class ChainsByKey:
+    """Chains of ``length`` rows of one key with strictly rising values, across batches.
+
+    The carry holds the rows still without a next larger row (only rows of
+    later batches can resolve them) and the pointer paths of chains not yet
+    complete; open chains never expire.  Each batch resolves the open rows
+    with the two-pass next-greater scan of
+    :mod:`ridestream.operators.chains` and follows pointers with joins on
+    ``seq``.  A chain is reported in the batch that supplies its last row.
+    """
+
+    def __init__(self, out: str, carry: str, key: str, value: str, extra: list[str], length: int = 4):
+        self.out, self.carry, self.key, self.value = out, carry, key, value
+        self.extra, self.length = extra, length
+
+    def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
+        from ridestream.operators.chains import next_greater
+
+        spark = final.sparkSession
+        cols = [self.key, "t", "seq", self.value, *self.extra]
+        new = final.select(*cols, F.lit(None).cast("long").alias("ng_seq"), F.lit(True).alias("_new"))
+        before = partition_at(spark, self.carry, previous)
+        pool = new if before is None else before.select(*cols, "ng_seq", F.lit(False).alias("_new")).unionByName(new)
+        pool = pool.cache()
+        try:
+            found = next_greater(pool.where(F.col("ng_seq").isNull()), self.key, self.value)
+            pointers = (pool.select("seq", "ng_seq")
+                        .join(found.withColumnRenamed("ng_seq", "_found"), "seq", "left")
+                        .select("seq", F.coalesce("ng_seq", "_found").alias("ng_seq"))).cache()
+            hops = pointers.select("seq", F.col("ng_seq").alias("s1"))
+            for i in range(2, self.length):
+                step = pointers.select(F.col("seq").alias("_from"), F.col("ng_seq").alias(f"s{i}"))
+                hops = hops.join(step, hops[f"s{i - 1}"] == step["_from"], "left").drop("_from")
+            last = f"s{self.length - 1}"
+            fresh = pool.where(F.col("_new")).select(F.col("seq").alias(last))
+            done = hops.where(F.col(last).isNotNull()).join(fresh, last, "left_semi")
+            firsts = pool.select("seq", *self.extra)
+            write_batch_partition(done.join(firsts, "seq").select(
+                F.col("seq").alias("first_seq"), F.col(last).alias("last_seq"), *self.extra), self.out, batch_id)
+            open_paths = hops.where(F.col(last).isNull())
+            needed = open_paths.select(F.explode(F.array("seq", *[f"s{i}" for i in range(1, self.length - 1)]))
+                                       .alias("seq")).where(F.col("seq").isNotNull()).distinct()
+            kept = (pool.drop("ng_seq", "_new").join(pointers, "seq")
+                    .join(needed, "seq", "left_semi"))
+            write_batch_partition(kept.select(*cols, "ng_seq"), self.carry, batch_id)
+        finally:
+            pool.unpersist()

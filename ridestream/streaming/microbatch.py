@@ -16,8 +16,9 @@ from ridestream.functions.eventtime import MINUTE, millis_between
 from ridestream.functions.money import cents, dollars
 from ridestream.operators.sequence import Running
 from ridestream.plans.idle import GAP_RANGE_MS, MEAN_LIMIT_MS
-from ridestream.plans.profit import EMPTY_GAP_MS, EMPTY_WINDOW, SHORT_TRIP_SECS
-from ridestream.streaming.incremental import MeanGapAlerts, NextByKey, RunningByKey, TrailingByKey
+from ridestream.plans.profit import EMPTY_GAP_MS, EMPTY_WINDOW, NO_PICKUP_WINDOW, SHORT_TRIP_SECS
+from ridestream.streaming.incremental import (ChainsByKey, MeanGapAlerts, NextByKey, NoFollowerByKey,
+                                              RunningByKey, TrailingByKey)
 
 ROUTE = G.ROUTE
 CELL = ["cell_x", "cell_y"]
@@ -57,7 +58,23 @@ def _taxi_rows(batch: DataFrame) -> DataFrame:
     return timed(batch).select("seq", "t", "medallion", "pickup_datetime", "dropoff_datetime")
 
 
+def _cell_moves(batch: DataFrame) -> DataFrame:
+    return in_grid(batch, G.GRID_600).select(
+        "seq", "t", "medallion", F.col("ending_cell_x").alias("end_x"), F.col("ending_cell_y").alias("end_y"),
+        F.col("start_cell_x").alias("start_x"), F.col("start_cell_y").alias("start_y"))
+
+
+def _durations(batch: DataFrame) -> DataFrame:
+    return in_grid(batch).where(F.col("trip_time_in_secs").isNotNull()).select(
+        "seq", "t", "medallion", "trip_time_in_secs", "start_cell_x", "start_cell_y")
+
+
 QUESTIONS = {
+    "congested_areas": (
+        _durations,
+        lambda out, carry: ChainsByKey(out, carry, "medallion", "trip_time_in_secs",
+                                       ["start_cell_x", "start_cell_y"]),
+        _schema("first_seq bigint, last_seq bigint, start_cell_x int, start_cell_y int")),
     "cell_tip_record": (
         _cell_tips,
         lambda out, carry: RunningByKey(out, carry, ["start_cell_x", "start_cell_y"],
@@ -81,6 +98,12 @@ QUESTIONS = {
             "seq", "next_seq", "medallion",
             millis_between(F.col("next_pickup_datetime"), F.col("dropoff_datetime")).alias("gap_ms"))),
         _schema("seq bigint, next_seq bigint, medallion string, gap_ms bigint")),
+    "taxis_without_pickup": (
+        _cell_moves,
+        lambda out, carry: NoFollowerByKey(out, carry, ["medallion"], [("end_x", "start_x"), ("end_y", "start_y")],
+                                           NO_PICKUP_WINDOW, ["seq", "medallion", F.col("end_x").alias("cell_x"),
+                                                              F.col("end_y").alias("cell_y")]),
+        _schema("seq bigint, medallion string, cell_x int, cell_y int")),
     "idle_mean_alerts": (
         _taxi_rows,
         lambda out, carry: MeanGapAlerts(out, carry, *GAP_RANGE_MS, MEAN_LIMIT_MS),

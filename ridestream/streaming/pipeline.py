@@ -88,11 +88,17 @@ SINGLE_STAGE = {
     "top_routes_tumbling": Q.top_routes_tumbling,
     "top_routes_hopping": Q.top_routes_hopping,
     "idle_sum_alerts": Q.idle_sum_alerts,
+}
+
+
+# The same two questions with per-key state instead: each key's rows are
+# answered as soon as the watermark passes them, but a hot key's rows of one
+# micro-batch meet in one task.
+KEYED_STATE = {
     "congested_areas": Q.congested_areas,
     "taxis_without_pickup": Q.taxis_without_pickup,
 }
 
-
 # Ordered per-key questions run per micro-batch with the batch operators:
 # name -> (prepare rows, make the step from (sink, carry folder), output schema).
 MICRO_BATCH = M.QUESTIONS
@@ -111,13 +117,22 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(schema).parquet(sink).drop("batch_id")
 
 
-def run_question(spark: SparkSession, name: str, source: DataFrame, work: str) -> DataFrame:
-    """Run streaming question ``name`` over ``source`` to the end of its input; return its sink."""
+def run_question(spark: SparkSession, name: str, source: DataFrame, work: str,
+                 keyed_state: bool = False) -> DataFrame:
+    """Run streaming question ``name`` over ``source`` to the end of its input; return its sink.
+
+    ``keyed_state`` answers the rising chains and the no-pickup rule with
+    per-key state rather than per micro-batch.
+    """
     from ridestream.streaming.fleet import RollingForecast
 
     on_time, _ = split_late(spark, source, work)
     sink = f"{work}/results/{name}"
-    if name in SINGLE_STAGE:
+    if keyed_state and name in KEYED_STATE:
+        result = KEYED_STATE[name](on_time_stream(spark, on_time))
+        run_to_end(result, f"{work}/_checkpoints/{name}", sink=sink)
+        schema = result.schema
+    elif name in SINGLE_STAGE:
         result = SINGLE_STAGE[name](on_time_stream(spark, on_time))
         run_to_end(result, f"{work}/_checkpoints/{name}", sink=sink)
         schema = result.schema

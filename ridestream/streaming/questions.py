@@ -4,9 +4,10 @@ Every builder takes the on-time trip stream (the output of
 :class:`ridestream.streaming.late.LateSplit`, read back as a file stream)
 and returns an append-mode streaming DataFrame with the batch question's
 columns.  Windowed questions use Spark's event-time windows, chained
-aggregations and a stream-stream join; the rising chains and the no-pickup
-rule use the ordered per-key processor.  Running per-row questions run per
-micro-batch instead (:mod:`ridestream.streaming.microbatch`).
+aggregations and a stream-stream join.  The rising chains and the no-pickup
+rule are also offered with the ordered per-key processor; by default they and
+the other running per-row questions run per micro-batch instead
+(:mod:`ridestream.streaming.microbatch`).
 """
 
 from __future__ import annotations

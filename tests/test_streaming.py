@@ -101,3 +101,26 @@ def test_fleet_mean_alert_carries_across_batches(spark, tmp_path):
     got = pipeline.run_question(spark, "idle_mean_alerts", pipeline.trip_file_stream(spark, source),
                                 str(tmp_path / "work"))
     assert [(r.seq, r.mean_idle_time) for r in got.collect() if r.seq < 100] == [(3, 1_200_000.0)]
+
+
+@pytest.mark.parametrize("keyed_state", [False, True])
+def test_chains_and_no_pickup_streams_equal_batch(spark, tmp_path, keyed_state):
+    from ridestream.plans import congestion, profit
+
+    # Made-up: one taxi whose durations rise and fall, cut into three drops.
+    durations = [300, 600, 120, 900, 1200, 200, 1300, 1400, 100, 1500]
+    rows = [trip(i + 1, pickup=i * 40, dropoff=i * 40 + 10, duration=d) for i, d in enumerate(durations)]
+    # The second taxi's trips arrive hours behind the newest drop-off: late, so dropped.
+    rows += [trip(20, medallion="M2", pickup=0, dropoff=10), trip(21, medallion="M2", pickup=15, dropoff=20),
+             trip(22, medallion="M3", pickup=360, dropoff=365), trip(23, medallion="M3", pickup=370, dropoff=375)]
+    ordered = sorted(rows, key=lambda r: r["seq"])
+    source = str(tmp_path / "source")
+    drop_files(spark, source, [as_tuples(ordered[:4]), as_tuples(ordered[4:8]), as_tuples(ordered[8:]),
+                               as_tuples(CLOSING)])
+    for name, batch in (("congested_areas", congestion.congested_areas),
+                        ("taxis_without_pickup", profit.taxis_without_pickup)):
+        got = pipeline.run_question(spark, name, pipeline.trip_file_stream(spark, source),
+                                    str(tmp_path / f"work-{name}"), keyed_state=keyed_state)
+        want = batch(lateness.on_time(trips_df(spark, rows))).collect()
+        first = got.columns[0]
+        assert sorted(tuple(r) for r in got.collect() if r[first] < 100) == sorted(tuple(r) for r in want)
