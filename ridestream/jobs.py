@@ -1,7 +1,9 @@
 """Entry points: one function per query, taking a session and the data folder.
 
 Each reads the tables it needs from ``data_dir`` (Parquet, one file or folder
-per table) and returns the result as a lazy DataFrame; nothing is collected.
+per table) and returns the result as a DataFrame.  Queries are lazy; the loads
+and sinks write their tables first, below the shared checkpoint folder, and
+return them read back.
 """
 
 from __future__ import annotations

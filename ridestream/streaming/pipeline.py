@@ -5,8 +5,10 @@ job's work folder:
 
 1. the trip source (Kafka in production, or a folder of trip files) feeds the
    late split, which writes on-time rows and late rows to two tables;
-2. the question reads the on-time table as a file stream and appends its
-   results to a Parquet file sink, whose log makes each batch visible once.
+2. the question reads the on-time table as a file stream.  Windowed questions
+   append to a Parquet file sink, whose log makes each batch visible once;
+   ordered per-key questions run per micro-batch on the rows that became final
+   (:mod:`ridestream.streaming.incremental`) and write one partition per batch.
 
 Questions with two stateful steps that Spark cannot chain in one query stage
 their intermediate results in a table between queries.  Every query is
@@ -44,7 +46,11 @@ def topic_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
                        starting_offsets: str = "earliest") -> DataFrame:
-    """Topic messages read from Kafka, in the ``trip_lines`` layout (needs the Kafka connector)."""
+    """Topic messages read from Kafka, in the ``trip_lines`` layout (needs the Kafka connector).
+
+    ``msg_id`` numbers messages by partition, then offset; the topic's
+    producer keys trips by taxi, so each taxi's trips keep their order.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
     return raw.select(
