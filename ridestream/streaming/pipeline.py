@@ -17,6 +17,7 @@ restartable from its checkpoint; a restart neither loses nor repeats input.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,19 @@ def topic_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
-                       starting_offsets: str = "earliest") -> DataFrame:
+                       partitions: list[int] | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Topic messages read from Kafka, in the ``trip_lines`` layout (needs the Kafka connector).
 
     ``msg_id`` numbers messages by partition, then offset; the topic's
     producer keys trips by taxi, so each taxi's trips keep their order.
+    ``partitions`` reads only those partitions of the topic.
     """
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    if partitions is None:
+        reader = reader.option("subscribe", topic)
+    else:
+        reader = reader.option("assign", json.dumps({topic: list(partitions)}))
+    raw = reader.option("startingOffsets", starting_offsets).load()
     return raw.select(
         ((F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")).alias("msg_id"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
