@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestream.functions import grid as G
+from ridestream.functions.eventtime import HOUR, slice_of
 from ridestream.functions.money import cents, dollars
 from ridestream.plans.idle import IDLE_LIMIT_MS, IDLE_MESSAGE
 from ridestream.plans.routes import with_lenient_values
@@ -108,11 +109,16 @@ def top_routes_hopping(trips: DataFrame, n: int = 10) -> DataFrame:
 def idle_sum_alerts(trips: DataFrame) -> DataFrame:
     """Idle-time alerts per sliding hour over trip pairs within an hour, appended per closed window."""
     rows = trips.where(F.col("dropoff_datetime").isNotNull()).withColumn("t", F.col("dropoff_datetime"))
+    hour = slice_of(F.col("t"), HOUR)
+    # Join on taxi and hour bucket, so that one busy taxi is spread over its hours;
+    # the earlier trip is offered to its own hour and the next.
     a = rows.select(F.col("medallion").alias("a_med"), F.col("t").alias("a_t"), F.col("seq").alias("a_seq"),
-                    F.col("dropoff_datetime").alias("a_drop")).withWatermark("a_t", WATERMARK)
+                    F.col("dropoff_datetime").alias("a_drop"),
+                    F.explode(F.array(hour, hour + 1)).alias("a_hour")).withWatermark("a_t", WATERMARK)
     b = rows.select(F.col("medallion").alias("b_med"), F.col("t").alias("b_t"), F.col("seq").alias("b_seq"),
-                    F.col("pickup_datetime").alias("b_pick")).withWatermark("b_t", WATERMARK)
-    cond = ((F.col("a_med") == F.col("b_med")) & (F.col("b_t") >= F.col("a_t"))
+                    F.col("pickup_datetime").alias("b_pick"), hour.alias("b_hour")).withWatermark("b_t", WATERMARK)
+    cond = ((F.col("a_med") == F.col("b_med")) & (F.col("a_hour") == F.col("b_hour"))
+            & (F.col("b_t") >= F.col("a_t"))
             & (F.col("b_t") < F.col("a_t") + F.expr("INTERVAL 1 HOUR"))
             & ((F.col("b_t") > F.col("a_t")) | (F.col("b_seq") > F.col("a_seq"))))
     pairs = a.join(b, cond).select(
