@@ -6,6 +6,8 @@ read back from storage; see :mod:`ridestream.sources.sinks`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +84,19 @@ def seven_questions(spark: SparkSession, trips: DataFrame, file_lines: DataFrame
     run = sinks.new_run(target)
     every.write.mode("errorifexists").parquet(f"{run}/trips")
     stored = spark.read.parquet(f"{run}/trips")
-    results = []
-    for name, question in QUESTIONS.items():
+
+    def answer(name: str) -> str:
         path = f"{run}/{name}"
-        question(stored).write.mode("errorifexists").parquet(path)
-        results.append(spark.read.parquet(path).select(
-            F.lit(name).alias("question"), F.lit(path).alias("folder"), F.count(F.lit(1)).alias("rows")))
+        QUESTIONS[name](stored).write.mode("errorifexists").parquet(path)
+        return path
+
+    # The seven writes are independent Spark jobs; submitting them together
+    # lets the scheduler fill the cluster instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=len(QUESTIONS)) as pool:
+        paths = dict(zip(QUESTIONS, pool.map(answer, QUESTIONS)))
+    results = [spark.read.parquet(path).select(
+        F.lit(name).alias("question"), F.lit(path).alias("folder"), F.count(F.lit(1)).alias("rows"))
+        for name, path in paths.items()]
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

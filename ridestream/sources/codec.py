@@ -120,7 +120,7 @@ def _number_text(value: Column) -> Column:
     text = value.cast("string")
     exact = F.regexp_replace(
         F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(text.rlike("[eE]"), F.coalesce(exact, text)).otherwise(text)
+    return F.when(F.instr(text, "E") > 0, F.coalesce(exact, text)).otherwise(text)
 
 
 def encode(df: DataFrame) -> Column:
@@ -135,7 +135,8 @@ def encode(df: DataFrame) -> Column:
     for name, dtype in TRIP_FIELDS:
         c = F.col(name)
         if isinstance(dtype, T.TimestampType):
-            text = F.date_format(F.to_utc_timestamp(c, zone), "yyyy-MM-dd HH:mm:ss")
+            utc = c if zone == "UTC" else F.to_utc_timestamp(c, zone)
+            text = F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
         elif isinstance(dtype, T.DoubleType):
             text = _number_text(c)
         else:
