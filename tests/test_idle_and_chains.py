@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from helpers import trip, trips_df
 from ridestream.plans import congestion, idle, profit
 
@@ -94,3 +96,16 @@ def test_without_pickup(spark):
     # compared); trip 3 ends 45 minutes after trip 2; trip 4 has no successor.
     got = sorted(r.seq for r in profit.taxis_without_pickup(df).collect())
     assert got == [2, 3, 4]
+
+
+def test_long_span_levels_agree(spark):
+    from ridestream.operators.chains import LONG_SPAN_LEVELS, next_greater
+
+    rnd = random.Random(9)
+    rows = [trip(seq, medallion="HOT" if seq % 4 else "B", pickup=m - 5, dropoff=m,
+                 duration=rnd.randrange(60, 3000, 60))
+            for seq, m in enumerate(sorted(rnd.randrange(0, 60 * 24 * 70, 7) for _ in range(500)), start=1)]
+    df = trips_df(spark, rows).withColumn("t", F.col("dropoff_datetime"))
+    short = {tuple(r) for r in next_greater(df, "medallion", "trip_time_in_secs").collect()}
+    deep = {tuple(r) for r in next_greater(df, "medallion", "trip_time_in_secs", levels=LONG_SPAN_LEVELS).collect()}
+    assert short == deep and len(short) == 500
