@@ -183,6 +183,10 @@ def late_trips_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_trips_dropped(_trips(spark, data_dir))
 
 
+def late_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.late_trips_by_hour(_trips(spark, data_dir))
+
+
 def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-driver lines written to the shared results folder and read back."""
     folder = f"{checkpoint_root(spark)}/results/best_driver_pairs"

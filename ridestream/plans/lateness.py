@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestream.functions.eventtime import HOUR, micros
+from ridestream.functions.eventtime import HOUR, micros, window_bounds
 from ridestream.operators.sequence import Running, running
 
 ALLOWED_DELAY = HOUR
@@ -39,6 +39,29 @@ def late_trips_dropped(trips: DataFrame, delay_micros: int = ALLOWED_DELAY) -> D
         .alias("behind_secs"))
 
 
+def late_trips_by_hour(trips: DataFrame, delay_micros: int = ALLOWED_DELAY) -> DataFrame:
+    """Per UTC hour of drop-off: trips, late trips and how far behind rows arrived.
+
+    ``behind`` is how far a row's drop-off lies behind the newest drop-off
+    that arrived before it (0 when it is the newest).  The median and the
+    99th percentile (approximate, within 0.1 % of rank) show how long a
+    watermark delay would have to be to keep most rows; the maximum and
+    the count of rows beyond the allowed delay show what it drops today.
+    """
+    rows = with_latest_before(trips.select("seq", "dropoff_datetime"))
+    behind = F.greatest(F.coalesce(F.unix_seconds("latest_before") - F.unix_seconds("dropoff_datetime"),
+                                   F.lit(0)), F.lit(0))
+    start, end = window_bounds(F.col("dropoff_datetime"), HOUR)
+    return (rows.select(start.alias("hour_start"), end.alias("hour_end"), behind.alias("behind"),
+                        F.coalesce(late_flag(delay_micros), F.lit(False)).alias("late"))
+            .groupBy("hour_start", "hour_end")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum(F.col("late").cast("long")).alias("late_trips"),
+                 F.percentile_approx("behind", 0.5, 1000).cast("long").alias("median_behind_secs"),
+                 F.percentile_approx("behind", 0.99, 1000).cast("long").alias("p99_behind_secs"),
+                 F.max("behind").cast("long").alias("max_behind_secs")))
+
+
 def on_time(trips: DataFrame, delay_micros: int = ALLOWED_DELAY) -> DataFrame:
     """The rows a stream keeps: timed and not late."""
     rows = with_latest_before(trips)

@@ -44,3 +44,16 @@ def test_seven_questions_write_one_folder_each(spark, tmp_path):
     assert len(out) == 7 and all(os.path.isdir(r.folder.replace("file:", "")) for r in out)
     stored = spark.read.parquet(os.path.dirname(out[0].folder) + "/trips")
     assert sorted(r.seq for r in stored.collect()) == [1, 2, 3]
+
+
+def test_late_trips_by_hour_against_brute_force(spark):
+    from ridestream.plans import lateness
+
+    # Made-up arrivals: the third and fifth trips arrive far behind the newest drop-off.
+    rows = [trip(1, pickup=0, dropoff=10), trip(2, pickup=60, dropoff=200), trip(3, pickup=0, dropoff=20),
+            trip(4, pickup=200, dropoff=230), trip(5, pickup=100, dropoff=150), trip(6, pickup=0, dropoff=None, duration=60)]
+    got = {r.hour_start.hour: (r.trips, r.late_trips, r.max_behind_secs)
+           for r in lateness.late_trips_by_hour(trips_df(spark, rows)).collect()}
+    # Hour 0: trips 1 and 3 (3 is 180 min behind trip 2, late); hour 2: trip 5
+    # (80 min behind trip 4, late); hour 3: trips 2 and 4, each the newest so far.
+    assert got == {0: (2, 1, 180 * 60), 2: (1, 1, 80 * 60), 3: (2, 0, 0)}
