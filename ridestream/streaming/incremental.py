@@ -263,3 +263,40 @@ class ChainsByKey:
             write_batch_partition(kept.select(*cols, "ng_seq"), self.carry, batch_id)
         finally:
             pool.unpersist()
+
+
+class TopOverall:
+    """The first ``n`` rows ever produced by another step, in a fixed order.
+
+    Each batch merges the rows the inner step wrote for it into the retained
+    ``n`` rows, which is all the state needed: a row outside the top ``n``
+    can never come back.  The output partition of a batch holds the current
+    top ``n``, ranked; the newest partition is the answer so far.
+    """
+
+    def __init__(self, inner, inner_out: str, out: str, carry: str, order: list, n: int,
+                 rank: str = "rank"):
+        self.inner, self.inner_out, self.out, self.carry = inner, inner_out, out, carry
+        self.order, self.n, self.rank = order, n, rank
+
+    def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
+        from pyspark.sql import Window
+
+        spark = final.sparkSession
+        self.inner(final, batch_id, previous, watermark)
+        fresh = partition_at(spark, self.inner_out, batch_id)
+        before = partition_at(spark, self.carry, previous)
+        pool = [d for d in (before, fresh) if d is not None]
+        if not pool:
+            return
+        rows = pool[0] if len(pool) == 1 else pool[0].unionByName(pool[1])
+        top = rows.orderBy(*self.order).limit(self.n)
+        write_batch_partition(top, self.carry, batch_id)
+        ranked = top.withColumn(self.rank, F.row_number().over(Window.orderBy(*self.order)).cast("int"))
+        write_batch_partition(ranked, self.out, batch_id)
+
+
+def newest_partition(spark, folder: str) -> DataFrame | None:
+    """The newest batch partition of ``folder`` (the current answer of a :class:`TopOverall`)."""
+    newest = committed_before(spark, folder, 1 << 62)
+    return partition_at(spark, folder, newest)

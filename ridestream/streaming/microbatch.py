@@ -18,7 +18,7 @@ from ridestream.operators.sequence import Running
 from ridestream.plans.idle import GAP_RANGE_MS, MEAN_LIMIT_MS
 from ridestream.plans.profit import EMPTY_GAP_MS, EMPTY_WINDOW, NO_PICKUP_WINDOW, SHORT_TRIP_SECS
 from ridestream.streaming.incremental import (ChainsByKey, MeanGapAlerts, NextByKey, NoFollowerByKey,
-                                              RunningByKey, TrailingByKey)
+                                              RunningByKey, TopOverall, TrailingByKey)
 
 ROUTE = G.ROUTE
 CELL = ["cell_x", "cell_y"]
@@ -69,7 +69,21 @@ def _durations(batch: DataFrame) -> DataFrame:
         "seq", "t", "medallion", "trip_time_in_secs", "start_cell_x", "start_cell_y")
 
 
+def _top_route_counts(out: str, carry: str) -> TopOverall:
+    counts = TrailingByKey(f"{carry}/counts_out", f"{carry}/counts", ROUTE, 30 * MINUTE, "n_trips",
+                           ["seq", *ROUTE, "n_trips"])
+    return TopOverall(counts, f"{carry}/counts_out", out, f"{carry}/top",
+                      [F.desc("n_trips"), F.asc("seq")], 10)
+
+
+# Questions whose answer is the newest output partition rather than all of them.
+LATEST_ONLY = {"route_counts_top_ten_overall"}
+
 QUESTIONS = {
+    "route_counts_top_ten_overall": (
+        _routes, _top_route_counts,
+        _schema("seq bigint, start_cell_x int, start_cell_y int, ending_cell_x int, ending_cell_y int, "
+                "n_trips bigint, rank int")),
     "congested_areas": (
         _durations,
         lambda out, carry: ChainsByKey(out, carry, "medallion", "trip_time_in_secs",

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ridestream.schema import TAXI_TRIPS_SCHEMA, TRIP_LINES_SCHEMA
 from ridestream.streaming import microbatch as M
 from ridestream.streaming import questions as Q
-from ridestream.streaming.incremental import FinalRows
+from ridestream.streaming.incremental import FinalRows, newest_partition
 from ridestream.streaming.late import LateSplit
 
 ON_TIME_SCHEMA = T.StructType(list(TAXI_TRIPS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -153,6 +153,10 @@ def run_question(spark: SparkSession, name: str, source: DataFrame, work: str,
         state = f"{work}/state/{name}"
         run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
                    batch_function=FinalRows(state, prepare, make(sink, f"{state}/carry")))
+        if name in M.LATEST_ONLY:
+            latest = newest_partition(spark, sink)
+            top = spark.createDataFrame([], schema) if latest is None else latest
+            return top.select("rank", *[c for c in schema.fieldNames() if c != "rank"])
     elif name == "area_profitability":
         schema = _area_profitability(spark, on_time, work, sink)
     elif name == "tip_forecast":
