@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: Column) -> Column:
-    """Dollars as a double to whole cents as a long (null stays null)."""
-    return F.round(amount * 100.0).cast("long")
+    """Dollars as a double to whole cents as a long.
+
+    Null stays null, and so does an amount too large for a long (a corrupt
+    value), rather than failing the job.
+    """
+    return F.round(amount * 100.0).try_cast("long")
 
 
 def dollars(total_cents: Column) -> Column:

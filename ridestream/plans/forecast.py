@@ -25,18 +25,24 @@ def tip_model() -> Model:
     return Model(
         y=cents(F.col("tip_amount")),
         xs=(F.col("trip_time_in_secs").cast("long"),
-            F.round(F.col("trip_distance") * 100.0).cast("long"),
+            F.round(F.col("trip_distance") * 100.0).try_cast("long"),
             cents(F.col("fare_amount"))),
         scales=(100.0, 1.0, 100.0, 100.0),
     )
 
 
 def eligible(trips: DataFrame) -> DataFrame:
-    """Timed trips with all four model inputs."""
+    """Timed trips with all four model inputs.
+
+    Inputs must also fit the model's exact units (whole cents and hundredths
+    of a mile as longs); a corrupt amount beyond that range cannot be summed
+    exactly and leaves the fit.
+    """
     rows = timed(trips)
     for c in INPUTS:
         rows = rows.where(F.col(c).isNotNull())
-    return rows
+    model = tip_model()
+    return rows.where(model.y.isNotNull() & model.xs[1].isNotNull() & model.xs[2].isNotNull())
 
 
 def tip_regression_rolling(trips: DataFrame, every: int = EVERY, max_rows: int = MAX_ROWS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.regression import EXACT, _terms, solve
 from ridestream.operators.sequence import Running, running
-from ridestream.plans.forecast import INPUTS, tip_model
+from ridestream.plans.forecast import INPUTS, eligible, tip_model
 from ridestream.streaming.late import BATCH, write_batch_partition
 
 
@@ -52,9 +52,7 @@ class RollingForecast:
         model = tip_model()
         terms = _terms(model)
         cols = ["seq", "t", "medallion", *INPUTS]
-        rows = batch.where(F.col("dropoff_datetime").isNotNull()).withColumn("t", F.col("dropoff_datetime"))
-        for c in INPUTS:
-            rows = rows.where(F.col(c).isNotNull())
+        rows = eligible(batch)
         prev = _latest_before(spark, f"{self.carry}/rows", batch_id)
         info = _latest_before(spark, f"{self.carry}/info", batch_id)
         count0, newest0 = (0, None) if info is None else tuple(info.first())
