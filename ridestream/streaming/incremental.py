@@ -240,6 +240,7 @@ class ChainsByKey:
         before = partition_at(spark, self.carry, previous)
         pool = new if before is None else before.select(*cols, "ng_seq", F.lit(False).alias("_new")).unionByName(new)
         pool = pool.cache()
+        pointers = None
         try:
             found = next_greater(pool.where(F.col("ng_seq").isNull()), self.key, self.value)
             pointers = (pool.select("seq", "ng_seq")
@@ -262,6 +263,8 @@ class ChainsByKey:
                     .join(needed, "seq", "left_semi"))
             write_batch_partition(kept.select(*cols, "ng_seq"), self.carry, batch_id)
         finally:
+            if pointers is not None:
+                pointers.unpersist()
             pool.unpersist()
 
 
