@@ -303,3 +303,22 @@ def newest_partition(spark, folder: str) -> DataFrame | None:
     """The newest batch partition of ``folder`` (the current answer of a :class:`TopOverall`)."""
     newest = committed_before(spark, folder, 1 << 62)
     return partition_at(spark, folder, newest)
+
+
+class TopOfStream:
+    """``foreachBatch`` function keeping the first ``n`` rows ever seen in a fixed order.
+
+    Each micro-batch is merged into the retained ``n`` rows; the newest output
+    partition holds the answer so far.
+    """
+
+    def __init__(self, out: str, carry: str, order: list, n: int):
+        self.out, self.carry, self.order, self.n = out, carry, order, n
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = partition_at(spark, self.carry, committed_before(spark, self.carry, batch_id))
+        rows = batch.drop(BATCH) if before is None else before.unionByName(batch.drop(BATCH))
+        top = rows.orderBy(*self.order).limit(self.n)
+        write_batch_partition(top, self.carry, batch_id)
+        write_batch_partition(top, self.out, batch_id)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ridestream.schema import TAXI_TRIPS_SCHEMA, TRIP_LINES_SCHEMA
 from ridestream.streaming import microbatch as M
 from ridestream.streaming import questions as Q
-from ridestream.streaming.incremental import FinalRows, newest_partition
+from ridestream.streaming.incremental import FinalRows, TopOfStream, newest_partition
 from ridestream.streaming.late import LateSplit
 
 ON_TIME_SCHEMA = T.StructType(list(TAXI_TRIPS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -96,6 +96,7 @@ def on_time_stream(spark: SparkSession, on_time: str) -> DataFrame:
 SINGLE_STAGE = {
     "daily_tips": Q.daily_tips,
     "top_driver_per_window": Q.top_driver_per_window,
+    "top_driver_per_day": Q.top_driver_per_day,
     "route_max_tip_per_batch": Q.route_max_tip_per_batch,
     "top_routes_tumbling": Q.top_routes_tumbling,
     "top_routes_hopping": Q.top_routes_hopping,
@@ -159,6 +160,15 @@ def run_question(spark: SparkSession, name: str, source: DataFrame, work: str,
             return top.select("rank", *[c for c in schema.fieldNames() if c != "rank"])
     elif name == "area_profitability":
         schema = _area_profitability(spark, on_time, work, sink)
+    elif name == "best_driver_day_overall":
+        daily = Q.daily_tips(on_time_stream(spark, on_time))
+        run_to_end(daily, f"{work}/_checkpoints/daily_tips", sink=f"{work}/stages/daily_tips")
+        days = spark.readStream.schema(daily.schema).parquet(f"{work}/stages/daily_tips")
+        order = [F.desc("tips"), F.asc("medallion"), F.asc("window_start")]
+        run_to_end(days, f"{work}/_checkpoints/{name}",
+                   batch_function=TopOfStream(sink, f"{work}/state/{name}", order, 1))
+        best = newest_partition(spark, sink)
+        return spark.createDataFrame([], daily.schema) if best is None else best.select(*daily.columns)
     elif name == "tip_forecast":
         run_to_end(on_time_stream(spark, on_time), f"{work}/_checkpoints/{name}",
                    batch_function=RollingForecast(sink, f"{work}/forecast_state"))

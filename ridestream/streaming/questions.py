@@ -69,6 +69,11 @@ def top_driver_per_window(trips: DataFrame, size: str = "30 minutes") -> DataFra
                        dollars(-F.col("b.neg")).alias("tips"))
 
 
+def top_driver_per_day(trips: DataFrame) -> DataFrame:
+    """The best-tipped taxi of each UTC day, appended once the day closes."""
+    return top_driver_per_window(trips, "1 day")
+
+
 def route_max_tip_per_batch(trips: DataFrame) -> DataFrame:
     """Largest lenient tip per route and 5-minute window."""
     rows = with_lenient_values(timed(trips))
