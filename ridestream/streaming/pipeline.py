@@ -117,6 +117,11 @@ KEYED_STATE = {
 MICRO_BATCH = M.QUESTIONS
 PROFIT_STAGES = M.PROFIT_STAGES
 
+def question_names() -> list[str]:
+    """Names accepted by :func:`run_question`."""
+    return sorted({*SINGLE_STAGE, *MICRO_BATCH, "area_profitability", "tip_forecast", "best_driver_day_overall"})
+
+
 FORECAST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("medallion", T.StringType()),
                                 T.StructField("forecast", T.DoubleType())])
 
