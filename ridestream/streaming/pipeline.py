@@ -97,6 +97,7 @@ SINGLE_STAGE = {
     "daily_tips": Q.daily_tips,
     "top_driver_per_window": Q.top_driver_per_window,
     "top_driver_per_day": Q.top_driver_per_day,
+    "route_keys": Q.route_keys,
     "route_max_tip_per_batch": Q.route_max_tip_per_batch,
     "top_routes_tumbling": Q.top_routes_tumbling,
     "top_routes_hopping": Q.top_routes_hopping,

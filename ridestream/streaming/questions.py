@@ -69,6 +69,12 @@ def top_driver_per_window(trips: DataFrame, size: str = "30 minutes") -> DataFra
                        dollars(-F.col("b.neg")).alias("tips"))
 
 
+def route_keys(trips: DataFrame) -> DataFrame:
+    """Both textual labels of every in-grid trip's route, as rows arrive (no state)."""
+    return _in_grid(trips).select("seq", G.route_key_underscore().alias("key_underscore"),
+                                  G.route_key_concat().alias("key_concat"))
+
+
 def top_driver_per_day(trips: DataFrame) -> DataFrame:
     """The best-tipped taxi of each UTC day, appended once the day closes."""
     return top_driver_per_window(trips, "1 day")
