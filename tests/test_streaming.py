@@ -124,3 +124,27 @@ def test_chains_and_no_pickup_streams_equal_batch(spark, tmp_path, keyed_state):
         want = batch(lateness.on_time(trips_df(spark, rows))).collect()
         first = got.columns[0]
         assert sorted(tuple(r) for r in got.collect() if r[first] < 100) == sorted(tuple(r) for r in want)
+
+
+def test_all_time_tops_on_the_stream(spark, tmp_path):
+    from ridestream.plans import tips
+
+    # Made-up: two taxis over two days, tips arriving in three drops.
+    rows = [trip(1, medallion="A", pickup=0, dropoff=10, tip=5.0),
+            trip(2, medallion="B", pickup=20, dropoff=30, tip=7.5),
+            trip(3, medallion="A", pickup=40, dropoff=50, tip=3.0),
+            trip(4, medallion="B", pickup=1500, dropoff=1510, tip=2.0),
+            trip(5, medallion="A", pickup=1520, dropoff=1530, tip=9.0)]
+    source = str(tmp_path / "source")
+    drop_files(spark, source, [as_tuples(rows[:2]), as_tuples(rows[2:]), as_tuples(CLOSING)])
+    best = pipeline.run_question(spark, "best_driver_day_overall", pipeline.trip_file_stream(spark, source),
+                                 str(tmp_path / "best")).collect()
+    want = tips.best_driver_day_overall(trips_df(spark, rows)).collect()
+    assert [(r.medallion, r.tips) for r in best] == [(r.medallion, r.tips) for r in want] == [("A", 9.0)]
+    top = pipeline.run_question(spark, "route_counts_top_ten_overall", pipeline.trip_file_stream(spark, source),
+                                str(tmp_path / "top")).collect()
+    want_top = routes.route_counts_top_ten_overall(trips_df(spark, rows)).collect()
+    # Trips 2, 3 and 5 each have two trips of their route in the trailing 30 minutes.
+    real = [r for r in top if r.seq < 100]
+    assert [(r.rank, r.seq, r.n_trips) for r in real] == [(r.rank, r.seq, r.n_trips) for r in want_top]
+    assert [(r.seq, r.n_trips) for r in top[:3]] == [(2, 2), (3, 2), (5, 2)]
