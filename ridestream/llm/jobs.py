@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.llm import byte_bpe, exact_copies, language_mix, near_copies, packing, quality, surrogates, toxicity
+from ridestream.llm import byte_bpe, exact_copies, language_mix, near_copies, packing, passages, quality, surrogates, toxicity
 from ridestream.llm.text import read_documents
 from ridestream.sources.tables import read_table
 
@@ -50,3 +50,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passages.passage_report(read_documents(spark, data_dir))
