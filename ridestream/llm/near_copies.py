@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridestream.llm.components import components
 from ridestream.llm.text import staged, whole_text
-from ridestream.llm.words import hashed_words, scrambled, windows
+from ridestream.llm.words import scrambled, windows, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 75
@@ -66,10 +66,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
     """The distinct 5-word shingles of each text; fewer words count as one shingle."""
     folded = [text.encode("utf-8", "replace").lower() for text in texts]
-    hashes, counts = hashed_words(folded)
-    ends = np.cumsum(counts)
-    for start, end in zip(ends - counts, ends, strict=True):
-        words = hashes[start:end]
+    for words in word_hashes(folded):
         yield np.unique(windows(words, min(SHINGLE, len(words)))) if len(words) else words
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridestream.llm.paths import covered, cut_into_paths
 from ridestream.llm.text import staged, whole_text
-from ridestream.llm.words import hashed_words, windows
+from ridestream.llm.words import windows, word_hashes
 
 WINDOW = 50
 GRAM = 8
@@ -35,9 +35,7 @@ def compact_paths(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, counts = hashed_words(_encoded(batch["text"]))
-            ends = np.cumsum(counts)
-            found = [cut_into_paths(hashes[end - n:end], WINDOW, GRAM) for n, end in zip(counts, ends, strict=True)]
+            found = [cut_into_paths(words, WINDOW, GRAM) for words in word_hashes(_encoded(batch["text"]))]
             anchor, path, first, count = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([],) * 4
             yield pd.DataFrame({"anchor": anchor, "path": path, "first": first, "count": count,
                                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x[0]) for x in found])})
@@ -63,11 +61,9 @@ def open_edges(docs: DataFrame, branching: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, counts = hashed_words(_encoded(batch["text"]))
-            ends = np.cumsum(counts)
             parts = []
-            for doc_id, paths, n, end in zip(batch["id"], batch["paths"], counts, ends, strict=True):
-                edges = windows(hashes[end - n:end], WINDOW).view(np.int64)
+            for doc_id, paths, words in zip(batch["id"], batch["paths"], word_hashes(_encoded(batch["text"])), strict=True):
+                edges = windows(words, WINDOW).view(np.int64)
                 count = np.array([p["count"] for p in paths])
                 first = np.array([p["first"] for p in paths])
                 at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())

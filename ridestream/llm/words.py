@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
+# Bytes hashed at a time; the arrays in between take some forty times as much.
+BLOCK = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, *range(9, 14)]] = True
@@ -44,6 +50,36 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.concatenate([[0], np.searchsorted(starts, ends)]))
 
 
+def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The word hashes of each text, one array per text, in bounded memory."""
+    waiting, size = [], 0
+    for text in texts:
+        if size + len(text) > BLOCK and waiting:
+            yield from _per_text(waiting)
+            waiting, size = [], 0
+        if len(text) > BLOCK:
+            yield np.concatenate([hashed_words([part])[0] for part in _parts(text)])
+        else:
+            waiting.append(text)
+            size += len(text)
+    yield from _per_text(waiting)
+
+
+def _per_text(texts: list[bytes]) -> Iterator[np.ndarray]:
+    hashes, counts = hashed_words(texts)
+    return iter(np.split(hashes, np.cumsum(counts)[:-1]) if texts else [])
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A long text in parts of about a block, cut between words."""
+    start = 0
+    while start < len(text):
+        space = re.compile(rb"[\x20\x09-\x0D]").search(text, start + BLOCK)
+        stop = space.end() if space else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` neighbouring values."""
     n = len(hashes) - size + 1
