@@ -6,9 +6,9 @@ time, gives every further coordinate.  Texts that agree in all coordinates of a
 are candidates; their links are confirmed by the exact similarity of their sets.
 
 Equal texts are one class from the start and take part once.  Within a bucket, all
-classes are first compared with the smallest one.  Only classes that are still apart
-then are compared with each other, so a bucket full of near copies costs one
-comparison per class.
+classes are first compared with one of them, its center.  Only classes that are still
+apart after all buckets are joined up are then compared with each other, so a large
+group of near copies costs a few comparisons per class, not one per pair.
 """
 
 from __future__ import annotations
@@ -122,24 +122,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = staged(filled.groupBy("digest").agg(F.min("doc_id").alias("id")), "text-classes")
     members = (filled.join(classes.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id"])
                .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = staged(members.join(shared.select("band", "first"), "band"), "minhash-buckets")
+    # Each bucket has a center of its own, so that members of a large group meet many.
+    shared = (members.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("center"), F.count("*").alias("n"))
+              .where("n > 1"))
+    buckets = staged(members.join(shared.select("band", "center"), "band"), "minhash-buckets")
 
     candidates = buckets.select("id").distinct()
     sets = staged(full_sets(docs.join(candidates, docs.doc_id == candidates.id, "left_semi").dropDuplicates(["doc_id"])),
                   "shingle-sets")
-    firsts = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = staged(confirmed(firsts, sets), "near-links")
+    around = (buckets.where("id != center")
+              .select(F.least("center", "id").alias("a"), F.greatest("center", "id").alias("b")).distinct())
+    links = staged(confirmed(around, sets), "near-links")
     joined = components(links)
 
     # Classes of one bucket that are still apart are compared with each other.
     placed = buckets.join(joined, "id", "left").select(
-        "band", "id", "first", F.coalesce("component", "id").alias("component"))
+        "band", "id", "center", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_rows = staged(placed.join(apart.select("band"), "band"), "open-buckets")
     a, b = open_rows.alias("a"), open_rows.alias("b")
     rest = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.first")))
+                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.center")) & (F.col("b.id") != F.col("b.center")))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     more = staged(confirmed(rest, sets), "near-links")
     if not more.isEmpty():
