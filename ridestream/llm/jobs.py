@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.llm import byte_bpe, exact_copies, language_mix, near_copies, packing, passages, quality, surrogates, toxicity
+from ridestream.llm import byte_bpe, exact_copies, language_mix, near_copies, packing, passages, quality, repeats, surrogates, toxicity
 from ridestream.llm.text import read_documents
 from ridestream.sources.tables import read_table
 
@@ -54,3 +54,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.passage_report(read_documents(spark, data_dir))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeats.repeat_report(read_documents(spark, data_dir))

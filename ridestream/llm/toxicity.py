@@ -30,6 +30,8 @@ EXAMPLES = 20_000
 # Terms kept, and the toxic examples that a term must occur in.
 TERMS = 1000
 MIN_TOXIC = 4
+# Log-likelihood that a term must gain by depending on the label; chance rarely reaches it.
+MIN_GAIN = 8.0
 NEIGHBOURS = 25
 BLOCK = 64
 # Word beginnings of these lengths are terms besides the whole word.
@@ -180,7 +182,7 @@ def choose_terms(examples: DataFrame, terms: int = TERMS) -> dict[str, tuple[int
             .where((F.col("a") >= MIN_TOXIC) & (F.col("a") * clean > F.col("b") * toxic))
             .withColumn("gain", part("a", (F.col("a") + F.col("b")) * toxic / total)
                         + part("b", (F.col("a") + F.col("b")) * clean / total))
-            .orderBy(F.desc("gain"), "term").limit(8 * terms).collect())
+            .where(F.col("gain") >= MIN_GAIN).orderBy(F.desc("gain"), "term").limit(8 * terms).collect())
     # Of beginnings found in just the same documents, one is enough.
     chosen: dict[str, tuple[int, float]] = {}
     seen: set[tuple] = set()
