@@ -90,11 +90,13 @@ def solve(moments: DataFrame, n: Column, confidence_test: bool, scales) -> DataF
         f"{m('x2', 'x2')} AS d", f"{m('x2', 'x3')} AS e", f"{m('x3', 'x3')} AS f",
         f"{m('x1', 'y')} AS p1", f"{m('x2', 'y')} AS p2", f"{m('x3', 'y')} AS p3", f"{m('y', 'y')} AS pyy")
     adj = cross.selectExpr(
-        *cols, "_n", "_m1", "_m2", "_m3", "_my", "p1", "p2", "p3", "pyy",
+        *cols, "_n", "_m1", "_m2", "_m3", "_my", "p1", "p2", "p3", "pyy", "a", "d", "f",
         "d * f - e * e AS i11", "c * e - b * f AS i12", "b * e - c * d AS i13",
         "a * f - c * c AS i22", "b * c - a * e AS i23", "a * d - b * b AS i33",
         "a * (d * f - e * e) + b * (c * e - b * f) + c * (b * e - c * d) AS det")
-    ok = "(det != 0 AND _n > 4)"
+    # The determinant relative to that of unrelated inputs; rounding leaves about 1e-15
+    # of it when one input is a linear function of the others.
+    ok = "(abs(det) > 1e-11 * a * d * f AND _n > 4)"
     slopes = adj.selectExpr(
         "*",
         f"CASE WHEN {ok} THEN (i11 * p1 + i12 * p2 + i13 * p3) / det END AS _b1",

@@ -21,21 +21,21 @@ BETAS = ["beta0", "beta1", "beta2", "beta3", "stderr"]
 INPUTS = ["tip_amount", "trip_time_in_secs", "trip_distance", "fare_amount"]
 
 def tip_model() -> Model:
-    """Tip in cents on seconds, hundredths of a mile and fare in cents."""
+    """Tip in cents on seconds, ten-thousandths of a mile and fare in cents."""
     return Model(
         y=cents(F.col("tip_amount")),
         xs=(F.col("trip_time_in_secs").cast("long"),
-            F.round(F.col("trip_distance") * 100.0).try_cast("long"),
+            F.round(F.col("trip_distance") * 10_000.0).try_cast("long"),
             cents(F.col("fare_amount"))),
-        scales=(100.0, 1.0, 100.0, 100.0),
+        scales=(100.0, 1.0, 10_000.0, 100.0),
     )
 
 
 def eligible(trips: DataFrame) -> DataFrame:
     """Timed trips with all four model inputs.
 
-    Inputs must also fit the model's exact units (whole cents and hundredths
-    of a mile as longs); a corrupt amount beyond that range cannot be summed
+    Inputs must also fit the model's exact units (whole cents and
+    ten-thousandths of a mile as longs); a corrupt amount beyond that range cannot be summed
     exactly and leaves the fit.
     """
     rows = timed(trips)

@@ -27,9 +27,9 @@ OK, SKIP, REJECT = "ok", "skip", "reject"
 FIELD_COUNT, BAD_VALUE = "field_count", "bad_value"
 
 # Accepted text of the timestamp, integer and decimal fields.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_TEXT = r"^-?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+INTEGER_TEXT = r"^-?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _parse(text: Column, dtype: T.DataType) -> tuple[Column, Column]:

@@ -17,14 +17,13 @@ from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.regression import EXACT, _terms, solve
 from ridestream.operators.sequence import Running, running
 from ridestream.plans.forecast import INPUTS, eligible, tip_model
-from ridestream.streaming.late import BATCH, write_batch_partition
+from ridestream.streaming.late import BATCH, batches_before, write_batch_partition
 
 
 def _latest_before(spark, folder: str, batch_id: int) -> DataFrame | None:
     """The carry written by the newest batch before ``batch_id``, or None."""
-    try:
-        past = spark.read.parquet(folder).where(F.col(BATCH) < batch_id)
-    except Exception:  # nothing committed yet
+    past = batches_before(spark, folder, batch_id)
+    if past is None:
         return None
     newest = past.agg(F.max(BATCH)).collect()[0][0]
     if newest is None:

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.sequence import Running, next_in_sequence, running, trailing_count
-from ridestream.streaming.late import BATCH, write_batch_partition
+from ridestream.streaming.late import BATCH, batches_before, write_batch_partition
 
 
 def committed_before(spark, folder: str, batch_id: int) -> int | None:
     """The newest batch id below ``batch_id`` with a partition in ``folder``."""
-    try:
-        past = spark.read.parquet(folder).where(F.col(BATCH) < batch_id)
-    except Exception:  # nothing committed yet
+    past = batches_before(spark, folder, batch_id)
+    if past is None:
         return None
     return past.agg(F.max(BATCH)).collect()[0][0]
 
@@ -206,12 +205,13 @@ class NoFollowerByKey:
         rows = rows.cache()
         try:
             t_micros = micros(F.col("t"))
-            due = rows.where(t_micros + self.width <= watermark)
+            # A trip at the watermark itself can still arrive, and would be in time.
+            due = rows.where(t_micros + self.width < watermark)
             later = rows.select(*self.keys, F.col("t").alias("b_t"), F.col("seq").alias("b_seq"),
                                 *[F.col(b).alias(a) for a, b in self.match])
             lonely = followed_within(due, later, [*self.keys, *[a for a, _ in self.match]], self.width)
             write_batch_partition(lonely.select(*self.select), self.out, batch_id)
-            write_batch_partition(rows.where(t_micros + self.width > watermark), self.carry, batch_id)
+            write_batch_partition(rows.where(t_micros + self.width >= watermark), self.carry, batch_id)
         finally:
             rows.unpersist()
 

@@ -27,6 +27,19 @@ from ridestream.operators.sequence import Running, running
 BATCH = "batch_id"
 
 
+def batches_before(spark, folder: str, batch_id: int) -> DataFrame | None:
+    """The rows that earlier batches committed to ``folder``; None when there is no batch yet.
+
+    Any failure to read what exists is raised: taking it for an empty start would
+    silently reset the state.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH}=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        return None
+    return spark.read.parquet(folder).where(F.col(BATCH) < batch_id)
+
+
 def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows as partition ``batch_id`` of ``folder``, replacing a retried attempt."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -46,9 +59,8 @@ class LateSplit:
         self.delay = delay_micros
 
     def _carried_before(self, spark, batch_id: int):
-        try:
-            past = spark.read.parquet(self.carried).where(F.col(BATCH) < batch_id)
-        except Exception:  # no batch has committed yet
+        past = batches_before(spark, self.carried, batch_id)
+        if past is None:
             return None
         last = past.orderBy(F.desc(BATCH)).limit(1).select("latest").collect()
         return last[0][0] if last else None

@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +45,22 @@ def topic_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
+def arrival_number(time: Column, partition: Column, offset: Column) -> Column:
+    """One number per message, ordered by arrival over all partitions of a topic.
+
+    Milliseconds since 2010, then 11 bits of the partition and 12 of the offset; it
+    fits a long until 2044.
+    """
+    since = F.unix_millis(time) - F.lit(1_262_304_000_000)
+    return since * F.lit(1 << 23) + F.pmod(partition, F.lit(1 << 11)) * F.lit(1 << 12) + F.pmod(offset, F.lit(1 << 12))
+
+
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
                        partitions: list[int] | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Topic messages read from Kafka, in the ``trip_lines`` layout (needs the Kafka connector).
 
-    ``msg_id`` numbers messages by partition, then offset; the topic's
-    producer keys trips by taxi, so each taxi's trips keep their order.
+    ``msg_id`` rises with the broker's time, then with partition and offset, so the
+    messages of all partitions interleave as they arrived.
     ``partitions`` reads only those partitions of the topic.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -60,7 +70,7 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         reader = reader.option("assign", json.dumps({topic: list(partitions)}))
     raw = reader.option("startingOffsets", starting_offsets).load()
     return raw.select(
-        ((F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")).alias("msg_id"),
+        arrival_number(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("msg_id"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"))

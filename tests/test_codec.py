@@ -79,3 +79,9 @@ def test_fail_option_stops_on_bad_line(spark):
     assert ok == 1
     with pytest.raises(Exception, match="undecodable trip line"):
         ingest.trips_decode(lines(spark, [GOOD, replace(4, "1.5")]), fail=True).count()
+
+
+def test_only_one_trailing_return_is_dropped(spark):
+    messages = lines(spark, [GOOD + "\r", GOOD + "\r\r", GOOD + "\n", replace(4, "60\n")])
+    assert [r.seq for r in ingest.trips_decode(messages).collect()] == [1]
+    assert sorted(r.msg_id for r in ingest.trips_rejects(messages).collect()) == [2, 3, 4]

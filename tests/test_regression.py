@@ -95,3 +95,23 @@ def test_full_fit_agrees_with_spark_ml(spark):
                              regParam=0.0, standardization=False).fit(rows)
     np.testing.assert_allclose([ours.beta0, ours.beta1, ours.beta2, ours.beta3],
                                [model.intercept, *model.coefficients], rtol=1e-6, atol=1e-9)
+
+
+def test_dependent_inputs_give_nulls(spark):
+    rows = synthetic(spark, n=40)
+    for r in rows:
+        r["fare_amount"] = round(2.5 + 3 * r["trip_distance"] + 0.01 * r["trip_time_in_secs"], 2)
+    trips = trips_df(spark, rows)
+    fits = forecast.tip_regression_rolling(trips, every=1, confidence=False).collect()
+    fits += forecast.tip_regression_full(trips).collect()
+    assert all(f.beta0 is None for f in fits)
+
+
+def test_fine_distances_count_in_full(spark):
+    rnd = random.Random(8)
+    rows = [trip(i + 1, pickup=i, dropoff=i + 1, duration=rnd.randrange(60, 3600), fare=rnd.randrange(300, 6000) / 100,
+                 distance=rnd.randrange(1, 60) / 1000, tip=rnd.randrange(0, 1000) / 100) for i in range(30)]
+    fit = forecast.tip_regression_rolling(trips_df(spark, rows), confidence=False).orderBy("seq").collect()[-1]
+    X = np.array([[1, r["trip_time_in_secs"], r["trip_distance"], r["fare_amount"]] for r in rows])
+    b, *_ = np.linalg.lstsq(X, np.array([r["tip_amount"] for r in rows]), rcond=None)
+    np.testing.assert_allclose([fit.beta0, fit.beta1, fit.beta2, fit.beta3], b, rtol=1e-7)
