@@ -107,11 +107,9 @@ def learn(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
                 held = totals.setdefault(language, np.zeros(CLASSES, np.int64))
-                for text in texts:
-                    held += np.bincount(trigrams(text), minlength=CLASSES) if len(text) > 20_000 else 0
-                short = [trigrams(text) for text in texts if len(text) <= 20_000]
-                if short:
-                    held += np.bincount(np.concatenate(short), minlength=CLASSES)
+                # A few texts at a time keep the arrays in between small.
+                for start in range(0, len(texts), 200):
+                    held += np.bincount(trigrams(" ".join(texts[start:start + 200])), minlength=CLASSES)
         for language, held in totals.items():
             classes = np.flatnonzero(held)
             yield pd.DataFrame({"lang": language, "class": classes, "n": held[classes]})
