@@ -6,9 +6,12 @@ time, gives every further coordinate.  Texts that agree in all coordinates of a
 are candidates; their links are confirmed by the exact similarity of their sets.
 
 Equal texts are one class from the start and take part once.  Within a bucket, all
-classes are first compared with one of them, its center.  Only classes that are still
-apart after all buckets are joined up are then compared with each other, so a large
-group of near copies costs a few comparisons per class, not one per pair.
+classes are first compared with one of them, its center.  Classes that are still apart
+after all buckets are joined up may yet be linked through others.  Their shingles are
+put in order from rare to common; two sets that are similar enough share one among the
+first quarter, and its places tell how much more they can share.  Only pairs that can
+reach the similarity are compared, so a large group of near copies costs a few
+comparisons per class, not one per pair.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ SIMILARITY = 75
 # Bands and coordinates in each.  A pair at 75 % similarity is missed by all bands with
 # a probability of 2e-5, one at 80 % with 1e-7.
 BANDS, ROWS = 40, 5
+# Counters that shingles share to tell rare from common ones; this bounds what is broadcast.
+COUNTERS = 1 << 20
 
 _C1, _C2 = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 
@@ -110,6 +115,50 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILARITY * union).select("a", "b")
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles by which a similar set can be found: ``id``, ``component``, ``size``, ``shingle``, ``at``.
+
+    ``at`` is the place among the shingles of the set, rare ones first.  Any order that is
+    the same for all sets gives all pairs; a good one gives few others.
+    """
+    slots = sets.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("slot")).count()
+    counts = np.zeros(COUNTERS, np.int64)
+    for slot, n in slots.toLocalIterator():
+        counts[slot] = n
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for shingles in batch["shingles"]:
+                order = np.lexsort((shingles, shared.value[shingles % COUNTERS]))
+                found.append(shingles[order[:len(order) - -(-SIMILARITY * len(order) // 100) + 1]])
+            taken = [len(f) for f in found]
+            yield pd.DataFrame({
+                "id": np.repeat(batch["id"].to_numpy(), taken), "component": np.repeat(batch["component"].to_numpy(), taken),
+                "size": np.repeat(batch["shingles"].str.len().to_numpy(), taken),
+                "shingle": np.concatenate(found), "at": np.concatenate([np.arange(n) for n in taken])})
+
+    return (sets.select("id", "component", "shingles")
+            .mapInPandas(pick, "id long, component long, size long, shingle long, at long"))
+
+
+def promising_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components whose sets may be similar enough; none that are is missing."""
+    rare = staged(rare_shingles(sets), "rare-shingles")
+    # At least one side of a pair lies outside the largest component that holds the shingle.
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = (held.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                           F.count("*").alias("components")).where("components > 1").drop("components"))
+    rows = staged(rare.join(largest, "shingle"), "rare-shingles")
+    a, b = rows.where("component != largest").alias("a"), rows.alias("b")
+    reach = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                   & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id")))
+                   & ((100 + SIMILARITY) * reach >= SIMILARITY * (F.col("a.size") + F.col("b.size"))))
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -135,16 +184,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = staged(confirmed(around, sets), "near-links")
     joined = components(links)
 
-    # Classes of one bucket that are still apart are compared with each other.
-    placed = buckets.join(joined, "id", "left").select(
-        "band", "id", "center", F.coalesce("component", "id").alias("component"))
+    # Classes of buckets that are still apart may be linked with others than their centers.
+    placed = buckets.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_rows = staged(placed.join(apart.select("band"), "band"), "open-buckets")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    rest = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") != F.col("a.center")) & (F.col("b.id") != F.col("b.center")))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    more = staged(confirmed(rest, sets), "near-links")
+    still_open = placed.join(apart, "band", "left_semi").select("id", "component").distinct()
+    more = staged(confirmed(promising_pairs(staged(sets.join(still_open, "id"), "open-classes")), sets), "near-links")
     if not more.isEmpty():
         joined = components(links.union(more))
 

@@ -238,3 +238,35 @@ def test_index_search_is_exact():
     for query in vectors[:40]:
         scores = sorted((-round(sum(w * v.get(t, 0) for t, w in query.items()), 12), i) for i, v in enumerate(vectors))
         assert [i for _, i in index.search(query, sizes, 9)] == [i for _, i in scores[:9]]
+
+
+def test_near_duplicates_of_a_large_group(spark):
+    """Copies of one made-up text, edited to different degrees, so that many are linked only through others."""
+    draw, base = random.Random(7), sentence(8, 60).split()
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(60), i % 5):
+            words[at] = f"edit{draw.randrange(30)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    got = by_id(near_copies.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert 1 < len(set(component)) < len(texts)
+    assert [got[i]["component_id"] for i in range(len(texts))] == component
+
+
+def test_promising_pairs_hold_all_similar_ones(spark):
+    draw = random.Random(9)
+    sets = [sorted(draw.sample(range(-12, 12), draw.randint(1, 24))) for _ in range(120)]
+    frame = spark.createDataFrame([(i, i % 40, s) for i, s in enumerate(sets)], "id long, component long, shingles array<long>")
+    found = {tuple(row) for row in near_copies.promising_pairs(frame).collect()}
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if a % 40 != b % 40
+               and 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})}
+    assert similar and similar <= found
+    assert all(a < b and a % 40 != b % 40 for a, b in found)
