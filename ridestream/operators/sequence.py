@@ -84,7 +84,7 @@ def running(df: DataFrame, keys: list[str], aggs: list[Running], *,
 
 
 def trailing_count(df: DataFrame, keys: list[str], width_micros: int, out: str = "n",
-                   t: str = "t", seq: str = "seq") -> DataFrame:
+                   t: str = "t", seq: str = "seq", age_ms: str | None = None) -> DataFrame:
     """Count, for every row, the key's rows with t in ``(t0 - width, t0]`` ordered at or before it.
 
     Each row is counted in its own slice of ``width`` and once more, as a
@@ -92,21 +92,32 @@ def trailing_count(df: DataFrame, keys: list[str], width_micros: int, out: str =
     the count is then the row's rank among the slice's own rows plus the
     carried rows that have not expired yet.  The input is read twice and
     shuffled once on ``(key, slice)``; a hot key is spread over its slices.
+
+    ``age_ms`` names one more column: how many milliseconds the counted rows lie
+    before the row, added up.
     """
     s = slice_of(F.col(t), width_micros)
-    own = df.select("*", s.alias(_SLICE), micros(F.col(t)).alias("_at"), F.lit(1).alias("_own"))
+    # Times count from the start of the slice, which keeps their sums small.
+    since = F.unix_millis(F.col(t)) - s * F.lit(width_micros // 1000)
+    own = df.select("*", s.alias(_SLICE), micros(F.col(t)).alias("_at"), F.lit(1).alias("_own"), since.alias("_since"))
     pending = df.select(
         *keys, F.col(seq), (s + 1).alias(_SLICE),
-        (micros(F.col(t)) + F.lit(width_micros)).alias("_at"), F.lit(0).alias("_own"))
+        (micros(F.col(t)) + F.lit(width_micros)).alias("_at"), F.lit(0).alias("_own"),
+        (since - F.lit(width_micros // 1000)).alias("_since"))
     both = own.unionByName(pending, allowMissingColumns=True)
     upto = Window.partitionBy(*keys, _SLICE).orderBy("_at", "_own", seq).rowsBetween(
         _UNBOUNDED, Window.currentRow)
     whole = Window.partitionBy(*keys, _SLICE)
-    counted = both.select("*", F.sum("_own").over(upto).alias("_rank"),
-                          F.sum(1 - F.col("_own")).over(upto).alias("_expired"),
-                          F.sum(1 - F.col("_own")).over(whole).alias("_carried"))
-    return (counted.where(F.col("_own") == 1)
-            .select(*df.columns, (F.col("_rank") + F.col("_carried") - F.col("_expired")).cast("long").alias(out)))
+
+    def live(value: Column) -> Column:
+        """Sum over the slice's own rows so far and the carried rows that have not expired."""
+        carried = F.when(F.col("_own") == 0, value).otherwise(0)
+        return F.sum(value - 2 * carried).over(upto) + F.sum(carried).over(whole)
+
+    found = [live(F.lit(1)).cast("long").alias(out)]
+    if age_ms:
+        found.append((live(F.lit(1)) * F.col("_since") - live(F.col("_since"))).alias(age_ms))
+    return both.select("_own", *df.columns, *found).where(F.col("_own") == 1).drop("_own")
 
 
 def next_in_sequence(df: DataFrame, key: str, carry: list[str], *, t: str = "t",

@@ -60,12 +60,17 @@ def idle_gaps_all_pairs(trips: DataFrame) -> DataFrame:
 def idle_ms_hopping(trips: DataFrame) -> DataFrame:
     """Fleet-wide idle milliseconds over trip pairs per hour window sliding by a minute.
 
-    Pairs are summed per minute first, so a pair is not copied into each of
-    its sixty windows; only the per-minute sums are.
+    The pairs are never built.  A trip's gaps to the ``n`` earlier trips of its taxi add
+    up to their summed age at its drop-off, less ``n`` times its own length.  Trips are
+    summed per minute first; only these sums are copied into the sixty windows.
     """
-    pairs = all_pair_gaps(trips).where(F.col("gap_ms").isNotNull())
-    return windows.hopping(pairs, "t", ALERT_WINDOW, ALERT_SLIDE, [],
-                           [F.count(F.lit(1)).alias("_n"), F.sum("gap_ms").alias("_s")],
+    rows = timed(trips).select("seq", "medallion", "t", "pickup_datetime")
+    summed = sequence.trailing_count(rows, ["medallion"], PAIR_HORIZON, out="_trips", age_ms="_age")
+    later = summed.where((F.col("_trips") > 1) & F.col("pickup_datetime").isNotNull()).select(
+        "t", (F.col("_trips") - 1).alias("_pairs"),
+        (F.col("_age") + (F.col("_trips") - 1) * millis_between(F.col("pickup_datetime"), F.col("t"))).alias("_idle"))
+    return windows.hopping(later, "t", ALERT_WINDOW, ALERT_SLIDE, [],
+                           [F.sum("_pairs").alias("_n"), F.sum("_idle").alias("_s")],
                            [F.sum("_n").cast("long").alias("n_pairs"),
                             F.sum("_s").cast("long").alias("idle_ms")])
 
