@@ -15,11 +15,14 @@ def cents(amount: Column) -> Column:
     return F.round(amount * 100.0).try_cast("long")
 
 
+def exact_cents(amount: Column) -> Column:
+    """Dollars as a double to whole cents as a decimal of 38 digits, for sums that must hold any amount.
+
+    Amounts of 10^36 dollars or more, infinite ones and NaN become null.
+    """
+    return F.round(amount * 100.0).try_cast("decimal(38,0)")
+
+
 def dollars(total_cents: Column) -> Column:
     """Whole cents back to dollars as a double."""
     return total_cents.cast("double") / 100.0
-
-
-def sum_dollars(amount: Column) -> Column:
-    """Exact sum of a dollar column; 0.0 when every value is null."""
-    return dollars(F.coalesce(F.sum(cents(amount)), F.lit(0)))

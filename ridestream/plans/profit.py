@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridestream.functions import grid as G
 from ridestream.functions.eventtime import MINUTE, window_bounds
-from ridestream.functions.money import cents
+from ridestream.functions.money import exact_cents
 from ridestream.operators import ranking, sequence
 from ridestream.operators.bandjoin import followed_within, interval_join
 from ridestream.plans.idle import next_trip_gaps
@@ -43,10 +43,10 @@ def profit_rows(trips: DataFrame) -> DataFrame:
                    & F.col("fare_amount").isNotNull() & F.col("tip_amount").isNotNull())
             .select("seq", "t", F.col("start_cell_x").alias("cell_x"),
                     F.col("start_cell_y").alias("cell_y"),
-                    (cents(F.col("fare_amount")) + cents(F.col("tip_amount"))).alias("c")))
+                    (exact_cents(F.col("fare_amount")) + exact_cents(F.col("tip_amount"))).alias("c")))
     out = sequence.running(rows, CELL, [sequence.Running("_sum", "sum", F.col("c")),
                                         sequence.Running("_n", "count", F.col("c"))])
-    return out.select("seq", *CELL, (F.col("_sum") / F.col("_n") / 100.0).alias("profit"), "t")
+    return out.select("seq", *CELL, (F.col("_sum").cast("double") / F.col("_n") / 100.0).alias("profit"), "t")
 
 
 def empty_rows(trips: DataFrame) -> DataFrame:

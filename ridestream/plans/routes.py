@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridestream.functions import grid as G
 from ridestream.functions.eventtime import MINUTE
-from ridestream.functions.money import cents, dollars
+from ridestream.functions.money import dollars, exact_cents
 from ridestream.operators import ranking, sequence, windows
 from ridestream.operators.heavy_hitters import frequent_items
 from ridestream.plans.sqlparts import (CELLS_300, CELLS_600, IN_300, TRIPS_300_IN_GRID,
@@ -143,7 +143,7 @@ def cell_tip_record(trips: DataFrame) -> DataFrame:
 
 def route_tips_running(trips: DataFrame) -> DataFrame:
     """For each in-grid trip, the running tip sum of its route, exact in cents."""
-    rows = in_grid_timed(trips).select("seq", "t", *ROUTE, cents(F.col("tip_amount")).alias("tip_cents"))
+    rows = in_grid_timed(trips).select("seq", "t", *ROUTE, exact_cents(F.col("tip_amount")).alias("tip_cents"))
     out = sequence.running(rows, ROUTE, [sequence.Running("_cents", "sum", F.col("tip_cents"))])
     return out.select("seq", *ROUTE, dollars(F.col("_cents")).alias("total_tips"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import DAY, MINUTE
-from ridestream.functions.money import cents, dollars
+from ridestream.functions.money import dollars, exact_cents
 from ridestream.operators import ranking, windows
 from ridestream.plans.sqlparts import window_end_sql, window_start_sql
 from ridestream.sources.tables import timed
@@ -21,7 +21,7 @@ WINDOW_COLUMNS = ["window_start", "window_end", "medallion", "tips"]
 
 def tips_per_taxi(trips: DataFrame, width_micros: int) -> DataFrame:
     """Tip total per medallion and tumbling window of ``width_micros``."""
-    rows = timed(trips).select("t", "medallion", cents(F.col("tip_amount")).alias("c"))
+    rows = timed(trips).select("t", "medallion", exact_cents(F.col("tip_amount")).alias("c"))
     sums = windows.tumbling(rows, "t", width_micros, ["medallion"],
                             [F.coalesce(F.sum("c"), F.lit(0)).alias("_cents")])
     return sums.select("window_start", "window_end", "medallion",

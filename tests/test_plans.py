@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ridestream import jobs
+from ridestream.plans import tips
 
 BATCH_JOBS = [
     "grid_cells_300", "trips_in_grid", "route_counts_trailing", "route_counts_top_ten_overall",
@@ -35,3 +36,10 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(jobs.top_routes_tumbling(spark, data))
     assert "tip_amount" not in plan and "hack_license" not in plan
     assert "PushedFilters: [IsNotNull(dropoff_datetime)]" in plan
+
+
+def test_a_huge_tip_stays_in_the_sum(spark):
+    """A made-up corrupt amount of more cents than a long holds."""
+    trips = spark.sql("""SELECT * FROM VALUES ('a', 1e17D), ('a', 1.25D), ('b', 2.5D), ('b', NULL) AS v(medallion, tip_amount)
+                         CROSS JOIN (SELECT TIMESTAMP '2015-01-05 10:00:00' AS dropoff_datetime)""")
+    assert {r.medallion: r.tips for r in tips.daily_tips(trips).collect()} == {"a": 1e17, "b": 2.5}
