@@ -171,15 +171,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = staged(filled.groupBy("digest").agg(F.min("doc_id").alias("id")), "text-classes")
     members = (filled.join(classes.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id"])
                .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
-    # Each bucket has a center of its own, so that members of a large group meet many.
-    shared = (members.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("center"), F.count("*").alias("n"))
-              .where("n > 1"))
-    buckets = staged(members.join(shared.select("band", "center"), "band"), "minhash-buckets")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = staged(members.join(shared, "band"), "minhash-buckets")
+    # The center is the class that meets most others; the least edited copy of a group does.
+    met = buckets.groupBy("id").agg(F.sum("n").alias("met"))
+    centers = buckets.join(met, "id").groupBy("band").agg(F.max_by("id", F.struct("met", "id")).alias("center"))
 
     candidates = buckets.select("id").distinct()
     sets = staged(full_sets(docs.join(candidates, docs.doc_id == candidates.id, "left_semi").dropDuplicates(["doc_id"])),
                   "shingle-sets")
-    around = (buckets.where("id != center")
+    around = (buckets.join(centers, "band").where("id != center")
               .select(F.least("center", "id").alias("a"), F.greatest("center", "id").alias("b")).distinct())
     links = staged(confirmed(around, sets), "near-links")
     joined = components(links)
@@ -188,11 +189,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = buckets.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     still_open = placed.join(apart, "band", "left_semi").select("id", "component").distinct()
-    more = staged(confirmed(promising_pairs(staged(sets.join(still_open, "id"), "open-classes")), sets), "near-links")
-    if not more.isEmpty():
-        joined = components(links.union(more))
-
-    placed_classes = classes.join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    open_classes = staged(sets.join(still_open, "id"), "open-classes")
+    more = confirmed(promising_pairs(open_classes), sets)
+    # Each component counts as one from here on.
+    for end in ("a", "b"):
+        more = more.withColumnRenamed(end, "id").join(open_classes.select("id", F.col("component").alias(end)), "id").drop("id")
+    bridges = components(staged(more.distinct(), "near-links")).select(F.col("id").alias("component"), F.col("component").alias("lowest"))
+
+    placed_classes = (classes.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+                      .join(bridges, "component", "left")
+                      .select("digest", F.coalesce("lowest", "component").alias("component_id")))
     return (rows.join(placed_classes, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
