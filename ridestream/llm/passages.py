@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestream.llm.paths import covered, cut_into_paths
+from ridestream.llm.paths import all_paths, covered
 from ridestream.llm.text import staged, whole_text
 from ridestream.llm.words import windows, word_hashes
 
@@ -34,13 +34,12 @@ def compact_paths(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [cut_into_paths(words, WINDOW, GRAM) for words in word_hashes(_encoded(batch["text"]))]
-            anchor, path, first, count = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([],) * 4
-            yield pd.DataFrame({"anchor": anchor, "path": path, "first": first, "count": count,
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x[0]) for x in found])})
+            ids = batch["doc_id"].to_numpy()
+            for paths in all_paths(word_hashes(_encoded(batch["text"])), WINDOW, GRAM):
+                yield paths.assign(doc_id=ids[paths["sequence"]]).drop(columns="sequence")
 
     return (docs.where("doc_id is not null").select("doc_id", whole_text().alias("text"))
-            .mapInPandas(cut, "anchor long, path long, first int, count int, doc_id long"))
+            .mapInPandas(cut, "anchor long, path long, first long, count long, doc_id long"))
 
 
 def shared_paths(paths: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestream.llm.induced import agreeing, suffix_order
-from ridestream.llm.paths import covered, cut_into_paths
+from ridestream.llm.paths import all_paths, covered
 from ridestream.llm.text import staged, whole_text
 from ridestream.llm.words import scrambled
 
@@ -31,26 +31,24 @@ BLOCK = 1 << 17
 _VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
 
 
-def byte_paths(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors, first windows and numbers of windows of the paths of a text, block by block."""
-    data = np.frombuffer(text, np.uint8)
-    for start in range(0, max(len(data) - LENGTH + 1, 0), BLOCK):
-        anchor, _, first, count = cut_into_paths(_VALUES[data[start:start + BLOCK + LENGTH - 1]], LENGTH, GRAM)
-        yield anchor, first + start, count
+def byte_paths(texts: list[bytes]) -> Iterator[pd.DataFrame]:
+    """``text`` (its number), ``anchor``, ``first`` window and ``count`` of windows of all paths."""
+    parts = np.array([(i, start) for i, text in enumerate(texts) for start in range(0, len(text) - LENGTH + 1, BLOCK)],
+                     np.int64).reshape(-1, 2)
+    values = (_VALUES[np.frombuffer(texts[i], np.uint8)[start:start + BLOCK + LENGTH - 1]] for i, start in parts)
+    for paths in all_paths(values, LENGTH, GRAM):
+        text, start = parts[paths["sequence"]].T
+        yield pd.DataFrame({"text": text, "anchor": paths["anchor"], "first": paths["first"] + start, "count": paths["count"]})
 
 
 def shared_anchors(texts: DataFrame) -> DataFrame:
     """``id`` and its ``anchors`` that occur in other documents as well."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        none = np.zeros(0, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch[start:start + 500]
-                found = [np.unique(np.concatenate([none, *(a for a, _, _ in byte_paths(text.encode("utf-8", "replace")))]))
-                         for text in part["text"]]
-                yield pd.DataFrame({"anchor": np.concatenate(found),
-                                    "id": np.repeat(part["id"].to_numpy(), [len(x) for x in found])})
+            ids = batch["id"].to_numpy()
+            for paths in byte_paths([text.encode("utf-8", "replace") for text in batch["text"]]):
+                yield pd.DataFrame({"anchor": paths["anchor"], "id": ids[paths["text"]]}).drop_duplicates()
 
     group = Window.partitionBy("anchor")
     return (texts.where("id is not null").mapInPandas(find, "anchor long, id long")
@@ -113,29 +111,18 @@ def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, anchors_hit, firsts, found = [], [], [], []
-            for doc_id, text, anchors in zip(batch["id"], batch["text"], batch["anchors"], strict=True):
-                if anchors is None:
-                    continue
-                data, wanted = text.encode("utf-8", "replace"), np.sort(anchors)
-                for anchor, first, count in byte_paths(data):
-                    at = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
-                    hit = wanted[at] == anchor
-                    anchors_hit.append(anchor[hit])
-                    firsts.append(first[hit])
-                    ids.append(np.full(hit.sum(), doc_id, np.int64))
-                    stops = first[hit] + count[hit] + LENGTH - 1
-                    found += [data[f:s] for f, s in zip(first[hit].tolist(), stops.tolist(), strict=True)]
-                if len(found) > 50_000:
-                    yield frame(ids, anchors_hit, firsts, found)
-                    ids, anchors_hit, firsts, found = [], [], [], []
-            if ids:
-                yield frame(ids, anchors_hit, firsts, found)
-
-    def frame(ids: list, anchors: list, firsts: list, found: list[bytes]) -> pd.DataFrame:
-        anchor = np.concatenate(anchors)
-        return pd.DataFrame({"shard": anchor % shards, "anchor": anchor, "id": np.concatenate(ids),
-                             "first": np.concatenate(firsts), "piece": found})
+            batch = batch[batch["anchors"].notna()]
+            if batch.empty:
+                continue
+            ids, encoded = batch["id"].to_numpy(), [text.encode("utf-8", "replace") for text in batch["text"]]
+            shared = np.unique(np.concatenate(batch["anchors"].to_list()))
+            for paths in byte_paths(encoded):
+                anchor = paths["anchor"].to_numpy()
+                hit = paths[shared[np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)] == anchor]
+                stops = hit["first"] + hit["count"] + LENGTH - 1
+                yield pd.DataFrame({
+                    "shard": hit["anchor"] % shards, "anchor": hit["anchor"], "id": ids[hit["text"]], "first": hit["first"],
+                    "piece": [encoded[i][start:stop] for i, start, stop in zip(hit["text"], hit["first"], stops, strict=True)]})
 
     anchors = shared_anchors(texts).withColumnRenamed("id", "__id")
     return (texts.join(anchors, F.col("id") == F.col("__id"), "left").select("id", "text", "anchors")
