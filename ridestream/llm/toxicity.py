@@ -6,8 +6,8 @@ tells how much of it the toxic terms make up.  The most similar labelled example
 with their similarity; the votes give the score, and the examples are its evidence.
 
 The examples lie in an inverted index cut into blocks.  The largest weight of each term
-per block bounds what any example there can reach; blocks are scored from the highest
-bound down and the search ends when no block left can matter, so results are exact.
+per block bounds what any example there can reach.  The best block is scored first, then
+all blocks that can still hold a nearer example, so results are exact.
 """
 
 from __future__ import annotations
@@ -50,38 +50,52 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
         # Rows with the same strongest term share blocks, which keeps the bounds tight.
-        self.order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
-        n_blocks = -(-len(vectors) // BLOCK)
-        self.highest = np.zeros((n_terms, n_blocks))
-        self.blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        for b in range(n_blocks):
-            postings: dict[int, list[tuple[int, float]]] = {}
-            for place, row in enumerate(self.order[b * BLOCK:(b + 1) * BLOCK]):
-                for term, weight in vectors[row].items():
-                    postings.setdefault(term, []).append((place, weight))
-            for term, rows in postings.items():
-                self.highest[term, b] = max(weight for _, weight in rows)
-            self.blocks.append({t: (np.array([p for p, _ in r]), np.array([w for _, w in r]))
-                                for t, r in postings.items()})
+        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i)))
+        postings: dict[int, list[tuple[int, float]]] = {}
+        for place, row in enumerate(self.order):
+            for term, weight in vectors[row].items():
+                postings.setdefault(term, []).append((place, weight))
+        self.postings = {t: (np.array([p for p, _ in r]), np.array([w for _, w in r])) for t, r in postings.items()}
+        self.highest = np.zeros((n_terms, -(-len(vectors) // BLOCK)))
+        for term, (places, weights) in self.postings.items():
+            np.maximum.at(self.highest[term], places // BLOCK, weights)
+
+    def similarities(self, query: dict[int, float], start: int, stop: int) -> np.ndarray:
+        """Dot products of the rows at places ``start`` to ``stop``."""
+        scores = np.zeros(stop - start)
+        for term, weight in query.items():
+            if term in self.postings:
+                places, held = self.postings[term]
+                if stop - start < len(self.order):
+                    part = slice(*np.searchsorted(places, (start, stop)))
+                    places, held = places[part], held[part]
+                scores[places - start] += weight * held
+        return scores.round(12)
 
     def search(self, query: dict[int, float], sizes: np.ndarray, wanted: int) -> list[tuple[float, int]]:
         """Best rows as (similarity, row), best first, until their ``sizes`` add up to ``wanted``."""
-        terms, weights = list(query), np.array(list(query.values()))
-        bounds = weights @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable"):
-            if best and sizes[[row for _, row in best]].sum() >= wanted and bounds[b] < best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if term in self.blocks[b]:
-                    places, held = self.blocks[b][term]
-                    scores[places] += weight * held
-            best += [(round(float(scores[p]), 12), self.order[b * BLOCK + p]) for p in np.flatnonzero(scores)]
-            best.sort(key=lambda x: (-x[0], x[1]))
-            enough = int(np.searchsorted(np.cumsum(sizes[[row for _, row in best]]), wanted)) + 1
-            best = best[:enough]
-        return best
+
+        def best_of(scores: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if len(scores) > wanted:
+                near = scores >= np.partition(scores, -wanted)[-wanted]
+                scores, rows = scores[near], rows[near]
+            order = np.lexsort((rows, -scores))
+            order = order[:int(np.searchsorted(np.cumsum(sizes[rows[order]]), wanted)) + 1]
+            return scores[order], rows[order]
+
+        # The most promising block tells which others can still matter; those are scored together.
+        bounds = np.array(list(query.values())) @ self.highest[list(query)]
+        start = int(bounds.argmax()) * BLOCK
+        stop = min(start + BLOCK, len(self.order))
+        scores = self.similarities(query, start, stop)
+        found = scores > 0
+        scores, rows = best_of(scores[found], self.order[start:stop][found])
+        others = bounds >= (scores[-1] - 1e-11 if sizes[rows].sum() >= wanted else 0)
+        if others.sum() > 1:
+            scores = self.similarities(query, 0, len(self.order))
+            found = (scores > 0) & np.repeat(others, BLOCK)[:len(scores)]
+            scores, rows = best_of(scores[found], self.order[found])
+        return list(zip(scores.tolist(), rows.tolist(), strict=True))
 
 
 @dataclass
