@@ -31,7 +31,9 @@ TITLES = {
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
 # What may hold personal data at all; texts without it are passed on as they are read.
-SUSPECT = rf"[0-9]{{2}}|@|\b(?:{_TITLE})\b|(?i:token|secret|password|key)\s*[=:]"
+# It must accept all that ENTITIES finds.  Most characters fail its first test, which keeps it fast.
+SUSPECT = (rf"""(?=[\p{{Nd}}@=:{"".join(sorted({t[0] for t in _TITLE.split("|")}))}])(?:\p{{Nd}}[ .-]?\p{{Nd}}|@"""
+           rf"""|[=:][\s\p{{Z}}\x1c-\x1f\x85"']*[A-Za-z0-9_/+-]{{12}}|(?:{_TITLE})[. ])""")
 
 ENTITIES = re.compile(rf"""
     (?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)

@@ -203,6 +203,24 @@ def test_surrogates_keep_form_and_identity(spark, empty):
     assert surrogates.replace_personal_data(empty, b"k").count() == 0
 
 
+# One invented value of each kind, and sparse ways to write some of them.
+PERSONAL = {"email": "anna@muster.example", "secret": "hunterTwoSecret", "ip": "190.137.223.204", "iban": "BE68 5390 0754 7034",
+            "phone": "+1 (826) 555-4081", "ssn": "123-45-6789", "card": "4111 1111 1111 1111", "name": "Muster"}
+SPARSE = {"8.8.8.8": "ip", "4 1 1 1 1 1 1 1 1 1 1 1 1": "card", "Господин Иванов": "name", '"password": "hunterTwoSecret"': "secret",
+          "'API key'\u00a0= hunterTwoSecret": "secret", "٤٤٤-٤٤-٤٤٤٤": "ssn"}
+
+
+def written(kind: str) -> str:
+    return {"secret": "token=", "name": "Frau "}.get(kind, "") + PERSONAL[kind]
+
+
+def test_every_kind_of_personal_data_is_looked_for(spark):
+    texts = {written(kind): kind for kind in surrogates.KINDS} | SPARSE
+    assert {text: [kind for kind, *_ in surrogates.found_in(text)] for text in texts} == {t: [k] for t, k in texts.items()}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [row.text for row in rows.where(~rows.text.rlike(surrogates.SUSPECT)).collect()] == []
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     values = spark.createDataFrame([("ssn", f"{i:03}") for i in range(400)], "kind string, value string")
     new = surrogates.draw_surrogates(values, b"k").collect()
