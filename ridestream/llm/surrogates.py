@@ -35,16 +35,31 @@ _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 SUSPECT = (rf"""(?=[\p{{Nd}}@=:{"".join(sorted({t[0] for t in _TITLE.split("|")}))}])(?:\p{{Nd}}[ .-]?\p{{Nd}}|@"""
            rf"""|[=:][\s\p{{Z}}\x1c-\x1f\x85"']*[A-Za-z0-9_/+-]{{12}}|(?:{_TITLE})[. ])""")
 
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_IP = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
+_SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+_LOCAL_PHONE = r"(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])"
+_CARDS = r"(?:(?:(?:\d{4}[ -]?){4})+(?!\d|[ -]?\d{4})|\d{4}[ -]?\d{6}[ -]?\d{5}(?!\d))"
+_IBAN = r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4})"
+# Spaced numbers have no fixed length, so they end first of all where another number begins.
+_NEXT = rf"(?=[ ]+(?:{_IP}|{_SSN}|{_LOCAL_PHONE}|{_CARDS}|{_IBAN}{{3}}))"
+_ABROAD = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4})"
+_CAPITAL = r"[^\W\d_a-zа-яß-ÿ]"
+# A capitalized word that is no name, as another entity begins with it.
+_NAME = (rf"(?!(?:{_TITLE})\.?[ ]{_CAPITAL}|(?i:token|secret|password|api[ _-]?key)[\"']?\s*[=:]|[\w.+-]+@|[A-Z]{{2}}\d{{2}})"
+         rf"{_CAPITAL}[^\W\d_]+")
+
 ENTITIES = re.compile(rf"""
     (?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)
   | (?:(?i:token|secret|password|api[ _-]?key)["']?\s*[=:]\s*["']?)(?P<secret>[A-Za-z0-9_/+-]{{12,}})
-  | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
-  | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:\ ?[A-Z0-9]{{4}}){{3,7}}(?:\ ?[A-Z0-9]{{1,3}})?\b)
-  | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d)
-      | (?<![\w(])\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d) | (?<![\w.-])\d{{3}}[.-]\d{{3}}[.-]\d{{4}}(?![\w-]))
-  | (?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-  | (?P<card>(?<![\w.])(?:\d[ -]?){{12,18}}\d(?![\w]))
-  | \b(?P<title>{_TITLE})\.?[ ](?P<name>[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[ -][^\W\d_a-zа-яß-ÿ][^\W\d_]+)?)
+  | (?P<ip>{_IP})
+  | (?P<iban>{_IBAN}{{3,7}}?(?:[ ]?[A-Z0-9]{{1,3}})?{_NEXT} | {_IBAN}{{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
+  | (?P<phone>(?<![\w+])(?:\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d)
+          | {_ABROAD}{{2,4}}?{_NEXT} | {_ABROAD}{{2,4}}(?!\d))
+      | (?<![\w(])\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d) | {_LOCAL_PHONE})
+  | (?P<ssn>{_SSN})
+  | (?P<card>(?<![\w.])(?:(?:\d[ -]?){{12,18}}?\d{_NEXT} | (?:\d[ -]?){{12,18}}\d(?![\w])))
+  | \b(?P<title>{_TITLE})\.?[ ](?P<name>{_NAME}(?:[ -]{_NAME})?)
 """, re.VERBOSE)
 
 KINDS = ["email", "secret", "ip", "iban", "phone", "ssn", "card", "name"]

@@ -221,6 +221,15 @@ def test_every_kind_of_personal_data_is_looked_for(spark):
     assert [row.text for row in rows.where(~rows.text.rlike(surrogates.SUSPECT)).collect()] == []
 
 
+def test_personal_data_side_by_side_is_kept_apart():
+    kinds = {written(kind): kind for kind in surrogates.KINDS} | {"+49 30 1234 5678": "phone", "826-555-4081": "phone"}
+    alone = {text: [found[:2] for found in surrogates.found_in(text)] for text in kinds}
+    assert {text: [kind for kind, _ in found] for text, found in alone.items()} == {text: [kind] for text, kind in kinds.items()}
+    for one in kinds:
+        for other in kinds:
+            assert [found[:2] for found in surrogates.found_in(f"{one} {other}")] == alone[one] + alone[other], (one, other)
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     values = spark.createDataFrame([("ssn", f"{i:03}") for i in range(400)], "kind string, value string")
     new = surrogates.draw_surrogates(values, b"k").collect()
