@@ -1,10 +1,11 @@
-"""External suffix sorting by induction.
+"""Suffix sorting by induction.
 
 Only suffixes at local minima are sorted directly.  All others follow from them: a
 suffix is handed on with its place in the order when the suffix one byte further on is
 reached, first from small to large, then back.  The suffixes handed on wait in one
-priority queue per first byte, kept on disk beyond a small part, so a shard may be much
-larger than memory.  Within a queue they arrive in order, which makes it first in, first out.
+priority queue per first byte, kept on disk beyond a small part.  Within a queue they
+arrive in order, which makes it first in, first out.  The text, its sorted suffixes and the
+queue being read are held in memory, so a text must be small enough for that.
 """
 
 from __future__ import annotations

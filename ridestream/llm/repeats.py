@@ -3,13 +3,15 @@
 Every string of 50 bytes that occurs in a document with a smaller id is removed.  The
 corpus is cut into paths around anchors (see ``paths``), so equal strings always come
 to the same shard; text whose anchors occur in one document only is left out early.
-Each shard settles equal paths at once and sorts the suffixes of all others by external
-induction, where equal strings stand side by side.
+Equal paths are reduced to one with the smallest id first, so a string in very many
+documents is looked at once.  Each shard then sorts the suffixes of its different paths,
+where equal strings stand side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -57,19 +59,16 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
 
 
 def settle(shard: pd.DataFrame) -> pd.DataFrame:
-    """Byte spans of a shard's paths that an earlier document holds: ``id``, ``start``, ``stop``."""
-    code, pieces = pd.factorize(shard["piece"])
-    ids, first = shard["id"].to_numpy(), shard["first"].to_numpy()
+    """What earlier documents hold of a shard's different pieces, as ``starts`` and ``stops`` within each.
+
+    Pieces that neither occur in later documents nor hold anything earlier are left out.
+    """
+    pieces, earliest = shard["piece"].to_numpy(), shard["earliest"].to_numpy()
     length = np.array([len(piece) for piece in pieces])
-    earliest = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, code, ids)
-    whole = ids > earliest[code]
-    spans = [pd.DataFrame({"id": ids[whole], "start": first[whole], "stop": (first + length[code])[whole]})]
+    held = pd.DataFrame({"id": [], "start": [], "stop": []}, dtype=np.int64)
 
     # Paths alone with their anchor share no window with any other path.
-    anchor = np.zeros(len(pieces), np.int64)
-    anchor[code] = shard["anchor"].to_numpy()
-    _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
+    _, group, size = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(size[group] > 1)
     if len(mixed):
         # Byte values that occur, numbered from 1; UTF-8 never uses all 256.
@@ -91,25 +90,27 @@ def settle(shard: pd.DataFrame) -> pd.DataFrame:
         held_by = earliest[mixed[owner[order]]]
         np.minimum.at(source, string, held_by)
         gone = order[source[string] < held_by]
-        windows = pd.DataFrame({"code": mixed[owner[gone]], "at": gone - (ends - length[mixed])[owner[gone]]})
-        rows = pd.DataFrame({"code": code[~whole], "id": ids[~whole], "first": first[~whole]}).merge(windows, on="code")
-        start = rows["first"] + rows["at"]
-        spans.append(pd.DataFrame({"id": rows["id"], "start": start, "stop": start + LENGTH}))
-    return joined_spans(pd.concat(spans))
+        start = gone - (ends - length[mixed])[owner[gone]]
+        held = joined_spans(pd.DataFrame({"id": mixed[owner[gone]], "start": start, "stop": start + LENGTH}))
+    # Where the spans of each piece begin among all of them, which are in order.
+    cuts = np.searchsorted(held["id"], np.arange(1, len(pieces)))
+    settled = pd.DataFrame({"key": shard["key"].to_numpy(), "earliest": earliest,
+                            "starts": np.split(held["start"].to_numpy(), cuts), "stops": np.split(held["stop"].to_numpy(), cuts)})
+    return settled[(settled["starts"].map(len) > 0) | (shard["latest"].to_numpy() > earliest)]
 
 
 def joined_spans(spans: pd.DataFrame) -> pd.DataFrame:
-    """Overlapping and touching spans of one document put together."""
+    """Overlapping and touching spans of one piece put together."""
     spans = spans.sort_values(["id", "start"], ignore_index=True)
     reach = spans.groupby("id")["stop"].cummax()
     new = (spans["id"] != spans["id"].shift()) | (spans["start"] > reach.shift(fill_value=-1))
     return spans.groupby(new.cumsum()).agg(id=("id", "first"), start=("start", "first"), stop=("stop", "max"))
 
 
-def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
-    """``id``, ``start`` and ``stop`` of all bytes covered by a string of an earlier document."""
+def shared_pieces(texts: DataFrame) -> DataFrame:
+    """The text of all paths whose anchor other documents hold as well, with its place and a ``key`` for equal text."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[batch["anchors"].notna()]
             if batch.empty:
@@ -120,14 +121,32 @@ def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
                 anchor = paths["anchor"].to_numpy()
                 hit = paths[shared[np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)] == anchor]
                 stops = hit["first"] + hit["count"] + LENGTH - 1
-                yield pd.DataFrame({
-                    "shard": hit["anchor"] % shards, "anchor": hit["anchor"], "id": ids[hit["text"]], "first": hit["first"],
-                    "piece": [encoded[i][start:stop] for i, start, stop in zip(hit["text"], hit["first"], stops, strict=True)]})
+                pieces = [encoded[i][start:stop] for i, start, stop in zip(hit["text"], hit["first"], stops, strict=True)]
+                yield pd.DataFrame({"key": [blake2b(piece, digest_size=16).digest() for piece in pieces], "anchor": hit["anchor"],
+                                    "id": ids[hit["text"]], "first": hit["first"], "stop": stops, "piece": pieces})
 
     anchors = shared_anchors(texts).withColumnRenamed("id", "__id")
     return (texts.join(anchors, F.col("id") == F.col("__id"), "left").select("id", "text", "anchors")
-            .mapInPandas(pieces, "shard long, anchor long, id long, first long, piece binary")
-            .groupBy("shard").applyInPandas(lambda shard: settle(shard), "id long, start long, stop long"))
+            .mapInPandas(cut, "key binary, anchor long, id long, first long, stop long, piece binary"))
+
+
+def different_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece once, with the ``earliest`` and ``latest`` document that holds it."""
+    return pieces.groupBy("key", "anchor", "piece").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+
+
+def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
+    """``id``, ``start`` and ``stop`` of all bytes covered by a string of an earlier document."""
+    pieces = staged(shared_pieces(texts), "shared-pieces")
+    settled = (different_pieces(pieces).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+               .applyInPandas(lambda shard: settle(shard),
+                              "key binary, earliest long, starts array<long>, stops array<long>"))
+    first = F.col("first")
+    whole = F.array(F.struct(first.alias("start"), F.col("stop").alias("stop")))
+    parts = F.transform(F.arrays_zip("starts", "stops"), lambda span: F.struct(
+        (first + span["starts"]).alias("start"), (first + span["stops"]).alias("stop")))
+    return (pieces.select("key", "id", "first", "stop").join(settled, "key")
+            .select("id", F.inline(F.when(F.col("id") > F.col("earliest"), whole).otherwise(parts))))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

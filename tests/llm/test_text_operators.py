@@ -71,6 +71,17 @@ def test_repeated_strings(docs, texts, empty):
     assert repeats.repeat_report(empty).count() == 0
 
 
+def test_a_string_in_many_documents_is_sorted_once(spark):
+    passage, counts = sentence(7, 60), []
+    for copies in (3, 40):
+        pieces = repeats.shared_pieces(spark.createDataFrame([(i, passage) for i in range(copies)], "id long, text string"))
+        different = repeats.different_pieces(pieces).collect()
+        assert {(row.earliest, row.latest) for row in different} == {(0, copies - 1)}
+        assert pieces.count() == copies * len(different)
+        counts.append(len(different))
+    assert counts[0] == counts[1]
+
+
 def test_repeated_passages(docs, texts, empty):
     got, seen = by_id(passages.passage_report(docs)), set()
     for i, text in enumerate(texts):
