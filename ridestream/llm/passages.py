@@ -1,11 +1,10 @@
 """Remove long passages that an earlier document already holds.
 
 Token windows of 50 words are the edges of a de Bruijn graph over the whole corpus.
-Runs of edges that always occur together, without a branch, are compacted into one
-path and settled by a single comparison.  Only where paths with a common anchor differ,
-that is where shared text begins, ends or was edited, are they opened into their
-single edges.  The edges are read again at their source coordinates to tell which of
-them occur in an earlier document.
+Runs of edges with a common anchor (see ``paths``) make up one path, which is settled by
+a single comparison.  Only where paths with a common anchor differ, that is where shared
+text begins, ends or was edited, are they opened into their single edges.  The edges are
+read again at their source coordinates to tell which of them occur in an earlier document.
 """
 
 from __future__ import annotations
