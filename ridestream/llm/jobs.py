@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.llm import byte_bpe, exact_copies, language_mix, near_copies, packing, passages, quality, repeats, surrogates, toxicity
+from ridestream.llm import byte_bpe, exact_copies, filter_audit, language_mix, mixing, near_copies, packing, passages, quality
+from ridestream.llm import repeats, surrogates, toxicity
 from ridestream.llm.text import read_documents
 from ridestream.sources.tables import read_table
 
@@ -58,3 +59,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.repeat_report(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mixing.mix(read_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filter_audit.audit(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))

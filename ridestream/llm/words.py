@@ -13,6 +13,8 @@ BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, *range(9, 14)]] = True
+# Every byte as a space or as an x, for counting.
+_MARKS = np.where(_SEPARATOR, ord(" "), ord("x")).astype(np.uint8).tobytes()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -70,6 +72,18 @@ def _per_text(texts: list[bytes]) -> Iterator[np.ndarray]:
     return iter(np.split(hashes, np.cumsum(counts)[:-1]) if texts else [])
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in order, a bounded part of a long one at a time."""
+    for part in _parts(text):
+        yield part.split()
+
+
+def count_words(text: bytes) -> int:
+    """How many words a text has, without cutting them out."""
+    marks = text.translate(_MARKS)
+    return marks.count(b" x") + marks.startswith(b"x")
+
+
 def _parts(text: bytes) -> Iterator[bytes]:
     """A long text in parts of about a block, cut between words."""
     start = 0
