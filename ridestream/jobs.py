@@ -156,6 +156,10 @@ def tip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.tip_forecast(_trips(spark, data_dir))
 
 
+def weird_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.weird_tips(_trips(spark, data_dir))
+
+
 def tip_regression_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.tip_regression_full(_trips(spark, data_dir))
 

@@ -1,154 +1,144 @@
 """Ordinary least squares with three regressors, over all rows or rolling.
 
-Inputs are integers in fixed units (seconds, hundredths, cents), so the
-moments of a fit are exact sums in ``decimal(38,0)``.  A rolling fit over
-rows ``k - m + 1 .. k`` is the difference of two prefix sums; the prefix sums
-run per time slice and are stitched with the slices' totals, so no task sees
-the whole input.  The centred cross products ``n*Sab - Sa*Sb`` are formed
-exactly before they become doubles; nearly collinear inputs (distance and
-fare) would otherwise lose every digit.  The 3 x 3 system is solved in
-column expressions with the adjugate.
+A rolling fit covers the last ``max_rows`` rows.  Rows are numbered in order and cut into
+blocks of that length, so every window is the end of one block and the start of the next:
+each block is fitted together with the block before it, in a task of bounded size.  Sums run
+from the border between the blocks outwards and hold only rows of the window, so a wild
+value never outlives it.  They are kept around the medians in extended precision, because nearly
+collinear inputs (distance and fare) would otherwise lose most digits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridestream.functions.shipping import ship_with_tasks
 from ridestream.operators.sequence import Running, running
 
-EXACT = "decimal(38,0)"
+ship_with_tasks(__name__)
+
+COEFFICIENTS = ["beta0", "beta1", "beta2", "beta3", "stderr"]
+# The regressors, then the value they explain.
+INPUTS = ["x1", "x2", "x3", "y"]
+PAIRS = [(i, j) for i in range(4) for j in range(i, 4)]
 # Two-sided 0.975 quantile of the standard normal distribution.
 Z_975 = 1.959963984540054
+# The determinant of the regressors' correlations, below which they count as dependent.
+DEPENDENT = 1e-11
 
 
-@dataclass(frozen=True)
-class Model:
-    """``y = b0 + b1*x1 + b2*x2 + b3*x3`` on integer-valued columns with unit scales.
+def t_quantile_975(dof: np.ndarray) -> np.ndarray:
+    """Two-sided 95 % quantile of Student's t with ``dof`` degrees of freedom.
 
-    ``scales`` turn the integer units into the reported ones (y, x1, x2, x3):
-    a value is ``integer / scale``.
+    Cornish-Fisher expansion around the normal quantile (Abramowitz and
+    Stegun 26.7.5); the error is below 1e-4 from 11 degrees of freedom on.
     """
+    z = Z_975
+    terms = [(z ** 3 + z) / 4, (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96,
+             (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384,
+             (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160]
+    return z + sum(term / dof ** k for k, term in enumerate(terms, 1))
 
-    y: Column
-    xs: tuple[Column, Column, Column]
-    scales: tuple[float, float, float, float]
-
-
-def _terms(model: Model) -> dict[str, Column]:
-    cols = {"y": model.y, "x1": model.xs[0], "x2": model.xs[1], "x3": model.xs[2]}
-    names = ["x1", "x2", "x3", "y"]
-    out = {f"s_{a}": cols[a].cast(EXACT) for a in names}
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            out[f"s_{a}{b}"] = (cols[a].cast(EXACT) * cols[b].cast(EXACT)).cast(EXACT)
-    return out
 
+def least_squares(n: np.ndarray, means: np.ndarray, cross: np.ndarray, confidence: bool) -> pd.DataFrame:
+    """Coefficients and standard error of many fits at once, null where the inputs do not determine them.
 
-def moment_names() -> list[str]:
-    names = ["x1", "x2", "x3", "y"]
-    out = [f"s_{a}" for a in names]
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            out.append(f"s_{a}{b}")
-    return out
+    ``means`` has the mean of every input per fit (fits, 4), ``cross`` the sums of products of deviations from
+    them, in the order of ``PAIRS``.  With ``confidence``, coefficients that a t-test at
+    95 % does not tell from zero are set to zero.
+    """
+    n = np.asarray(n, np.longdouble)
+    full = np.zeros((len(n), 4, 4), np.longdouble)
+    for column, (i, j) in enumerate(PAIRS):
+        full[:, i, j] = full[:, j, i] = cross[:, column]
+    with np.errstate(all="ignore"):
+        spread = np.sqrt(np.einsum("kii->ki", full))
+        r = full / spread[:, :, None] / spread[:, None, :]
+        a, b, c = r[:, 0, 1], r[:, 0, 2], r[:, 1, 2]
+        inverse = np.empty((len(n), 3, 3), np.longdouble)
+        inverse[:, 0, 0], inverse[:, 1, 1], inverse[:, 2, 2] = 1 - c * c, 1 - b * b, 1 - a * a
+        inverse[:, 0, 1] = inverse[:, 1, 0] = b * c - a
+        inverse[:, 0, 2] = inverse[:, 2, 0] = a * c - b
+        inverse[:, 1, 2] = inverse[:, 2, 1] = a * b - c
+        determinant = 1 + 2 * a * b * c - a * a - b * b - c * c
+        inverse /= determinant[:, None, None] * spread[:, :3, None] * spread[:, None, :3]
+        slopes = np.einsum("kij,kj->ki", inverse, full[:, :3, 3])
+        # A constant tip is fitted by the constant alone.
+        slopes = np.where(spread[:, 3:] == 0, 0, slopes)
+        variance = np.maximum(full[:, 3, 3] - (slopes * full[:, :3, 3]).sum(1), 0) / (n - 4)
+        betas = np.column_stack([means[:, 3] - (slopes * means[:, :3]).sum(1), slopes])
+        if confidence:
+            share = 1 / n + np.einsum("ki,kij,kj->k", means[:, :3], inverse, means[:, :3])
+            errors = np.sqrt(variance[:, None] * np.column_stack([share, np.einsum("kii->ki", inverse)]))
+            betas = np.where(np.abs(betas) < t_quantile_975(n - 4)[:, None] * errors, 0, betas)
+        found = np.column_stack([betas, np.sqrt(variance)]).astype(float)
+        usable = (n > 4) & (determinant > DEPENDENT) & np.isfinite(found).all(1)
+    return pd.DataFrame(np.where(usable[:, None], found, np.nan), columns=COEFFICIENTS)
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of the values and of their products, with a row of zeros before them."""
+    terms = np.column_stack([values, *[values[:, i] * values[:, j] for i, j in PAIRS]])
+    return np.concatenate([np.zeros((1, terms.shape[1]), np.longdouble), terms.cumsum(0)])
+
+
+def block_fits(rows: pd.DataFrame, border: int, every: int, max_rows: int, confidence: bool, above: int = 0) -> pd.DataFrame:
+    """Fits at every ``every``-th row above the numbers ``border`` and ``above``, over two blocks that meet at ``border``."""
+    rows = rows.sort_values("k", ignore_index=True)
+    values = rows[INPUTS].to_numpy(np.longdouble)
+    centre = np.median(values[np.isfinite(values).all(1)], 0) if len(values) else np.zeros(4)
+    centre = np.where(np.isfinite(centre), centre, 0)
+    own = (rows["k"] > border).to_numpy()
+    with np.errstate(all="ignore"):
+        before, after = _sums((values[~own] - centre)[::-1]), _sums((values - centre)[own])
+        at = np.flatnonzero(own & ((rows["k"] % every == 0) & (rows["k"] > above)).to_numpy())
+        k = rows["k"].to_numpy()[at]
+        n = np.minimum(k, max_rows)
+        total = after[k - border] + before[n - (k - border)]
+        means = total[:, :4] / n[:, None]
+        cross = total[:, 4:] - np.column_stack([total[:, i] * means[:, j] for i, j in PAIRS])
+    fits = least_squares(n, means + centre, cross, confidence)
+    return pd.concat([rows.iloc[at].drop(columns=INPUTS).reset_index(drop=True), fits.assign(n=n.astype("int32"))], axis=1)
+
+
+def numbered_fits(rows: DataFrame, every: int, max_rows: int, confidence: bool, above: int = 0) -> DataFrame:
+    """Rolling fits over rows that carry their number ``k`` (from 1, without gaps) and the inputs as doubles.
+
+    With ``above`` only rows of higher numbers are refitted, and rows that none of their windows reaches may be left out.
+    Returns the columns of each refitted row other than the inputs, its coefficients, ``stderr`` and ``n``.
+    """
+    block = F.floor((F.col("k") - 1) / max_rows)
+    # Every row serves its own block and the next one.
+    both = rows.select("*", F.explode(F.array(block, block + 1)).alias("_block"))
+    kept = [field for field in rows.schema if field.name not in INPUTS]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+                       + [f"{name} double" for name in COEFFICIENTS] + ["n int"])
 
+    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        fits = block_fits(group.drop(columns="_block"), int(key[0]) * max_rows, every, max_rows, confidence, above)
+        return fits[[*[f.name for f in kept], *COEFFICIENTS, "n"]]
 
-def t_quantile_975_sql(dof: str) -> str:
-    """Two-sided 95 % quantile of Student's t with ``dof`` degrees of freedom, as SQL.
+    return both.groupBy("_block").applyInPandas(fit, schema)
 
-    Cornish-Fisher expansion around the normal quantile (Abramowitz and
-    Stegun 26.7.5); the error is below 1e-4 from 11 degrees of freedom on.
-    """
-    z = Z_975
-    g = [(z ** 3 + z) / 4, (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96,
-         (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384,
-         (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160]
-    terms = " + ".join(f"{c!r}D / pow({dof}, {k})" for k, c in enumerate(g, start=1))
-    return f"({z!r}D + {terms})"
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add the number ``k`` of every row in ``(t, seq)`` order."""
+    return running(rows, [], [Running("k", "count", F.lit(1))])
 
-def solve(moments: DataFrame, n: Column, confidence_test: bool, scales) -> DataFrame:
-    """Add ``beta0..beta3`` and ``stderr`` from exact window moments ``s_*`` and count ``n``.
 
-    The solve is written as SQL expressions, so that the whole formula is one
-    parsed plan fragment rather than hundreds of separately built columns.
-    """
-    cols = [c for c in moments.columns if not c.startswith("s_")]
-    base = moments.withColumn("_n", n.cast("double")).withColumn("_N", n.cast(EXACT))
-
-    def m(a: str, b: str) -> str:
-        ab = f"s_{a}{b}" if f"s_{a}{b}" in moments.columns else f"s_{b}{a}"
-        return (f"CAST(CAST(_N * {ab} AS {EXACT}) - CAST(s_{a} * s_{b} AS {EXACT}) AS DOUBLE)")
-
-    cross = base.selectExpr(
-        *cols, "_n", "CAST(s_x1 AS DOUBLE) / _n AS _m1", "CAST(s_x2 AS DOUBLE) / _n AS _m2",
-        "CAST(s_x3 AS DOUBLE) / _n AS _m3", "CAST(s_y AS DOUBLE) / _n AS _my",
-        f"{m('x1', 'x1')} AS a", f"{m('x1', 'x2')} AS b", f"{m('x1', 'x3')} AS c",
-        f"{m('x2', 'x2')} AS d", f"{m('x2', 'x3')} AS e", f"{m('x3', 'x3')} AS f",
-        f"{m('x1', 'y')} AS p1", f"{m('x2', 'y')} AS p2", f"{m('x3', 'y')} AS p3", f"{m('y', 'y')} AS pyy")
-    adj = cross.selectExpr(
-        *cols, "_n", "_m1", "_m2", "_m3", "_my", "p1", "p2", "p3", "pyy", "a", "d", "f",
-        "d * f - e * e AS i11", "c * e - b * f AS i12", "b * e - c * d AS i13",
-        "a * f - c * c AS i22", "b * c - a * e AS i23", "a * d - b * b AS i33",
-        "a * (d * f - e * e) + b * (c * e - b * f) + c * (b * e - c * d) AS det")
-    # The determinant relative to that of unrelated inputs; rounding leaves about 1e-15
-    # of it when one input is a linear function of the others.
-    ok = "(abs(det) > 1e-11 * a * d * f AND _n > 4)"
-    slopes = adj.selectExpr(
-        "*",
-        f"CASE WHEN {ok} THEN (i11 * p1 + i12 * p2 + i13 * p3) / det END AS _b1",
-        f"CASE WHEN {ok} THEN (i12 * p1 + i22 * p2 + i23 * p3) / det END AS _b2",
-        f"CASE WHEN {ok} THEN (i13 * p1 + i23 * p2 + i33 * p3) / det END AS _b3")
-    fitted = slopes.selectExpr(
-        "*", "_my - _b1 * _m1 - _b2 * _m2 - _b3 * _m3 AS _b0",
-        f"CASE WHEN {ok} THEN greatest((pyy - _b1 * p1 - _b2 * p2 - _b3 * p3) / _n, 0D) / (_n - 4) END AS _var")
-    if confidence_test:
-        crit = t_quantile_975_sql("(_n - 4)")
-        quad = ("_m1 * _m1 * i11 + _m2 * _m2 * i22 + _m3 * _m3 * i33 "
-                "+ 2 * (_m1 * _m2 * i12 + _m1 * _m3 * i13 + _m2 * _m3 * i23)")
-        se = {1: "sqrt(_var * _n * i11 / det)", 2: "sqrt(_var * _n * i22 / det)",
-              3: "sqrt(_var * _n * i33 / det)", 0: f"sqrt(_var * (1 / _n + _n * ({quad}) / det))"}
-        fitted = fitted.selectExpr(
-            *[c for c in fitted.columns if c not in ("_b0", "_b1", "_b2", "_b3")],
-            *[f"CASE WHEN abs(_b{i}) < {crit} * {se[i]} THEN 0D ELSE _b{i} END AS _b{i}" for i in range(4)])
-    sy, s1, s2, s3 = scales
-    return fitted.selectExpr(
-        *cols, f"_b0 / {sy!r}D AS beta0", f"_b1 * {s1!r}D / {sy!r}D AS beta1",
-        f"_b2 * {s2!r}D / {sy!r}D AS beta2", f"_b3 * {s3!r}D / {sy!r}D AS beta3",
-        f"sqrt(_var) / {sy!r}D AS stderr")
-
-
-def full_fit(rows: DataFrame, model: Model) -> DataFrame:
+def full_fit(rows: DataFrame) -> DataFrame:
     """One fit over all rows: ``n, beta0..beta3, stderr`` (one row)."""
-    terms = _terms(model)
-    sums = rows.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(k) for k, c in terms.items()])
-    return solve(sums, F.col("n"), False, model.scales)
+    found = rows.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(INPUTS)],
+                     *[F.covar_pop(INPUTS[i], INPUTS[j]).alias(f"c{i}{j}") for i, j in PAIRS])
 
+    def solve(batches):
+        for batch in batches:
+            n = batch["n"].to_numpy()
+            means = batch[[f"m{i}" for i in range(4)]].to_numpy(np.longdouble)
+            cross = batch[[f"c{i}{j}" for i, j in PAIRS]].to_numpy(np.longdouble) * n[:, None]
+            yield pd.concat([batch["n"], least_squares(n, means, cross, False)], axis=1)
 
-def rolling_fit(rows: DataFrame, model: Model, *, every: int = 15, max_rows: int = 25_000,
-                confidence: bool = True, t: str = "t", seq: str = "seq",
-                carry: tuple[str, ...] = ()) -> DataFrame:
-    """Refit at every ``every``-th row (in ``(t, seq)`` order) over the last ``max_rows`` rows.
-
-    Returns ``seq, k, n, beta0..beta3, stderr`` for each refit row ``k``, plus
-    the ``carry`` columns of that row.
-    """
-    terms = _terms(model)
-    prefixed = running(rows.select(t, seq, *carry, *[c.alias(k) for k, c in terms.items()]), [],
-                       [Running("k", "count", F.lit(1))]
-                       + [Running(f"p_{k}", "sum", F.col(k)) for k in terms])
-    prefixed = prefixed.select(seq, "k", *carry,
-                               *[F.col(f"p_{k}").cast(EXACT).alias(f"p_{k}") for k in terms])
-    fits = prefixed.where(F.col("k") % every == 0)
-    # Prefix sums at k - max_rows, the rows leaving each window.
-    starts = prefixed.where((F.col("k") + max_rows) % every == 0).select(
-        (F.col("k") + max_rows).alias("k"), *[F.col(f"p_{k}").alias(f"q_{k}") for k in terms])
-    joined = fits.join(starts, "k", "left")
-    window = joined.select(
-        seq, "k", *carry, F.least(F.col("k"), F.lit(max_rows)).cast("int").alias("n"),
-        *[(F.col(f"p_{k}") - F.coalesce(F.col(f"q_{k}"), F.lit(0).cast(EXACT))).cast(EXACT).alias(k)
-          for k in terms])
-    return solve(window, F.col("n"), confidence, model.scales)
+    return found.mapInPandas(solve, "n long, " + ", ".join(f"{name} double" for name in COEFFICIENTS))

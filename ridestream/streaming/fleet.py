@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import HOUR, micros
-from ridestream.operators.regression import EXACT, _terms, solve
-from ridestream.operators.sequence import Running, running
-from ridestream.plans.forecast import INPUTS, eligible, tip_model
+from ridestream.operators.regression import numbered
+from ridestream.plans.forecast import INPUTS, eligible, fitted_trips
 from ridestream.streaming.late import BATCH, batches_before, write_batch_partition
 
 
@@ -48,8 +47,6 @@ class RollingForecast:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        model = tip_model()
-        terms = _terms(model)
         cols = ["seq", "t", "medallion", *INPUTS]
         rows = eligible(batch)
         prev = _latest_before(spark, f"{self.carry}/rows", batch_id)
@@ -64,42 +61,17 @@ class RollingForecast:
         limit = F.lit(newest).cast("timestamp")
         final = F.col("k").isNull() & ((micros(limit) - micros(F.col("t"))) >= self.delay)
         done = pool.where(final)
-        numbered = running(done, [], [Running("_r", "count", F.lit(1))])
-        numbered = numbered.withColumn("k", F.col("_r") + F.lit(count0)).drop("_r")
-        window = pool.where(F.col("k").isNotNull()).unionByName(numbered.select(*cols, "k"))
-        window = window.cache()
+        added = numbered(done.drop("k")).withColumn("k", F.col("k") + F.lit(count0))
+        window = pool.where(F.col("k").isNotNull()).unionByName(added).cache()
         try:
-            self._fit(window, terms, model, count0, batch_id)
-            added = numbered.count()
-            keep_from = count0 + added - self.max_rows
+            # The rows kept from earlier batches give the new ones their windows; their own fits are done.
+            write_batch_partition(fitted_trips(window, self.every, self.max_rows, above=count0), self.out, batch_id)
+            total = count0 + window.where(F.col("k") > count0).count()
+            keep_from = total - self.max_rows
             kept = window.where(F.col("k") > keep_from).unionByName(
                 pool.where(F.col("k").isNull() & ~final))
             write_batch_partition(kept, f"{self.carry}/rows", batch_id)
-            info_row = spark.createDataFrame([(count0 + added, newest)], "k long, newest timestamp")
+            info_row = spark.createDataFrame([(total, newest)], "k long, newest timestamp")
             write_batch_partition(info_row, f"{self.carry}/info", batch_id)
         finally:
             window.unpersist()
-
-    def _fit(self, window: DataFrame, terms, model, count0: int, batch_id: int) -> None:
-        prefixed = running(window.select("k", "seq", "medallion", *INPUTS,
-                                         *[c.alias(n) for n, c in terms.items()]),
-                           [], [Running(f"p_{n}", "sum", F.col(n)) for n in terms],
-                           order=("k",), slice_by=F.floor(F.col("k") / 1_000_000).cast("long"))
-        prefixed = prefixed.select("k", "seq", "medallion", *INPUTS,
-                                   *[F.col(f"p_{n}").cast(EXACT).alias(f"p_{n}") for n in terms])
-        fits = prefixed.where((F.col("k") % self.every == 0) & (F.col("k") > count0))
-        starts = prefixed.select((F.col("k") + self.max_rows).alias("k"),
-                                 *[F.col(f"p_{n}").alias(f"q_{n}") for n in terms])
-        joined = fits.join(starts, "k", "left")
-        first = window.agg(F.min("k")).collect()[0][0]
-        base = F.lit(first - 1)
-        moments = joined.select(
-            "seq", "medallion", *INPUTS,
-            F.least(F.col("k"), F.lit(self.max_rows)).cast("int").alias("n"),
-            *[(F.col(f"p_{n}") - F.when(F.col("k") - self.max_rows > base, F.col(f"q_{n}"))
-               .otherwise(F.lit(0).cast(EXACT))).cast(EXACT).alias(n) for n in terms])
-        fitted = solve(moments, F.col("n"), True, model.scales)
-        forecast = (F.col("beta0") + F.col("beta1") * F.col("trip_time_in_secs")
-                    + F.col("beta2") * F.col("trip_distance") + F.col("beta3") * F.col("fare_amount")
-                    + F.col("stderr"))
-        write_batch_partition(fitted.select("seq", "medallion", forecast.alias("forecast")), self.out, batch_id)

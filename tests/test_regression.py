@@ -115,3 +115,48 @@ def test_fine_distances_count_in_full(spark):
     X = np.array([[1, r["trip_time_in_secs"], r["trip_distance"], r["fare_amount"]] for r in rows])
     b, *_ = np.linalg.lstsq(X, np.array([r["tip_amount"] for r in rows]), rcond=None)
     np.testing.assert_allclose([fit.beta0, fit.beta1, fit.beta2, fit.beta3], b, rtol=1e-7)
+
+
+def least_squares(rows, lo, hi):
+    """Coefficients and standard error of rows ``lo`` to ``hi`` by numpy."""
+    X = np.array([[1, r["trip_time_in_secs"], r["trip_distance"], r["fare_amount"]] for r in rows[lo:hi]])
+    y = np.array([r["tip_amount"] for r in rows[lo:hi]])
+    b, *_ = np.linalg.lstsq(X, y, rcond=None)
+    return [*b, np.sqrt(((y - X @ b) ** 2).sum() / (hi - lo - 4))]
+
+
+def test_huge_amounts_count_and_do_not_outlive_their_window(spark):
+    rows = synthetic(spark, n=150, seed=6)
+    rnd = random.Random(1)
+    for r in rows:
+        r["tip_amount"] += rnd.random()
+    rows[20]["fare_amount"], rows[21]["tip_amount"] = 5e16, 9e17
+    trips = trips_df(spark, rows)
+    fits = forecast.tip_regression_rolling(trips, max_rows=30, confidence=False).orderBy("seq").collect()
+    assert [(f.seq, f.n) for f in fits] == [(k, min(k, 30)) for k in range(15, 151, 15)]
+    for f in fits:
+        if f.seq - f.n > 21 or f.seq <= 20:
+            want = least_squares(rows, f.seq - f.n, f.seq)
+            np.testing.assert_allclose([f.beta0, f.beta1, f.beta2, f.beta3, f.stderr], want, rtol=1e-7, atol=1e-10)
+    assert forecast.tip_regression_full(trips).first().n == 150
+
+
+def test_weird_tips_are_judged_by_the_last_fit_before_them(spark):
+    rows = synthetic(spark, n=95, seed=9)
+    rnd = random.Random(4)
+    for r in rows:
+        r["tip_amount"] = round(r["tip_amount"] + rnd.random(), 2)
+    rows[40]["tip_amount"] = 99.0
+    rows[5]["tip_amount"] = 50.0
+    trips = trips_df(spark, rows)
+    fits = {f.seq: f for f in forecast.tip_regression_rolling(trips, max_rows=40).collect()}
+    want = {}
+    for k, r in enumerate(rows, 1):
+        fit = fits.get((k - 1) // 15 * 15)
+        if fit:
+            limit = (fit.beta0 + fit.beta1 * r["trip_time_in_secs"] + fit.beta2 * r["trip_distance"]
+                     + fit.beta3 * r["fare_amount"] + fit.stderr)
+            if r["tip_amount"] > limit:
+                want[k] = (fit.seq, round(limit, 6))
+    got = {w.seq: (w.fit_seq, round(w.forecast, 6)) for w in forecast.weird_tips(trips, max_rows=40).collect()}
+    assert got == want and 41 in got and min(got) > 15
