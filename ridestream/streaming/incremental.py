@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import HOUR, micros
 from ridestream.operators.sequence import Running, next_in_sequence, running, trailing_count
-from ridestream.streaming.late import BATCH, batches_before, write_batch_partition
+from ridestream.streaming.late import BATCH, write_batch_partition
+from ridestream.streaming.statetable import StateTable, written_batches
 
 
 def committed_before(spark, folder: str, batch_id: int) -> int | None:
     """The newest batch id below ``batch_id`` with a partition in ``folder``."""
-    past = batches_before(spark, folder, batch_id)
-    if past is None:
-        return None
-    return past.agg(F.max(BATCH)).collect()[0][0]
+    return max((i for i in written_batches(spark, folder) if i < batch_id), default=None)
 
 
 def partition_at(spark, folder: str, batch_id: int | None) -> DataFrame | None:
@@ -82,14 +80,14 @@ class FinalRows:
 
 
 class RunningByKey:
-    """Running aggregates per key; the carry is one row of totals per key."""
+    """Running aggregates per key; the state is one row of totals per key."""
 
     def __init__(self, out: str, carry: str, keys: list[str], aggs: list[Running], select: list):
-        self.out, self.carry, self.keys, self.aggs, self.select = out, carry, keys, aggs, select
+        self.out, self.keys, self.aggs, self.select = out, keys, aggs, select
+        self.totals = StateTable(carry, keys, {a.out: F.max(a.out) if a.kind == "max" else F.sum(a.out) for a in aggs})
 
     def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
-        spark = final.sparkSession
-        before = partition_at(spark, self.carry, previous)
+        before = self.totals.before(final.sparkSession, batch_id)
         rows = running(final, self.keys, self.aggs)
         totals = final.groupBy(*self.keys).agg(*[a.total(a.value).alias(a.out) for a in self.aggs])
         if before is not None:
@@ -97,11 +95,8 @@ class RunningByKey:
             rows = rows.join(prior, self.keys, "left")
             for a in self.aggs:
                 rows = rows.withColumn(a.out, a.merge(F.col(a.out), F.col(f"_prior_{a.out}")))
-            totals = (totals.unionByName(before.select(*self.keys, *[a.out for a in self.aggs]))
-                      .groupBy(*self.keys).agg(*[(F.max(a.out) if a.kind == "max" else F.sum(a.out)).alias(a.out)
-                                                 for a in self.aggs]))
         write_batch_partition(rows.select(*self.select), self.out, batch_id)
-        write_batch_partition(totals, self.carry, batch_id)
+        self.totals.add(totals, batch_id)
 
 
 class TrailingByKey:
@@ -125,21 +120,35 @@ class TrailingByKey:
         write_batch_partition(keep, self.carry, batch_id)
 
 
+class LastByKey:
+    """The last row of every key in ``(t, seq)`` order over all batches."""
+
+    def __init__(self, carry: str, key: str):
+        self.key = key
+        self.rows = StateTable(carry, [key], {"_last": F.max("_last")})
+
+    def followed_by(self, final: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of this batch behind the last earlier row of every key."""
+        before = self.rows.before(final.sparkSession, batch_id)
+        return final if before is None else before.select(self.key, "_last.*").select(*final.columns).unionByName(final)
+
+    def add(self, final: DataFrame, batch_id: int) -> None:
+        others = [c for c in final.columns if c not in (self.key, "t", "seq")]
+        self.rows.add(final.select(self.key, F.struct("t", "seq", *others).alias("_last")), batch_id)
+
+
 class NextByKey:
-    """Pairs each row with the key's next row; the carry is each key's last final row."""
+    """Pairs each row with the key's next row; the state is each key's last final row."""
 
     def __init__(self, out: str, carry: str, key: str, next_cols: list[str], finish):
-        self.out, self.carry, self.key, self.cols, self.finish = out, carry, key, next_cols, finish
+        self.out, self.key, self.cols, self.finish = out, key, next_cols, finish
+        self.last = LastByKey(carry, key)
 
     def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
-        spark = final.sparkSession
-        before = partition_at(spark, self.carry, previous)
-        rows = final if before is None else before.select(*final.columns).unionByName(final)
+        rows = self.last.followed_by(final, batch_id)
         paired = next_in_sequence(rows, self.key, self.cols).where(F.col("next_seq").isNotNull())
         write_batch_partition(self.finish(paired), self.out, batch_id)
-        others = [c for c in rows.columns if c not in (self.key, "t", "seq")]
-        last = rows.groupBy(self.key).agg(F.max(F.struct("t", "seq", *others)).alias("_last"))
-        write_batch_partition(last.select(self.key, "_last.*"), self.carry, batch_id)
+        self.last.add(final, batch_id)
 
 
 class MeanGapAlerts:
@@ -152,12 +161,11 @@ class MeanGapAlerts:
     def __init__(self, out: str, carry: str, low_ms: int, high_ms: int, limit_ms: int):
         self.out, self.carry = out, carry
         self.low, self.high, self.limit = low_ms, high_ms, limit_ms
-        self.pairs = NextByKey(None, f"{carry}/last", "medallion", ["t", "pickup_datetime"], None)
+        self.last = LastByKey(f"{carry}/last", "medallion")
 
     def __call__(self, final: DataFrame, batch_id: int, previous: int | None, watermark) -> None:
         spark = final.sparkSession
-        before = partition_at(spark, self.pairs.carry, previous)
-        rows = final if before is None else before.select(*final.columns).unionByName(final)
+        rows = self.last.followed_by(final, batch_id)
         paired = next_in_sequence(rows, "medallion", ["t", "pickup_datetime"]).where(F.col("next_seq").isNotNull())
         gaps = paired.select(F.col("next_seq").alias("seq"), F.col("next_t").alias("t"),
                              (F.unix_millis("next_pickup_datetime") - F.unix_millis("dropoff_datetime")).alias("gap_ms"))
@@ -175,9 +183,7 @@ class MeanGapAlerts:
                              f"{self.carry}/sums", batch_id)
         finally:
             gaps.unpersist()
-        others = [c for c in rows.columns if c not in ("medallion", "t", "seq")]
-        last = rows.groupBy("medallion").agg(F.max(F.struct("t", "seq", *others)).alias("_last"))
-        write_batch_partition(last.select("medallion", "_last.*"), self.pairs.carry, batch_id)
+        self.last.add(final, batch_id)
 
 
 class NoFollowerByKey:

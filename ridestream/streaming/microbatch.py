@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ridestream.functions import grid as G
 from ridestream.functions.eventtime import MINUTE, millis_between
-from ridestream.functions.money import cents, dollars
+from ridestream.functions.money import dollars, exact_cents
 from ridestream.operators.sequence import Running
 from ridestream.plans.idle import GAP_RANGE_MS, MEAN_LIMIT_MS
 from ridestream.plans.profit import EMPTY_GAP_MS, EMPTY_WINDOW, NO_PICKUP_WINDOW, SHORT_TRIP_SECS
@@ -47,7 +47,7 @@ def _cell_tips(batch: DataFrame) -> DataFrame:
 
 
 def _route_tips(batch: DataFrame) -> DataFrame:
-    return in_grid(batch).select("seq", "t", *ROUTE, cents(F.col("tip_amount")).alias("tip_cents"))
+    return in_grid(batch).select("seq", "t", *ROUTE, exact_cents(F.col("tip_amount")).alias("tip_cents"))
 
 
 def _routes(batch: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _profit_rows(batch: DataFrame) -> DataFrame:
         (F.col("trip_time_in_secs") <= SHORT_TRIP_SECS) & F.col("fare_amount").isNotNull()
         & F.col("tip_amount").isNotNull())
     return rows.select("seq", "t", F.col("start_cell_x").alias("cell_x"), F.col("start_cell_y").alias("cell_y"),
-                       (cents(F.col("fare_amount")) + cents(F.col("tip_amount"))).alias("c"))
+                       (exact_cents(F.col("fare_amount")) + exact_cents(F.col("tip_amount"))).alias("c"))
 
 
 def _empty_rows(batch: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ PROFIT_STAGES = {
         _profit_rows,
         lambda out, carry: RunningByKey(out, carry, CELL, [Running("_sum", "sum", F.col("c")),
                                                            Running("_n", "count", F.col("c"))],
-                                        ["seq", *CELL, (F.col("_sum") / F.col("_n") / 100.0).alias("profit"), "t"])),
+                                        ["seq", *CELL, (F.col("_sum").cast("double") / F.col("_n") / 100.0).alias("profit"), "t"])),
     "empty": (
         _empty_rows,
         lambda out, carry: NextByKey(out, carry, "medallion", ["t", "pickup_datetime"], _empty_events)),

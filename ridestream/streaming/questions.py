@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ridestream.functions import grid as G
 from ridestream.functions.eventtime import HOUR, slice_of
-from ridestream.functions.money import cents, dollars
+from ridestream.functions.money import dollars, exact_cents
 from ridestream.plans.idle import IDLE_LIMIT_MS, IDLE_MESSAGE
 from ridestream.plans.routes import with_lenient_values
 from ridestream.streaming import steps
@@ -54,7 +54,7 @@ def daily_tips(trips: DataFrame) -> DataFrame:
     """Tips per taxi and UTC day, appended when the day closes."""
     rows = timed(trips)
     sums = rows.groupBy(F.window("t", "1 day"), "medallion").agg(
-        F.coalesce(F.sum(cents(F.col("tip_amount"))), F.lit(0)).alias("c"))
+        F.coalesce(F.sum(exact_cents(F.col("tip_amount"))), F.lit(0)).alias("c"))
     return sums.select(*_window_cols(), "medallion", dollars(F.col("c")).alias("tips"))
 
 
@@ -62,7 +62,7 @@ def top_driver_per_window(trips: DataFrame, size: str = "30 minutes") -> DataFra
     """The best-tipped taxi of each window, appended once the window closes."""
     rows = timed(trips)
     sums = rows.groupBy(F.window("t", size), "medallion").agg(
-        F.coalesce(F.sum(cents(F.col("tip_amount"))), F.lit(0)).alias("c"))
+        F.coalesce(F.sum(exact_cents(F.col("tip_amount"))), F.lit(0)).alias("c"))
     best = sums.groupBy(F.window("window", size)).agg(
         F.min(F.struct((-F.col("c")).alias("neg"), F.col("medallion"))).alias("b"))
     return best.select(*_window_cols(), F.col("b.medallion").alias("medallion"),
