@@ -7,10 +7,10 @@ such rows; this report lists them, with how far behind they were.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridestream.functions.eventtime import HOUR, micros, window_bounds
+from ridestream.functions.eventtime import HOUR, MICROS_PER_SECOND, micros, window_bounds
 from ridestream.operators.sequence import Running, running
 
 ALLOWED_DELAY = HOUR
@@ -62,6 +62,35 @@ def late_trips_by_hour(trips: DataFrame, delay_micros: int = ALLOWED_DELAY) -> D
                  F.max("behind").cast("long").alias("max_behind_secs")))
 
 
+def lag_counts(rows: DataFrame, delay_micros: int = ALLOWED_DELAY) -> DataFrame:
+    """How many trips of each drop-off hour arrived how many seconds behind: ``hour_start, lag, n, late``.
+
+    ``rows`` carry ``latest_before``.  Counts of several parts of the input may be added up.
+    """
+    lag = F.floor((micros(F.col("latest_before")) - micros(F.col("dropoff_datetime"))) / MICROS_PER_SECOND)
+    return rows.select(
+        window_bounds(F.col("dropoff_datetime"), HOUR)[0].alias("hour_start"),
+        F.greatest(F.coalesce(lag, F.lit(0)), F.lit(0)).cast("long").alias("lag"),
+        F.coalesce(late_flag(delay_micros), F.lit(False)).cast("long").alias("late")
+    ).groupBy("hour_start", "lag").agg(F.count("*").alias("n"), F.sum("late").alias("late"))
+
+
+def lag_report(counts: DataFrame) -> DataFrame:
+    """Exact lateness figures per hour from its lag counts.
+
+    The median and the 99th percentile are the smallest lags that half and 99 % of the hour's trips do not exceed.
+    """
+    hour = Window.partitionBy("hour_start")
+    ranked = counts.select("*", F.sum("n").over(hour).alias("_all"), F.sum("n").over(hour.orderBy("lag")).alias("_upto"))
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("_upto") >= percent * F.col("_all"), F.col("lag")))
+
+    return ranked.groupBy("hour_start").agg(
+        F.sum("n").alias("trips"), F.sum("late").alias("late_trips"), reached(50).alias("median_lag_secs"),
+        reached(99).alias("p99_lag_secs"), F.max("lag").alias("max_lag_secs"))
+
+
 def on_time(trips: DataFrame, delay_micros: int = ALLOWED_DELAY) -> DataFrame:
     """The rows a stream keeps: timed and not late."""
     rows = with_latest_before(trips)

@@ -47,34 +47,50 @@ def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(folder))
 
 
-class LateSplit:
-    """``foreachBatch`` function: on-time rows to ``on_time``, late rows to ``late``.
-
-    ``carried`` keeps one row per batch: the largest drop-off seen up to and
-    including that batch.
-    """
+class NewestSeen:
+    """The largest drop-off of all earlier arrivals, carried from batch to batch in ``folder``."""
 
-    def __init__(self, on_time: str, late: str, carried: str, delay_micros: int = HOUR):
-        self.on_time, self.late, self.carried = on_time, late, carried
-        self.delay = delay_micros
+    def __init__(self, folder: str):
+        self.folder = folder
 
-    def _carried_before(self, spark, batch_id: int):
-        past = batches_before(spark, self.carried, batch_id)
+    def before(self, spark, batch_id: int):
+        past = batches_before(spark, self.folder, batch_id)
         if past is None:
             return None
         last = past.orderBy(F.desc(BATCH)).limit(1).select("latest").collect()
         return last[0][0] if last else None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = self._carried_before(spark, batch_id)
+    def compare(self, batch: DataFrame, before) -> DataFrame:
+        """The timed rows of a batch with ``latest_before``, the largest drop-off that arrived before each."""
         timed = batch.where(F.col("dropoff_datetime").isNotNull())
         rows = running(timed, [], [Running("latest_before", "max", F.col("dropoff_datetime"))],
                        order=("seq",), slice_by=F.floor(F.col("seq") / SEQ_SLICE).cast("long"),
                        exclusive=True)
-        if before is not None:
-            rows = rows.withColumn("latest_before", F.greatest(F.col("latest_before"),
-                                                               F.lit(before).cast(T.TimestampType())))
+        return rows if before is None else rows.withColumn(
+            "latest_before", F.greatest(F.col("latest_before"), F.lit(before).cast(T.TimestampType())))
+
+    def extend(self, batch: DataFrame, before, batch_id: int):
+        """Carry on with the drop-offs of a batch; returns the largest so far."""
+        newest = batch.agg(F.max("dropoff_datetime")).collect()[0][0]
+        latest = max([v for v in (before, newest) if v is not None], default=None)
+        write_batch_partition(batch.sparkSession.createDataFrame([(latest,)], "latest timestamp"), self.folder, batch_id)
+        return latest
+
+
+class LateSplit:
+    """``foreachBatch`` function: on-time rows to ``on_time``, late rows to ``late``.
+
+    ``carried`` keeps one row per batch: the largest drop-off seen up to and
+    including that batch.
+    """
+
+    def __init__(self, on_time: str, late: str, carried: str, delay_micros: int = HOUR):
+        self.on_time, self.late, self.seen = on_time, late, NewestSeen(carried)
+        self.delay = delay_micros
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.seen.before(batch.sparkSession, batch_id)
+        rows = self.seen.compare(batch, before)
         rows = rows.withColumn("_late", F.coalesce(late_flag(self.delay), F.lit(False))).cache()
         try:
             write_batch_partition(rows.where(~F.col("_late")).drop("_late", "latest_before"),
@@ -83,9 +99,6 @@ class LateSplit:
                 "seq", "medallion", "dropoff_datetime",
                 (F.unix_seconds("latest_before") - F.unix_seconds("dropoff_datetime")).alias("behind_secs")),
                 self.late, batch_id)
-            newest = timed.agg(F.max("dropoff_datetime")).collect()[0][0]
-            latest = max([v for v in (before, newest) if v is not None], default=None)
-            carried = spark.createDataFrame([(latest,)], "latest timestamp")
-            write_batch_partition(carried, self.carried, batch_id)
+            self.seen.extend(rows, before, batch_id)
         finally:
             rows.unpersist()

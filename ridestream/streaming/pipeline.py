@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ridestream.schema import TAXI_TRIPS_SCHEMA, TRIP_LINES_SCHEMA
 from ridestream.streaming import microbatch as M
@@ -76,14 +77,24 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         F.col("value").cast("string").alias("msg_value"))
 
 
+def start(stream: DataFrame, checkpoint: str, *, sink: str | None = None, batch_function: Callable | None = None,
+          every: str | None = None) -> StreamingQuery:
+    """Start a query; the checkpoint keeps its progress.
+
+    With ``every`` (such as ``"30 seconds"``) it runs at that interval until it is stopped; otherwise it
+    processes everything available now and ends.
+    """
+    when = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**when)
+    if batch_function is not None:
+        return writer.foreachBatch(batch_function).start()
+    return writer.format("parquet").outputMode("append").start(sink)
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
                batch_function: Callable | None = None) -> None:
-    """Process everything available now, then stop; the checkpoint keeps the progress."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if batch_function is not None:
-        query = writer.foreachBatch(batch_function).start()
-    else:
-        query = writer.format("parquet").outputMode("append").start(sink)
+    """Process everything available now, then stop."""
+    query = start(stream, checkpoint, sink=sink, batch_function=batch_function)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -137,13 +148,14 @@ FORECAST_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructFiel
                                 T.StructField("forecast", T.DoubleType())])
 
 
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str) -> DataFrame:
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str, keep_batch: bool = False) -> DataFrame:
     """A sink folder read with its known schema; empty when nothing was ever written."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).drop("batch_id")
+    rows = spark.read.schema(schema).parquet(sink)
+    return rows if keep_batch else rows.drop("batch_id")
 
 
 def run_question(spark: SparkSession, name: str, source: DataFrame, work: str,
