@@ -35,6 +35,10 @@ class Grid:
         raw = (ORIGIN_LATITUDE - latitude) / self.cell_latitude + 1.0
         return raw.try_cast("int")
 
+    def centre(self) -> tuple[float, float]:
+        """Longitude and latitude of the middle of the grid."""
+        return (ORIGIN_LONGITUDE + self.size / 2 * self.cell_longitude, ORIGIN_LATITUDE - self.size / 2 * self.cell_latitude)
+
     def inside(self, *cells: Column) -> Column:
         """True when every index lies in 1..size; null indices are outside."""
         cond = F.lit(True)

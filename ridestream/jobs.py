@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import congestion, forecast, idle, ingest, lateness, loads, profit, routes, tips
+from ridestream.plans import congestion, forecast, idle, ingest, lateness, loads, profit, routes, tips, triptable
 from ridestream.session import checkpoint_root, use_utc
+from ridestream.sources import sinks
 from ridestream.sources.tables import TRIP_FILES, TRIP_LINES, read_table, read_trips
 
 
@@ -208,3 +209,10 @@ def trip_folder_ingest(spark: SparkSession, source: str, target: str) -> DataFra
     """Load a folder of dropped CSV trip files into a new run of ``target``."""
     use_utc(spark)
     return loads.load_trip_folder(spark, source, target)
+
+
+def trip_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of all three feeds, every trip once, as the new content of the shared trip table."""
+    merged = triptable.merged_trips(_trips(spark, data_dir), read_table(spark, data_dir, TRIP_LINES),
+                                    read_table(spark, data_dir, TRIP_FILES))
+    return sinks.replace_table(merged, f"{checkpoint_root(spark)}/results/trip_table")

@@ -38,6 +38,18 @@ def latest_run(spark: SparkSession, folder: str) -> str:
     raise FileNotFoundError(f"no complete run below {folder}")
 
 
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the new content of the table in ``folder`` and return it as stored."""
+    run = new_run(folder)
+    df.write.mode("errorifexists").parquet(run)
+    return df.sparkSession.read.parquet(run)
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table in ``folder`` as its newest complete run left it."""
+    return spark.read.parquet(latest_run(spark, folder))
+
+
 def write_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
     """Write one text line per row as a new run of ``folder``; returns the run folder."""
     run = new_run(folder)

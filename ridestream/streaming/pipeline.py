@@ -20,48 +20,44 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ridestream.functions.eventtime import FLEET_SLICE, slice_of
+from ridestream.functions.grid import GRID_300
+from ridestream.operators.sequence import Running, running
 from ridestream.schema import TAXI_TRIPS_SCHEMA, TRIP_LINES_SCHEMA
 from ridestream.streaming import microbatch as M
 from ridestream.streaming import questions as Q
-from ridestream.streaming.incremental import FinalRows, TopOfStream, newest_partition
-from ridestream.streaming.late import LateSplit
+from ridestream.streaming.incremental import FinalRows, TopOfStream, committed_before, newest_partition, partition_at
+from ridestream.streaming.late import LateSplit, write_batch_partition
+from ridestream.streaming.statetable import written_batches
 
 ON_TIME_SCHEMA = T.StructType(list(TAXI_TRIPS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Typed trip records dropped as Parquet files into ``folder``, oldest first."""
-    return (spark.readStream.schema(TAXI_TRIPS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def _parquet_stream(spark: SparkSession, schema: T.StructType, folder: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files landing in ``folder``; a micro-batch takes all that wait, or the oldest ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
-def topic_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Topic messages (``trip_lines`` layout) landed as Parquet files into ``folder``."""
-    return (spark.readStream.schema(TRIP_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-
+def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Typed trip records dropped as Parquet files into ``folder``."""
+    return _parquet_stream(spark, TAXI_TRIPS_SCHEMA, folder, files_per_batch)
 
-def arrival_number(time: Column, partition: Column, offset: Column) -> Column:
-    """One number per message, ordered by arrival over all partitions of a topic.
 
-    Milliseconds since 2010, then 11 bits of the partition and 12 of the offset; it
-    fits a long until 2044.
-    """
-    since = F.unix_millis(time) - F.lit(1_262_304_000_000)
-    return since * F.lit(1 << 23) + F.pmod(partition, F.lit(1 << 11)) * F.lit(1 << 12) + F.pmod(offset, F.lit(1 << 12))
+def topic_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Topic messages (``trip_lines`` layout) landed as Parquet files into ``folder``."""
+    return _parquet_stream(spark, TRIP_LINES_SCHEMA, folder, files_per_batch)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
                        partitions: list[int] | None = None, starting_offsets: str = "earliest") -> DataFrame:
-    """Topic messages read from Kafka, in the ``trip_lines`` layout (needs the Kafka connector).
+    """Messages of all partitions of a Kafka topic, to be landed by :class:`LandMessages` (needs the Kafka connector).
 
-    ``msg_id`` rises with the broker's time, then with partition and offset, so the
-    messages of all partitions interleave as they arrived.
     ``partitions`` reads only those partitions of the topic.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -71,12 +67,31 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         reader = reader.option("assign", json.dumps({topic: list(partitions)}))
     raw = reader.option("startingOffsets", starting_offsets).load()
     return raw.select(
-        arrival_number(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("msg_id"),
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"))
 
 
+class LandMessages:
+    """``foreachBatch`` function: land topic messages in ``folder``/messages, numbered by arrival.
+
+    ``msg_id`` goes by the broker's time, then by partition and offset, and carries on from batch to batch.  It is
+    unique, and rises with the offset inside a partition whose broker times do.
+    """
+
+    def __init__(self, folder: str):
+        self.messages, self.landed = f"{folder}/messages", f"{folder}/landed"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = partition_at(spark, self.landed, committed_before(spark, self.landed, batch_id))
+        before = 0 if previous is None else previous.first()[0]
+        numbered = running(batch, [], [Running("_n", "count", F.lit(1))], order=("kafka_ts", "kafka_partition", "kafka_offset"),
+                           slice_by=slice_of(F.col("kafka_ts"), FLEET_SLICE))
+        write_batch_partition(numbered.select((F.col("_n") + before).alias("msg_id"), *batch.columns), self.messages, batch_id)
+        write_batch_partition(spark.createDataFrame([(before + batch.count(),)], "landed long"), self.landed, batch_id)
+
+
 def start(stream: DataFrame, checkpoint: str, *, sink: str | None = None, batch_function: Callable | None = None,
           every: str | None = None) -> StreamingQuery:
     """Start a query; the checkpoint keeps its progress.
@@ -101,11 +116,32 @@ def run_to_end(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
         raise error
 
 
-def split_late(spark: SparkSession, source: DataFrame, work: str) -> tuple[str, str]:
-    """Run the late split over ``source``; returns the on-time and late table folders."""
+def close_input(spark: SparkSession, on_time: str) -> None:
+    """End the on-time table: one row beyond all time makes every window close and every row final.
+
+    The row has a place and a time, so that no question's filter holds it back, but its own window never closes and
+    it never becomes final.
+    """
+    done = written_batches(spark, on_time)
+    if done:
+        longitude, latitude = GRID_300.centre()
+        known = {"seq": (1 << 63) - 1, "medallion": "", "pickup_datetime": Q.END, "dropoff_datetime": Q.END,
+                 "pickup_longitude": longitude, "pickup_latitude": latitude,
+                 "dropoff_longitude": longitude, "dropoff_latitude": latitude}
+        row = spark.range(1).select(*[F.lit(known.get(f.name)).cast(f.dataType).alias(f.name) for f in TAXI_TRIPS_SCHEMA])
+        write_batch_partition(row, on_time, done[-1] + 1)
+
+
+def split_late(spark: SparkSession, source: DataFrame, work: str, last: bool = False) -> tuple[str, str]:
+    """Run the late split over ``source``; returns the on-time and late table folders.
+
+    With ``last`` no input will follow, and the on-time table is closed.
+    """
     on_time, late = f"{work}/on_time", f"{work}/late"
     run_to_end(source, f"{work}/_checkpoints/late_split",
                batch_function=LateSplit(on_time, late, f"{work}/late_split_state"))
+    if last:
+        close_input(spark, on_time)
     return on_time, late
 
 
@@ -159,15 +195,17 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str, keep_b
 
 
 def run_question(spark: SparkSession, name: str, source: DataFrame, work: str,
-                 keyed_state: bool = False) -> DataFrame:
-    """Run streaming question ``name`` over ``source`` to the end of its input; return its sink.
+                 keyed_state: bool = False, last: bool = False) -> DataFrame:
+    """Run streaming question ``name`` over everything available in ``source``; return its sink.
 
+    Windows and rows that later trips could still change wait for the next call.  With ``last`` no input will
+    follow, and they are answered too.
     ``keyed_state`` answers the rising chains and the no-pickup rule with
     per-key state rather than per micro-batch.
     """
     from ridestream.streaming.fleet import RollingForecast
 
-    on_time, _ = split_late(spark, source, work)
+    on_time, _ = split_late(spark, source, work, last)
     sink = f"{work}/results/{name}"
     if keyed_state and name in KEYED_STATE:
         result = KEYED_STATE[name](on_time_stream(spark, on_time))

@@ -28,6 +28,9 @@ ROUTE = G.ROUTE
 # Watermark delay: one second beyond the late-row rule, so no kept row is dropped.
 WATERMARK = "3601 seconds"
 
+# Later than any drop-off: the time of the row that ends a stream.
+END = "9000-01-01 00:00:00"
+
 _INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 
 
@@ -71,7 +74,7 @@ def top_driver_per_window(trips: DataFrame, size: str = "30 minutes") -> DataFra
 
 def route_keys(trips: DataFrame) -> DataFrame:
     """Both textual labels of every in-grid trip's route, as rows arrive (no state)."""
-    return _in_grid(trips).select("seq", G.route_key_underscore().alias("key_underscore"),
+    return _in_grid(trips).where(F.col("t") < END).select("seq", G.route_key_underscore().alias("key_underscore"),
                                   G.route_key_concat().alias("key_concat"))
 
 

@@ -3,10 +3,9 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridestream.streaming.late import batches_before, write_batch_partition
-from ridestream.streaming.pipeline import arrival_number
+from ridestream.streaming.pipeline import LandMessages
 
 
 def test_missing_state_is_a_start_but_broken_state_stops(spark, tmp_path):
@@ -22,9 +21,14 @@ def test_missing_state_is_a_start_but_broken_state_stops(spark, tmp_path):
         batches_before(spark, str(tmp_path / "broken"), 1).count()
 
 
-def test_partitions_interleave_by_arrival(spark):
-    start = datetime(2015, 1, 5)
-    rows = [(start + timedelta(seconds=i), i % 2, i // 2) for i in range(200)]
-    numbered = spark.createDataFrame(rows, "ts timestamp, partition int, offset long").withColumn(
-        "msg_id", arrival_number(F.col("ts"), F.col("partition"), F.col("offset")))
-    assert [(r.partition, r.offset) for r in numbered.orderBy("msg_id").collect()] == [(p, o) for _, p, o in rows]
+def test_partitions_interleave_by_arrival(spark, tmp_path):
+    start, fields = datetime(2015, 1, 5), "kafka_ts timestamp, kafka_partition int, kafka_offset long"
+    # Many messages of one millisecond, more than once over several thousand offsets, in two batches.
+    rows = [(start + timedelta(milliseconds=i // 3000), i // 1500 % 2, i) for i in range(9000)]
+    land = LandMessages(str(tmp_path))
+    for batch, part in enumerate((rows[:6000], rows[6000:])):
+        for _ in range(2):  # each batch is tried twice
+            land(spark.createDataFrame(part, fields).repartition(4), batch)
+    landed = spark.read.parquet(land.messages).orderBy("msg_id").collect()
+    assert [r.msg_id for r in landed] == list(range(1, 9001))
+    assert [(r.kafka_ts, r.kafka_partition, r.kafka_offset) for r in landed] == sorted(rows)

@@ -62,7 +62,7 @@ def test_stream_equals_batch_however_cut(spark, tmp_path, files):
     chunks = [as_tuples(ordered[i:i + size]) for i in range(0, len(ordered), size)]
     source = str(tmp_path / "source")
     drop_files(spark, source, chunks)
-    got = pipeline.run_question(spark, "idle_gaps_next_trip", pipeline.trip_file_stream(spark, source),
+    got = pipeline.run_question(spark, "idle_gaps_next_trip", pipeline.trip_file_stream(spark, source, files_per_batch=1),
                                 str(tmp_path / "work"))
     got = {(r.seq, r.next_seq, r.gap_ms) for r in got.collect() if r.seq < 100 and r.next_seq < 100}
     kept = lateness.on_time(trips_df(spark, DAY + [LATE]))
@@ -74,7 +74,7 @@ def test_stream_equals_batch_however_cut(spark, tmp_path, files):
 def test_late_row_goes_to_side_table(spark, tmp_path):
     source = str(tmp_path / "source")
     drop_files(spark, source, [as_tuples(DAY), as_tuples([trip(8, pickup=-300, dropoff=-200)])])
-    on_time, late = pipeline.split_late(spark, pipeline.trip_file_stream(spark, source), str(tmp_path / "w"))
+    on_time, late = pipeline.split_late(spark, pipeline.trip_file_stream(spark, source, files_per_batch=1), str(tmp_path / "w"))
     late_rows = spark.read.parquet(late).collect()
     assert [(r.seq, r.behind_secs) for r in late_rows] == [(8, (160 + 200) * 60)]
     assert spark.read.parquet(on_time).count() == len(DAY)
@@ -84,9 +84,9 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     source, work = str(tmp_path / "source"), str(tmp_path / "work")
     rows = sorted(DAY + CLOSING, key=lambda r: r["seq"])
     drop_files(spark, source, [as_tuples(rows[:3])])
-    pipeline.run_question(spark, "route_tips_running", pipeline.trip_file_stream(spark, source), work)
+    pipeline.run_question(spark, "route_tips_running", pipeline.trip_file_stream(spark, source, files_per_batch=1), work)
     drop_files(spark, source, [as_tuples(rows[3:])])
-    got = pipeline.run_question(spark, "route_tips_running", pipeline.trip_file_stream(spark, source), work)
+    got = pipeline.run_question(spark, "route_tips_running", pipeline.trip_file_stream(spark, source, files_per_batch=1), work)
     got = sorted((r.seq, r.total_tips) for r in got.collect() if r.seq < 100)
     want = sorted((r.seq, r.total_tips) for r in routes.route_tips_running(trips_df(spark, DAY)).collect())
     assert got == want
@@ -98,7 +98,7 @@ def test_fleet_mean_alert_carries_across_batches(spark, tmp_path):
            trip(4, pickup=150, dropoff=160)]
     source = str(tmp_path / "source")
     drop_files(spark, source, [as_tuples(day[:2]), as_tuples(day[2:]), as_tuples(CLOSING)])
-    got = pipeline.run_question(spark, "idle_mean_alerts", pipeline.trip_file_stream(spark, source),
+    got = pipeline.run_question(spark, "idle_mean_alerts", pipeline.trip_file_stream(spark, source, files_per_batch=1),
                                 str(tmp_path / "work"))
     assert [(r.seq, r.mean_idle_time) for r in got.collect() if r.seq < 100] == [(3, 1_200_000.0)]
 
@@ -119,7 +119,7 @@ def test_chains_and_no_pickup_streams_equal_batch(spark, tmp_path, keyed_state):
                                as_tuples(CLOSING)])
     for name, batch in (("congested_areas", congestion.congested_areas),
                         ("taxis_without_pickup", profit.taxis_without_pickup)):
-        got = pipeline.run_question(spark, name, pipeline.trip_file_stream(spark, source),
+        got = pipeline.run_question(spark, name, pipeline.trip_file_stream(spark, source, files_per_batch=1),
                                     str(tmp_path / f"work-{name}"), keyed_state=keyed_state)
         want = batch(lateness.on_time(trips_df(spark, rows))).collect()
         first = got.columns[0]
@@ -137,11 +137,11 @@ def test_all_time_tops_on_the_stream(spark, tmp_path):
             trip(5, medallion="A", pickup=1520, dropoff=1530, tip=9.0)]
     source = str(tmp_path / "source")
     drop_files(spark, source, [as_tuples(rows[:2]), as_tuples(rows[2:]), as_tuples(CLOSING)])
-    best = pipeline.run_question(spark, "best_driver_day_overall", pipeline.trip_file_stream(spark, source),
+    best = pipeline.run_question(spark, "best_driver_day_overall", pipeline.trip_file_stream(spark, source, files_per_batch=1),
                                  str(tmp_path / "best")).collect()
     want = tips.best_driver_day_overall(trips_df(spark, rows)).collect()
     assert [(r.medallion, r.tips) for r in best] == [(r.medallion, r.tips) for r in want] == [("A", 9.0)]
-    top = pipeline.run_question(spark, "route_counts_top_ten_overall", pipeline.trip_file_stream(spark, source),
+    top = pipeline.run_question(spark, "route_counts_top_ten_overall", pipeline.trip_file_stream(spark, source, files_per_batch=1),
                                 str(tmp_path / "top")).collect()
     want_top = routes.route_counts_top_ten_overall(trips_df(spark, rows)).collect()
     # Trips 2, 3 and 5 each have two trips of their route in the trailing 30 minutes.
