@@ -1,17 +1,17 @@
 """Remove byte strings that an earlier document already holds, by suffix arrays.
 
 Every string of 50 bytes that occurs in a document with a smaller id is removed.  The
-corpus is cut into paths around anchors (see ``paths``), so equal strings always come
+corpus is cut into pieces around anchors (see ``paths``), so equal strings always come
 to the same shard; text whose anchors occur in one document only is left out early.
-Equal paths are reduced to one with the smallest id first, so a string in very many
-documents is looked at once.  Each shard then sorts the suffixes of its different paths,
-where equal strings stand side by side.
+Only hashes and places of the pieces are compared at first.  Equal pieces are reduced to
+the one in the document with the smallest id, so a string in very many documents is looked at once.
+Text is read back for anchors that stand in different pieces: each shard
+sorts their suffixes, where equal strings stand side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from ridestream.llm.text import staged, whole_text
 from ridestream.llm.words import scrambled
 
 LENGTH = 50
-GRAM = 24
+GRAM = 20
 # Documents whose shared text makes up one shard, on average.
 DOCS_PER_SHARD = 4000
 # Bytes looked at together; a long text is cut into overlapping blocks of this size.
@@ -33,14 +33,22 @@ BLOCK = 1 << 17
 _VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``id``, ``row`` and ``text`` as UTF-8; ``row`` tells rows apart that share an id but not their text."""
+    text = whole_text().cast("binary")
+    return docs.select(F.col("doc_id").alias("id"), F.hash(text).alias("row"), text.alias("text"))
+
+
 def byte_paths(texts: list[bytes]) -> Iterator[pd.DataFrame]:
-    """``text`` (its number), ``anchor``, ``first`` window and ``count`` of windows of all paths."""
+    """``text`` (its number), ``anchor``, ``path``, ``first`` byte and ``stop`` of all paths."""
     parts = np.array([(i, start) for i, text in enumerate(texts) for start in range(0, len(text) - LENGTH + 1, BLOCK)],
                      np.int64).reshape(-1, 2)
     values = (_VALUES[np.frombuffer(texts[i], np.uint8)[start:start + BLOCK + LENGTH - 1]] for i, start in parts)
     for paths in all_paths(values, LENGTH, GRAM):
         text, start = parts[paths["sequence"]].T
-        yield pd.DataFrame({"text": text, "anchor": paths["anchor"], "first": paths["first"] + start, "count": paths["count"]})
+        first = paths["first"].to_numpy() + start
+        yield pd.DataFrame({"text": text, "anchor": paths["anchor"], "path": paths["path"], "first": first,
+                            "stop": first + paths["count"].to_numpy() + LENGTH - 1})
 
 
 def shared_anchors(texts: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for paths in byte_paths([text.encode("utf-8", "replace") for text in batch["text"]]):
+            for paths in byte_paths(list(batch["text"])):
                 yield pd.DataFrame({"anchor": paths["anchor"], "id": ids[paths["text"]]}).drop_duplicates()
 
     group = Window.partitionBy("anchor")
@@ -61,23 +69,21 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
 def settle(shard: pd.DataFrame) -> pd.DataFrame:
     """What earlier documents hold of a shard's different pieces, as ``starts`` and ``stops`` within each.
 
-    Pieces that neither occur in later documents nor hold anything earlier are left out.
+    Pieces that hold nothing earlier are left out.
     """
+    shard = shard.drop_duplicates(["anchor", "path"])
     pieces, earliest = shard["piece"].to_numpy(), shard["earliest"].to_numpy()
     length = np.array([len(piece) for piece in pieces])
     held = pd.DataFrame({"id": [], "start": [], "stop": []}, dtype=np.int64)
 
-    # Paths alone with their anchor share no window with any other path.
-    _, group, size = np.unique(shard["anchor"], return_inverse=True, return_counts=True)
-    mixed = np.flatnonzero(size[group] > 1)
-    if len(mixed):
+    if len(pieces):
         # Byte values that occur, numbered from 1; UTF-8 never uses all 256.
-        joined = np.frombuffer(b"".join(pieces[i] for i in mixed), np.uint8)
+        joined = np.frombuffer(b"".join(pieces), np.uint8)
         symbol = np.zeros(256, np.uint8)
         present = np.unique(joined)
         symbol[present] = np.arange(1, len(present) + 1)
-        owner = np.repeat(np.arange(len(mixed)), length[mixed] + 1)
-        ends = np.cumsum(length[mixed] + 1) - 1
+        owner = np.repeat(np.arange(len(pieces)), length + 1)
+        ends = np.cumsum(length + 1) - 1
         text = np.zeros(len(owner), np.uint8)
         inside = np.ones(len(owner), bool)
         inside[ends] = False
@@ -87,16 +93,16 @@ def settle(shard: pd.DataFrame) -> pd.DataFrame:
         order = order[ends[owner[order]] - order >= LENGTH]
         string = np.cumsum(~agreeing(text, order, LENGTH))
         source = np.full(string[-1] + 1, np.iinfo(np.int64).max)
-        held_by = earliest[mixed[owner[order]]]
+        held_by = earliest[owner[order]]
         np.minimum.at(source, string, held_by)
         gone = order[source[string] < held_by]
-        start = gone - (ends - length[mixed])[owner[gone]]
-        held = joined_spans(pd.DataFrame({"id": mixed[owner[gone]], "start": start, "stop": start + LENGTH}))
+        start = gone - (ends - length)[owner[gone]]
+        held = joined_spans(pd.DataFrame({"id": owner[gone], "start": start, "stop": start + LENGTH}))
     # Where the spans of each piece begin among all of them, which are in order.
     cuts = np.searchsorted(held["id"], np.arange(1, len(pieces)))
-    settled = pd.DataFrame({"key": shard["key"].to_numpy(), "earliest": earliest,
+    settled = pd.DataFrame({"anchor": shard["anchor"].to_numpy(), "path": shard["path"].to_numpy(),
                             "starts": np.split(held["start"].to_numpy(), cuts), "stops": np.split(held["stop"].to_numpy(), cuts)})
-    return settled[(settled["starts"].map(len) > 0) | (shard["latest"].to_numpy() > earliest)]
+    return settled[settled["starts"].map(len) > 0]
 
 
 def joined_spans(spans: pd.DataFrame) -> pd.DataFrame:
@@ -108,63 +114,83 @@ def joined_spans(spans: pd.DataFrame) -> pd.DataFrame:
 
 
 def shared_pieces(texts: DataFrame) -> DataFrame:
-    """The text of all paths whose anchor other documents hold as well, with its place and a ``key`` for equal text."""
+    """The places of all pieces whose anchor other documents hold as well.
+
+    Equal pieces have the same ``anchor`` and ``path``.  ``row`` tells rows apart that share an id but not their text.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[batch["anchors"].notna()]
             if batch.empty:
                 continue
-            ids, encoded = batch["id"].to_numpy(), [text.encode("utf-8", "replace") for text in batch["text"]]
+            ids, rows = batch["id"].to_numpy(), batch["row"].to_numpy()
             shared = np.unique(np.concatenate(batch["anchors"].to_list()))
-            for paths in byte_paths(encoded):
+            for paths in byte_paths(list(batch["text"])):
                 anchor = paths["anchor"].to_numpy()
                 hit = paths[shared[np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)] == anchor]
-                stops = hit["first"] + hit["count"] + LENGTH - 1
-                pieces = [encoded[i][start:stop] for i, start, stop in zip(hit["text"], hit["first"], stops, strict=True)]
-                yield pd.DataFrame({"key": [blake2b(piece, digest_size=16).digest() for piece in pieces], "anchor": hit["anchor"],
-                                    "id": ids[hit["text"]], "first": hit["first"], "stop": stops, "piece": pieces})
+                yield hit.assign(id=ids[hit["text"]], row=rows[hit["text"]]).drop(columns="text")
 
     anchors = shared_anchors(texts).withColumnRenamed("id", "__id")
-    return (texts.join(anchors, F.col("id") == F.col("__id"), "left").select("id", "text", "anchors")
-            .mapInPandas(cut, "key binary, anchor long, id long, first long, stop long, piece binary"))
+    return (texts.join(anchors, F.col("id") == F.col("__id"), "left").select("id", "row", "text", "anchors")
+            .mapInPandas(cut, "anchor long, path long, id long, row int, first int, stop int"))
 
 
 def different_pieces(pieces: DataFrame) -> DataFrame:
-    """Each piece once, with the ``earliest`` and ``latest`` document that holds it."""
-    return pieces.groupBy("key", "anchor", "piece").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+    """Each piece once: the ``latest`` document that holds it, and the ``earliest`` with the place there."""
+    place = F.min(F.struct(F.col("id").alias("earliest"), "row", "first", "stop")).alias("place")
+    return pieces.groupBy("anchor", "path").agg(place, F.max("id").alias("latest")).select("anchor", "path", "place.*", "latest")
+
+
+def read_back(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The text of ``pieces``, read at their places in the earliest document."""
+    places = pieces.groupBy(F.col("earliest").alias("__id"), F.col("row").alias("__row")).agg(
+        F.collect_list(F.struct("anchor", "path", "first", "stop")).alias("places"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for earliest, text, found in zip(batch["id"], batch["text"], batch["places"], strict=True):
+                yield pd.DataFrame([(p["anchor"], p["path"], earliest, text[p["first"]:p["stop"]]) for p in found],
+                                   columns=["anchor", "path", "earliest", "piece"])
+
+    return (texts.join(places, (F.col("id") == F.col("__id")) & (F.col("row") == F.col("__row"))).select("id", "text", "places")
+            .mapInPandas(read, "anchor long, path long, earliest long, piece binary"))
 
 
 def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
-    """``id``, ``start`` and ``stop`` of all bytes covered by a string of an earlier document."""
+    """``id``, ``row``, ``start`` and ``stop`` of all bytes covered by a string of an earlier document."""
     pieces = staged(shared_pieces(texts), "shared-pieces")
-    settled = (different_pieces(pieces).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-               .applyInPandas(lambda shard: settle(shard),
-                              "key binary, earliest long, starts array<long>, stops array<long>"))
+    different = staged(different_pieces(pieces), "different-pieces")
+    # Pieces alone with their anchor share no string with any other piece.
+    mixed = different.groupBy("anchor").agg((F.count("*") > 1).alias("mixed")).where("mixed")
+    settled = (read_back(texts, different.join(mixed, "anchor", "left_semi"))
+               .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+               .applyInPandas(lambda shard: settle(shard), "anchor long, path long, starts array<long>, stops array<long>"))
+    repeated = different.select("anchor", "path", "earliest", "latest").join(settled, ["anchor", "path"], "left").where(
+        "latest > earliest or starts is not null")
     first = F.col("first")
-    whole = F.array(F.struct(first.alias("start"), F.col("stop").alias("stop")))
+    whole = F.array(F.struct(first.cast("long").alias("start"), F.col("stop").cast("long").alias("stop")))
     parts = F.transform(F.arrays_zip("starts", "stops"), lambda span: F.struct(
         (first + span["starts"]).alias("start"), (first + span["stops"]).alias("stop")))
-    return (pieces.select("key", "id", "first", "stop").join(settled, "key")
-            .select("id", F.inline(F.when(F.col("id") > F.col("earliest"), whole).otherwise(parts))))
+    return (pieces.join(repeated, ["anchor", "path"])
+            .select("id", "row", F.inline(F.when(F.col("id") > F.col("earliest"), whole).otherwise(parts))))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary).
 
-    A null text is empty.  Rows that repeat an id never count as earlier than each other;
+    A null text is empty.  Rows that share an id never count as earlier than each other;
     a row without an id is kept whole.
     """
     shards = max(1, docs.count() // DOCS_PER_SHARD)
-    texts = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text"))
-    spans = staged(repeated_spans(texts, shards), "repeated-bytes").groupBy(F.col("id").alias("__id")).agg(
+    texts = keyed_texts(docs)
+    spans = staged(repeated_spans(texts, shards), "repeated-bytes").groupBy(F.col("id").alias("__id"), F.col("row").alias("__row")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, starts, stops in zip(batch["text"], batch["starts"], batch["stops"], strict=True):
-                data = text.encode("utf-8", "replace")
+            for data, starts, stops in zip(batch["text"], batch["starts"], batch["stops"], strict=True):
                 if starts is None:
                     rows.append((len(data), 0, 0, data))
                     continue
@@ -175,7 +201,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             frame.insert(0, "doc_id", batch["id"].astype("Int64").to_numpy())
             yield frame
 
-    return (texts.join(spans, F.col("id") == F.col("__id"), "left").select("id", "text", "starts", "stops")
+    return (texts.join(spans, (F.col("id") == F.col("__id")) & (F.col("row") == F.col("__row")), "left")
+            .select("id", "text", "starts", "stops")
             .mapInPandas(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -74,7 +74,8 @@ def test_repeated_strings(docs, texts, empty):
 def test_a_string_in_many_documents_is_sorted_once(spark):
     passage, counts = sentence(7, 60), []
     for copies in (3, 40):
-        pieces = repeats.shared_pieces(spark.createDataFrame([(i, passage) for i in range(copies)], "id long, text string"))
+        pieces = repeats.shared_pieces(repeats.keyed_texts(
+            spark.createDataFrame([(i, passage) for i in range(copies)], "doc_id long, text string")))
         different = repeats.different_pieces(pieces).collect()
         assert {(row.earliest, row.latest) for row in different} == {(0, copies - 1)}
         assert pieces.count() == copies * len(different)
@@ -82,6 +83,14 @@ def test_a_string_in_many_documents_is_sorted_once(spark):
     assert counts[0] == counts[1]
 
 
+def test_rows_that_share_an_id_keep_their_own_strings(spark):
+    first, second = sentence(21, 40), sentence(22, 40)
+    rows = [(1, first), (2, first), (2, second), (2, second), (3, second + " end")]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [
+        (1, first), (2, ""), (2, second), (2, second), (3, " end")]
+
+
 def test_repeated_passages(docs, texts, empty):
     got, seen = by_id(passages.passage_report(docs)), set()
     for i, text in enumerate(texts):
