@@ -10,11 +10,13 @@ cell within 15 minutes gives the profit per empty taxi.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestream.functions import grid as G
-from ridestream.functions.eventtime import MINUTE, window_bounds
+from ridestream.functions.eventtime import MINUTE, micros, window_bounds
 from ridestream.functions.money import exact_cents
 from ridestream.operators import ranking, sequence
 from ridestream.operators.bandjoin import followed_within, interval_join
@@ -82,11 +84,43 @@ def profitability_rows(trips: DataFrame) -> DataFrame:
                         F.greatest("t_p", "t_e").alias("t"))
 
 
+def best_profitability(trips: DataFrame) -> DataFrame:
+    """For each profit row and empty-taxi row, the best profitability among its pairs with rows before it.
+
+    Every pair of :func:`profitability_rows` counts at its later row.  A row's best partner has
+    the largest profit, or the fewest empty taxis (the most for a loss), of the last 15 minutes, so no pair is built:
+    per cell and 15-minute slice, running extremes from the start of the slice cover the partners in it, and
+    running extremes from its end backwards those that rows of the next slice can still reach.
+    """
+    at, width = micros(F.col("t")), F.lit(PAIR_WINDOW)
+    nothing = F.lit(None)
+    profit = profit_rows(trips).select(*CELL, "t", "profit", nothing.cast("long").alias("empty_taxis"))
+    empty = empty_count_rows(trips).select(*CELL, "t", nothing.cast("double").alias("profit"), "empty_taxis")
+    rows = profit.unionByName(empty)
+    own = rows.select(*CELL, "t", at.alias("_at"), F.lit(1).alias("_here"), "profit", "empty_taxis",
+                      F.col("profit").alias("_profit"), F.col("empty_taxis").alias("_empty"))
+    # The same rows looking back from 15 minutes earlier; they are no partners there.
+    back = rows.select(*CELL, "t", (at - width).alias("_at"), F.lit(0).alias("_here"), "profit", "empty_taxis",
+                       nothing.cast("double").alias("_profit"), nothing.cast("long").alias("_empty"))
+    per_slice = Window.partitionBy(*CELL, F.floor(F.col("_at") / width))
+    up_to = per_slice.orderBy("_at")
+    beyond = per_slice.orderBy(F.desc("_at"), "_here").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def partner(extreme: Callable[[str], Column], column: str) -> Column:
+        return F.when(F.col("_here") == 1, extreme(column).over(up_to)).otherwise(extreme(column).over(beyond))
+
+    met = own.unionByName(back).select(
+        *CELL, "t", "profit", "empty_taxis", partner(F.max, "_profit").alias("most"),
+        partner(F.min, "_empty").alias("fewest"), partner(F.max, "_empty").alias("fullest"))
+    value = F.when(F.col("profit").isNull(), F.col("most") / F.col("empty_taxis")).otherwise(
+        F.col("profit") / F.when(F.col("profit") >= 0, F.col("fewest")).otherwise(F.col("fullest")))
+    return met.select(*CELL, "t", value.alias("profitability")).where("profitability is not null")
+
+
 def profitable_cells_top_ten(trips: DataFrame, n: int = 10) -> DataFrame:
     """The ten most profitable cells per 30-minute window (largest profitability there)."""
-    rows = profitability_rows(trips)
     start, end = window_bounds(F.col("t"), RANK_WINDOW)
-    best = (rows.groupBy(start.alias("window_start"), end.alias("window_end"), *CELL)
+    best = (best_profitability(trips).groupBy(start.alias("window_start"), end.alias("window_end"), *CELL)
             .agg(F.max("profitability").alias("profitability")))
     order = [F.desc("profitability"), F.asc("cell_x"), F.asc("cell_y")]
     top = ranking.top_n_per_group(best, ["window_start"], order, n)

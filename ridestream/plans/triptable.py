@@ -30,6 +30,6 @@ _ROWS = "\nUNION ALL\n".join(
     f"SELECT {', '.join(TRIP_COLUMNS)}, '{name}' AS feed FROM {table}" for name, table in
     zip(FEEDS, ["taxi_trips", f"({ingest.TRIPS_DECODE_SQL})", f"({ingest.TRIPS_CSV_SCAN_SQL})"]))
 
-TRIP_TABLE_SQL = f"""
+TRIP_TABLE_BUILD_SQL = f"""
 SELECT {', '.join(TRIP_COLUMNS)}, {', '.join(f"count(*) FILTER (feed = '{name}') AS {name}" for name in FEEDS)}
 FROM ({_ROWS}) GROUP BY ALL"""
