@@ -2,12 +2,10 @@
 
 Every operator here orders a key's rows by ``(t, seq)``.  A plain
 ``Window.partitionBy(key)`` would send all rows of a key to one task, and one
-taxi or one route may hold a large share of all rows.  Instead the rows are cut
+taxi or one route may hold a large share of all rows.  The rows of such busy keys are cut
 into epoch-aligned time slices: the ordered work runs per ``(key, slice)`` and
-the slices are stitched together through a small table with one row per key
-and slice (two-level prefix).  That table grows with the time span covered,
-not with the number of rows, and adaptive execution broadcasts it when its
-measured size allows.
+the slices are stitched together through a small table with one row per busy key
+and slice (two-level prefix).  All other keys are one slice each and need no stitching.
 """
 
 from __future__ import annotations
@@ -22,6 +20,16 @@ from ridestream.functions.eventtime import DEFAULT_SLICE, FLEET_SLICE, micros, s
 _UNBOUNDED = Window.unboundedPreceding
 _SLICE = "_slice"
 
+# Rows of one key that a task orders at once; a key with more is cut into slices.  At most one key in so many rows is
+# busy, which keeps the list of busy keys small enough to broadcast.
+BUSY_ROWS = 1_000_000
+
+
+def _in_slices(df: DataFrame, keys: list[str], slice_by: Column) -> DataFrame:
+    """Add the slice of every row; null for all rows of a key that is not busy."""
+    busy = df.groupBy(*keys).agg((F.count("*") > BUSY_ROWS).alias("_busy")).where("_busy")
+    return df.join(F.broadcast(busy), keys, "left").select(*df.columns, F.when(F.col("_busy"), slice_by).alias(_SLICE))
+
 
 @dataclass(frozen=True)
 class Running:
@@ -60,18 +68,19 @@ def running(df: DataFrame, keys: list[str], aggs: list[Running], *,
 
     Row ``r`` gets the aggregate over the rows of its key ordered at or before
     it (strictly before when ``exclusive``).  With ``keys=[]`` the aggregate
-    runs over the whole input, still in parallel per slice.  ``slice_by``
-    defaults to slices of ``t``, an hour per key or a minute for the whole
-    fleet; it must be monotone in ``order``.
+    runs over the whole input, still in parallel per slice.  Slices are hours of
+    ``t`` for busy keys and minutes for the whole fleet; ``slice_by`` sets others for all
+    rows and must be monotone in ``order``.
     """
-    if slice_by is None:
-        slice_by = slice_of(F.col(order[0]), DEFAULT_SLICE if keys else FLEET_SLICE)
+    if slice_by is None and keys:
+        sliced = _in_slices(df, keys, slice_of(F.col(order[0]), DEFAULT_SLICE))
+    else:
+        sliced = df.select("*", (slice_of(F.col(order[0]), FLEET_SLICE) if slice_by is None else slice_by).alias(_SLICE))
     upper = -1 if exclusive else Window.currentRow
     inside = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(_UNBOUNDED, upper)
-    sliced = df.select("*", slice_by.alias(_SLICE))
     rows = sliced.select("*", *[a.over(inside).alias(f"_in_{a.out}") for a in aggs])
 
-    totals = sliced.groupBy(*keys, _SLICE).agg(
+    totals = sliced.where(F.col(_SLICE).isNotNull()).groupBy(*keys, _SLICE).agg(
         *[a.total(a.value).alias(f"_tot_{a.out}") for a in aggs])
     by_key = Window.partitionBy(*keys) if keys else Window
     earlier = by_key.orderBy(_SLICE).rowsBetween(_UNBOUNDED, -1)
@@ -127,15 +136,15 @@ def next_in_sequence(df: DataFrame, key: str, carry: list[str], *, t: str = "t",
 
     Adds ``next_seq`` and ``next_<c>`` for every column in ``carry``; the
     key's last row gets nulls.  The lead runs per ``(key, slice)``; the last row
-    of a slice takes the first row of the key's next non-empty slice, found
+    of a busy key's slice takes the first row of the key's next non-empty slice, found
     on the small table of slice heads.
     """
-    rows = df.select("*", slice_of(F.col(t), slice_width).alias(_SLICE))
+    rows = _in_slices(df, [key], slice_of(F.col(t), slice_width))
     inside = Window.partitionBy(key, _SLICE).orderBy(t, seq)
     fields = [seq, *carry]
     rows = rows.select("*", *[F.lead(c).over(inside).alias(f"_lead_{c}") for c in fields])
 
-    heads = rows.groupBy(key, _SLICE).agg(
+    heads = rows.where(F.col(_SLICE).isNotNull()).groupBy(key, _SLICE).agg(
         F.min(F.struct(F.col(t).alias("_t"), *[F.col(c) for c in fields])).alias("_head"))
     later = Window.partitionBy(key).orderBy(_SLICE)
     heads = heads.select(key, _SLICE, F.lead("_head").over(later).alias("_next_head"))

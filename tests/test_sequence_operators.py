@@ -3,12 +3,19 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestream.functions.eventtime import MINUTE
 from ridestream.operators import sequence
 
 
+@pytest.fixture(params=[50, 1_000_000], autouse=True)
+def busy(request, monkeypatch):
+    """Once the hot key counts as busy and is cut into slices, once no key does."""
+    monkeypatch.setattr(sequence, "BUSY_ROWS", request.param)
+
+
 def make_rows(spark, n=600, seed=3):
     rnd = random.Random(seed)
     base = datetime(2015, 1, 5)
