@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestream.plans import congestion, forecast, idle, ingest, lateness, loads, profit, routes, tips, triptable
+from ridestream.plans import (audit, congestion, fleet, forecast, idle, ingest, lateness, loads, profit, routes, tipmodel, tips,
+                              triptable)
 from ridestream.session import checkpoint_root, use_utc
 from ridestream.sources import sinks
 from ridestream.sources.tables import TRIP_FILES, TRIP_LINES, read_table, read_trips
@@ -216,3 +217,21 @@ def trip_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = triptable.merged_trips(_trips(spark, data_dir), read_table(spark, data_dir, TRIP_LINES),
                                     read_table(spark, data_dir, TRIP_FILES))
     return sinks.replace_table(merged, f"{checkpoint_root(spark)}/results/trip_table")
+
+
+def trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty trips with their failed checks; usable and faulty trips go to a shared table each."""
+    return audit.separate_trips(_trips(spark, data_dir), f"{checkpoint_root(spark)}/results/trip_audit").select("seq", "failed")
+
+
+def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_utilisation(_trips(spark, data_dir))
+
+
+def idle_taxi_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.idle_taxi_dispatch(_trips(spark, data_dir))
+
+
+def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips predicted for the later trips by a model of the earlier ones, which stays in the shared results folder."""
+    return tipmodel.tip_model(_trips(spark, data_dir), f"{checkpoint_root(spark)}/results/tip_model")

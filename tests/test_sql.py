@@ -7,7 +7,7 @@ import pytest
 import oracle
 from ridestream import jobs
 
-MODULES = ["routes", "tips", "idle", "profit", "congestion", "forecast", "ingest", "lateness", "triptable"]
+MODULES = ["routes", "tips", "idle", "profit", "congestion", "forecast", "ingest", "lateness", "triptable", "audit", "fleet"]
 
 
 def reference_sql() -> dict[str, str]:
