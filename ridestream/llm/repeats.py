@@ -163,9 +163,10 @@ def repeated_spans(texts: DataFrame, shards: int) -> DataFrame:
     different = staged(different_pieces(pieces), "different-pieces")
     # Pieces alone with their anchor share no string with any other piece.
     mixed = different.groupBy("anchor").agg((F.count("*") > 1).alias("mixed")).where("mixed")
-    settled = (read_back(texts, different.join(mixed, "anchor", "left_semi"))
-               .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-               .applyInPandas(lambda shard: settle(shard), "anchor long, path long, starts array<long>, stops array<long>"))
+    settled = staged(
+        read_back(texts, different.join(mixed, "anchor", "left_semi")).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+        .applyInPandas(lambda shard: settle(shard), "anchor long, path long, starts array<long>, stops array<long>"),
+        "settled-pieces")
     repeated = different.select("anchor", "path", "earliest", "latest").join(settled, ["anchor", "path"], "left").where(
         "latest > earliest or starts is not null")
     first = F.col("first")
