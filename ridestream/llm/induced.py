@@ -47,11 +47,32 @@ class SuffixQueue:
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
-def first_words(text: np.ndarray, positions: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The first ``depth`` symbols of each suffix as big-endian 8-byte numbers."""
-    padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
-    return [np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[positions + at]).view(">u8").ravel()
-            for at in range(0, depth, 8)]
+def words_at(text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The eight symbols from each position on as one number in the same order; ``text`` ends at least so far behind."""
+    return np.lib.stride_tricks.sliding_window_view(text, 8)[positions].view(">u8").ravel().astype(np.uint64)
+
+
+def padded(text: np.ndarray, depth: int) -> np.ndarray:
+    return np.concatenate([text, np.zeros(depth + 8, np.uint8)])
+
+
+def by_first_symbols(text: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes in order of their first ``depth`` symbols, eight at a time; only those still tied are looked at further."""
+    text = padded(text, depth)
+    words = words_at(text, positions)
+    order = np.argsort(words, kind="stable")
+    positions, words = positions[order], words[order]
+    new = np.concatenate([[True], words[1:] != words[:-1], [True]])[:len(positions) + 1]
+    for at in range(8, depth, 8):
+        tied = np.flatnonzero(~(new[:-1] & new[1:]))
+        if not len(tied):
+            break
+        words, group = words_at(text, positions[tied] + at), np.cumsum(new[:-1])[tied]
+        order = np.lexsort([words, group])
+        positions[tied] = positions[tied][order]
+        words = words[order]
+        new[tied[1:]] |= words[1:] != words[:-1]
+    return positions
 
 
 def rising(text: np.ndarray) -> np.ndarray:
@@ -68,7 +89,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """
     up = rising(text)
     minima = np.flatnonzero(up[1:] & ~up[:-1]) + 1
-    minima = minima[np.lexsort(first_words(text, minima, depth)[::-1])]
+    minima = by_first_symbols(text, minima, depth)
     symbols = np.unique(text)
 
     def hand_on(queues: dict[int, SuffixQueue], reached: np.ndarray, wanted_up: bool) -> None:
@@ -107,9 +128,9 @@ def agreeing(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Whether each suffix of ``order`` shares its first ``depth`` symbols with the one before it."""
     same = np.ones(len(order), bool)
     same[:1] = False
-    words = first_words(text, order, depth)
-    for i, word in enumerate(words):
-        spare = 8 * (8 * (i + 1) - depth) if 8 * (i + 1) > depth else 0
-        word = word.astype(np.uint64) >> np.uint64(spare)
-        same[1:] &= word[1:] == word[:-1]
+    text = padded(text, depth)
+    for at in range(0, depth, 8):
+        alike = np.flatnonzero(same)
+        spare = np.uint64(8 * max(at + 8 - depth, 0))
+        same[alike] = words_at(text, order[alike] + at) >> spare == words_at(text, order[alike - 1] + at) >> spare
     return same

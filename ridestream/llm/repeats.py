@@ -30,6 +30,9 @@ DOCS_PER_SHARD = 4000
 # Bytes looked at together; a long text is cut into overlapping blocks of this size.
 BLOCK = 1 << 17
 
+# Texts whose pieces are read together.
+TEXTS_READ = 500
+
 _VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -98,11 +101,11 @@ def settle(shard: pd.DataFrame) -> pd.DataFrame:
         gone = order[source[string] < held_by]
         start = gone - (ends - length)[owner[gone]]
         held = joined_spans(pd.DataFrame({"id": owner[gone], "start": start, "stop": start + LENGTH}))
-    # Where the spans of each piece begin among all of them, which are in order.
-    cuts = np.searchsorted(held["id"], np.arange(1, len(pieces)))
-    settled = pd.DataFrame({"anchor": shard["anchor"].to_numpy(), "path": shard["path"].to_numpy(),
-                            "starts": np.split(held["start"].to_numpy(), cuts), "stops": np.split(held["stop"].to_numpy(), cuts)})
-    return settled[settled["starts"].map(len) > 0]
+    # The spans are in order, so those of a piece stand together.
+    found, begin = np.unique(held["id"].to_numpy(np.int64), return_index=True)
+    return pd.DataFrame({"anchor": shard["anchor"].to_numpy()[found], "path": shard["path"].to_numpy()[found],
+                         "starts": np.split(held["start"].to_numpy(), begin[1:])[:len(found)],
+                         "stops": np.split(held["stop"].to_numpy(), begin[1:])[:len(found)]})
 
 
 def joined_spans(spans: pd.DataFrame) -> pd.DataFrame:
@@ -144,16 +147,20 @@ def different_pieces(pieces: DataFrame) -> DataFrame:
 
 def read_back(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The text of ``pieces``, read at their places in the earliest document."""
+    fields = ["anchor", "path", "first", "stop"]
     places = pieces.groupBy(F.col("earliest").alias("__id"), F.col("row").alias("__row")).agg(
-        F.collect_list(F.struct("anchor", "path", "first", "stop")).alias("places"))
+        *[F.collect_list(name).alias(name) for name in fields])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for earliest, text, found in zip(batch["id"], batch["text"], batch["places"], strict=True):
-                yield pd.DataFrame([(p["anchor"], p["path"], earliest, text[p["first"]:p["stop"]]) for p in found],
-                                   columns=["anchor", "path", "earliest", "piece"])
-
-    return (texts.join(places, (F.col("id") == F.col("__id")) & (F.col("row") == F.col("__row"))).select("id", "text", "places")
+            for at in range(0, len(batch), TEXTS_READ):
+                part = batch[at:at + TEXTS_READ]
+                found = [text[first:stop] for text, firsts, stops in zip(part["text"], part["first"], part["stop"], strict=True)
+                         for first, stop in zip(firsts.tolist(), stops.tolist(), strict=True)]
+                yield pd.DataFrame({"anchor": np.concatenate(part["anchor"].to_list()), "path": np.concatenate(part["path"].to_list()),
+                                    "earliest": np.repeat(part["id"].to_numpy(), part["anchor"].map(len)), "piece": found})
+
+    return (texts.join(places, (F.col("id") == F.col("__id")) & (F.col("row") == F.col("__row"))).select("id", "text", *fields)
             .mapInPandas(read, "anchor long, path long, earliest long, piece binary"))
 
 
