@@ -116,11 +116,15 @@ def rejected(df: DataFrame, line: str, keep: list[Column]) -> DataFrame:
 
 
 def _number_text(value: Column) -> Column:
-    """A double as plain decimal text: shortest form, no exponent."""
+    """A double as plain decimal text with all its digits and no exponent."""
     text = value.cast("string")
-    exact = F.regexp_replace(
-        F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, F.coalesce(exact, text)).otherwise(text)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), r"(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, F.rpad(digits, exponent + 1, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(text)
 
 
 def encode(df: DataFrame) -> Column:

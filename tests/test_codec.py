@@ -85,3 +85,11 @@ def test_only_one_trailing_return_is_dropped(spark):
     messages = lines(spark, [GOOD + "\r", GOOD + "\r\r", GOOD + "\n", replace(4, "60\n")])
     assert [r.seq for r in ingest.trips_decode(messages).collect()] == [1]
     assert sorted(r.msg_id for r in ingest.trips_rejects(messages).collect()) == [2, 3, 4]
+
+
+def test_numbers_of_any_size_are_written_in_plain_digits(spark):
+    values = [1e-13, -2.5e-7, 1e27, -12345678.9, 1.5e7, 1.7976931348623157e308, 5e-324, 0.0, 12.5, 1e7, 100200300.0]
+    rows = ingest.trips_encode(trips_df(spark, [trip(i, tip=v) for i, v in enumerate(values)])).collect()
+    texts = {r.seq: r.line.split(",")[14] for r in rows}
+    assert texts[0] == "0.0000000000001" and texts[2] == "1" + "0" * 27 + ".0" and texts[3] == "-12345678.9"
+    assert [float(texts[i]) for i in range(len(values))] == values and not any("E" in t for t in texts.values())
