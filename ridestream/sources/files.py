@@ -34,13 +34,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line`` of lines in the order in which tasks read them; ``line_no`` counts from 1.
 
     The lines of a split follow each other in one task, so a line's number is its distance from the first line of its
-    split, behind the lines of earlier splits.  Only one row per split is gathered, no line is sorted.
+    split, behind the lines of earlier splits.  Only one row per split is gathered and sent to all tasks; the lines stay
+    where they were read and are not sorted.
     """
     placed = lines.withColumn("_pos", F.monotonically_increasing_id())
     splits = placed.groupBy("file_name", "split").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
     before = running(splits, ["file_name"], [Running("_upto", "sum", F.col("_lines"))], order=("split",),
                      slice_by=F.lit(0)).select("file_name", "split", (F.col("_upto") - F.col("_lines") - F.col("_first")).alias("_shift"))
-    return placed.join(before, ["file_name", "split"]).select(
+    return placed.join(F.broadcast(before), ["file_name", "split"]).select(
         "file_name", (F.col("_pos") + F.col("_shift") + 1).cast("int").alias("line_no"), "line")
 
 

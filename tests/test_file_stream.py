@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from ridestream.schema import TRIP_COLUMNS
-from ridestream.sources.files import read_trip_files
+from ridestream.sources.files import number_lines, read_trip_files
 from ridestream.streaming.ingest import ingest_trip_files
 
 LINE = ("M{},H1,2015-01-05 00:00:00,2015-01-05 00:10:00,600,2.00,-73.9855,40.758,-73.9855,40.758,"
@@ -49,3 +49,14 @@ def test_lines_of_a_file_read_by_many_tasks_are_numbered(spark, tmp_path):
         assert len(lines) == 20_000 and all(r.line == f"line {r.line_no}" for r in lines)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_stay_in_their_tasks_while_numbered(spark):
+    lines = spark.range(5_000).selectExpr("'a.csv' AS file_name", "0L AS split", "repeat('x', 100) AS line").coalesce(1).persist()
+    try:
+        numbered = number_lines(lines)
+        assert sorted(r.line_no for r in numbered.collect()) == list(range(1, 5_001))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan and "SortMergeJoin" not in plan
+    finally:
+        lines.unpersist()
